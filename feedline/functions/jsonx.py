@@ -21,7 +21,25 @@ def parse(text) -> Column:
 
 
 def is_valid(text) -> Column:
-    return _col(text).isNotNull() & parse(text).isNotNull()
+    """Text is one complete JSON value (nothing but blanks after it)."""
+    t = _col(text)
+    head = first_char(t)
+    tail = F.substring(F.regexp_replace(t, r"\s+$", ""), -1, 1)
+    closed = (F.when(head == "{", tail == "}")
+              .when(head == "[", tail == "]")
+              .otherwise(F.lit(True)))
+    return F.coalesce(t.isNotNull() & parse(t).isNotNull() & closed, F.lit(False))
+
+
+def first_char(text) -> Column:
+    """First non-blank character of a text."""
+    return F.substring(F.regexp_replace(_col(text), r"^\s+", ""), 1, 1)
+
+
+def text_kind(text) -> Column:
+    """'object', 'array' or 'scalar' for valid JSON text, null when the text is not valid JSON."""
+    head = first_char(text)
+    return F.when(is_valid(text), F.when(head == "{", "object").when(head == "[", "array").otherwise("scalar"))
 
 
 def kind(v) -> Column:
