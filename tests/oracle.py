@@ -4,14 +4,13 @@ import glob
 import json
 import math
 import os
-from importlib import resources
 
 import duckdb
 import pandas as pd
 
+from feedline.plans.sql import reference_sql
 
-def reference_sql(name: str) -> str:
-    return resources.files("feedline.plans.sql").joinpath(f"{name}.sql").read_text()
+__all__ = ["assert_same", "duck", "reference_sql", "rows_of"]
 
 
 def duck(sql: str, folder: str) -> pd.DataFrame:
