@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # Extended ISO-8601 accepted for watermark text: date, 'T', time, an optional
 # fraction of 1 to 6 digits and an optional 'Z' or +HH:MM / -HH:MM offset.
 ISO_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?\z"
 )
 # Compact run id: UTC date and time of the run's clock.
-RUN_ID_PATTERN = r"^\d{8}_\d{6}$"
+RUN_ID_PATTERN = r"^\d{8}_\d{6}\z"
 
 MS_PER_DAY = 86_400_000
 US_PER_DAY = 86_400_000_000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
 from feedline.functions.text import strip_blanks
-from feedline.functions.timefmt import iso_status, iso_to_epoch_ms
+from feedline.functions.timefmt import format_iso_utc, iso_to_epoch_ms
 from feedline.layout import CONTACT_PROPERTIES, PAGE_SIZE
 from feedline.operators import versions as V
 from feedline.operators.ordering import count_at_or_above, rank_within, with_position
@@ -145,5 +145,7 @@ def slice_plan_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return V.slice_plan(_versions(spark, tables), lo, hi, 16)
 
 
-def iso_status_of(text) -> F.Column:
-    return iso_status(text)
+def format_iso_utc_job(spark: SparkSession, tables: str) -> DataFrame:
+    """ISO-8601 UTC text of every distinct visibility time."""
+    t = _versions(spark, tables).select("visible_at").distinct()
+    return t.select("visible_at", format_iso_utc("visible_at").alias("iso"))
