@@ -1,0 +1,18 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The count stops reading once the bound is passed, so checking a large
+    side costs little.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -218,3 +218,43 @@ def slice_plan(versions: DataFrame, lo_ms: int, hi_ms: int, n: int = 16, accurac
             .select("slice_id", F.element_at(b, F.col("slice_id") + 1).alias("lo_ms"),
                     F.element_at(b, F.col("slice_id") + 2).alias("hi_ms"),
                     F.coalesce(F.col("rows"), F.lit(0)).alias("rows")))
+
+
+def late_arrivals(versions: DataFrame, first_clock_ms: int, end_ms: int, day_ms: int = 86_400_000) -> DataFrame:
+    """Versions that daily runs at UTC midnights would miss because they became visible too late.
+
+    A run with clock C reads versions visible before C and modified in
+    ``[previous clock, C)``; so a version is read only by the first clock
+    after its modified time, ``max(first_clock, next midnight)``, and is missed
+    when it became visible at or after that clock.  Versions modified at or
+    after ``end_ms`` are not judged.  This is per-row arithmetic: no join with
+    the run schedule.
+    """
+    v = distinct_versions(versions.where(F.col("modified_ms").isNotNull() & (F.col("modified_ms") < end_ms)),
+                          "id", "modified_ms", "visible_at")
+    next_midnight = (F.floor(F.col("modified_ms") / day_ms) + 1) * day_ms
+    clock = F.greatest(next_midnight.cast("long"), F.lit(first_clock_ms).cast("long"))
+    missed = F.unix_micros("visible_at") >= clock * 1000
+    return v.where(missed).select("version_id", "id", "modified_ms", "visible_at",
+                                  (F.unix_millis("visible_at") - F.col("modified_ms")).alias("lag_ms"))
+
+
+def lookback_reads(versions: DataFrame, start_ms: int, runs: int, lookback_ms: int,
+                   day_ms: int = 86_400_000) -> DataFrame:
+    """How many of ``runs`` daily runs with a lookback read each version.
+
+    Run k (1..runs) has clock ``C_k = start + k days`` and reads versions
+    visible before ``C_k`` and modified in ``[C_{k-1} - lookback, C_k)``; the
+    first run reads from ``start``.  The runs reading a version form one
+    contiguous range of k, found from its modified and visible times alone.
+    """
+    end_ms = start_ms + runs * day_ms
+    v = distinct_versions(versions.where(F.col("modified_ms").isNotNull() & (F.col("modified_ms") < end_ms)),
+                          "modified_ms", "visible_at")
+    m = F.col("modified_ms")
+    k_from_modified = F.floor((m - start_ms) / day_ms) + 1
+    k_to = F.least(F.floor((m + lookback_ms - start_ms) / day_ms) + 1, F.lit(runs))
+    k_from_visible = F.floor((F.unix_micros("visible_at") - start_ms * 1000) / (day_ms * 1000)) + 1
+    k_from = F.greatest(k_from_modified, k_from_visible, F.lit(1))
+    reads = F.when(m < start_ms, F.lit(0)).otherwise(F.greatest(k_to - k_from + 1, F.lit(0))).cast("int")
+    return v.select("version_id", reads.alias("reads")).withColumn("caught", F.col("reads") > 0)

@@ -14,7 +14,8 @@ from feedline.functions.timefmt import iso_to_epoch_ms
 from feedline.layout import CONTACT_PROPERTIES
 from feedline.operators.records import incremental_filter, project_properties, window_filter
 from feedline.session import fresh_dir
-from feedline.sinks.landing import epoch_ms, land_partitioned, read_landed, run_id_for, utc
+from feedline.sinks import envelopes as E
+from feedline.sinks.landing import epoch_ms, iso_utc_text, land_partitioned, read_landed, run_id_for, utc
 from feedline.sources.tables import load
 
 PROPERTY_DDL = ", ".join(f"{p} STRING" for p in CONTACT_PROPERTIES)
@@ -83,3 +84,40 @@ def backfill_range(spark: SparkSession, tables: str) -> DataFrame:
     versions = load(spark, tables, "contact_versions")
     return land_range(spark, versions, "2024-02-01T00:00:00Z", "2024-02-15T00:00:00Z",
                       "2024-04-02T00:00:00Z", fresh_dir(spark, "backfill_range"))
+
+
+def land_envelopes(spark: SparkSession, batch: DataFrame, root: str, clock_text: str, dialect: str = "local",
+                   chunk_records: int = E.CHUNK_RECORDS) -> str:
+    """Land a batch as envelopes of at most ``chunk_records`` records under the clock's date folders.
+
+    Records are chunked within the partitions they are read in (no global
+    order is needed), one envelope per line, under
+    ``year=/month=/day=/run_id=`` of the upload date; missing folders are
+    created and a rerun replaces only its own run folder.
+    """
+    clock = utc(clock_text)
+    run_id = run_id_for(clock)
+    rows = batch.select(F.lit(run_id).alias("run_id"), F.monotonically_increasing_id().alias("seq"),
+                        F.lit(iso_utc_text(clock)).alias("extracted_at"), "record")
+    envelopes = E.pack(rows, dialect, chunk_records).select(
+        "value", F.lit(f"{clock.year:04d}").alias("year"), F.lit(f"{clock.month:02d}").alias("month"),
+        F.lit(f"{clock.day:02d}").alias("day"), "run_id")
+    E.write_envelopes(envelopes, root, partition_cols=("year", "month", "day", "run_id"))
+    return run_id
+
+
+def land_local(spark: SparkSession, tables: str) -> DataFrame:
+    """Land one week of versions in the local envelope dialect and read the envelopes back."""
+    versions = load(spark, tables, "contact_versions")
+    batch = window_filter(versions, epoch_ms(utc("2024-02-01T00:00:00Z")), epoch_ms(utc("2024-02-08T00:00:00Z")))
+    batch = batch.where(F.col("modified_ms").isNotNull())
+    root = f"{fresh_dir(spark, 'land_local')}/z_test_data"
+    land_envelopes(spark, batch, root, "2024-02-08T00:00:00Z", "local")
+    back = E.explode_records(E.parse_envelopes(E.read_envelope_lines(spark, root)), keep=())
+    meta = F.col("metadata")
+    return back.select(
+        F.try_element_at(meta, F.lit("run_id")).alias("run_id"),
+        F.try_element_at(meta, F.lit("object")).alias("object"),
+        F.try_element_at(meta, F.lit("extracted_at")).alias("extracted_at"),
+        jsonx.scalar_text(jsonx.parse(F.col("record")), "$.id").alias("id"),
+        "record")

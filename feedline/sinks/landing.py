@@ -18,9 +18,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from feedline.functions import jsonx
+from feedline.sources.tables import read_if_present
 
 PARTITION_COLUMNS = ["year", "month", "day", "run_id"]
 PARTITION_DDL = "year STRING, month STRING, day STRING, run_id STRING"
@@ -102,8 +102,7 @@ def read_landed(spark: SparkSession, root: str, ddl: str) -> DataFrame:
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file_path, records) of every data file under a landing folder."""
-    try:
-        lines = spark.read.text(folder)
-    except AnalysisException:
+    lines = read_if_present(lambda: spark.read.text(folder))
+    if lines is None:
         return spark.createDataFrame([], "file_path STRING, records BIGINT")
     return lines.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("records"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 FEED_TABLES = (
     "contact_versions",
@@ -17,3 +20,17 @@ FEED_TABLES = (
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The DataFrame ``read()`` gives, or None when its path does not exist (yet).
+
+    Resolving the schema forces the path check, which is otherwise deferred
+    to the first action.
+    """
+    try:
+        df = read()
+        df.schema
+        return df
+    except AnalysisException:
+        return None
