@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.text import normalize_source
+from feedline.functions.timefmt import format_iso_utc
 from feedline.layout import LEDGER_COLUMNS, LEDGER_SCHEMA
 from feedline.sources.tables import read_if_present
 
@@ -62,3 +63,34 @@ def append_manifest(manifest: DataFrame, path: str) -> None:
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     df = read_if_present(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(path))
     return spark.createDataFrame([], MANIFEST_SCHEMA) if df is None else df
+
+
+RUN_RESULT_SCHEMA = (
+    "source STRING, object STRING, run_id STRING, status STRING, records_extracted BIGINT, clock TIMESTAMP, "
+    "batch_id BIGINT, error STRING"
+)
+
+
+def rows_of_results(results: DataFrame) -> DataFrame:
+    """Ledger rows for finished runs ``(source, object, run_id, status, records_extracted, clock, batch_id, error)``.
+
+    A successful run with records commits its clock as the new watermark; a
+    failed run is recorded with no watermark and 0 records; a successful
+    empty run adds nothing.
+    """
+    ok = F.col("status") == "Success"
+    keep = results.where((ok & (F.col("records_extracted") > 0)) | (F.col("status") == "Failed"))
+    return keep.select(
+        "source", "object", "run_id",
+        F.when(ok, format_iso_utc("clock")).alias("last_extracted_at"),
+        F.when(ok, F.unix_millis("clock")).alias("watermark_ms"),
+        F.col("status").alias("last_run_status"),
+        F.when(ok, F.col("records_extracted")).otherwise(F.lit(0)).cast("long").alias("records_extracted"),
+        F.col("batch_id").cast("long"),
+        F.when(~ok, F.col("error")).alias("error"),
+    )
+
+
+def commit_results(spark: SparkSession, path: str, results: DataFrame) -> None:
+    """Append the ledger rows of finished runs; refuses run ids already committed for their feed."""
+    append(spark, path, rows_of_results(results))
