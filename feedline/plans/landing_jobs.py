@@ -57,7 +57,8 @@ def land_range(spark: SparkSession, versions: DataFrame, since_text: str, until_
     return with_record_intact(landed.where(F.col("run_id") == run_id), batch)
 
 
-def with_record_intact(landed: DataFrame, source: DataFrame) -> DataFrame:
+def with_record_intact(landed: DataFrame, source: DataFrame,
+                       keep=("year", "month", "day", "run_id", "version_id", "id", "modified_ms")) -> DataFrame:
     """Flag each landed row whose record equals its source version's record as parsed JSON.
 
     Copies of one version are identical, so the source side is reduced to one
@@ -68,8 +69,7 @@ def with_record_intact(landed: DataFrame, source: DataFrame) -> DataFrame:
            .groupBy("version_id").agg(F.min("h").alias("src_h"), F.max("h").alias("src_h2")))
     out = landed.withColumn("h", F.xxhash64(jsonx.canonical("record"))).join(src, "version_id", "left")
     intact = F.coalesce((F.col("h") == F.col("src_h")) & (F.col("src_h") == F.col("src_h2")), F.lit(False))
-    return out.select("year", "month", "day", "run_id", "version_id", "id", "modified_ms",
-                      intact.alias("record_intact"))
+    return out.select(*keep, intact.alias("record_intact"))
 
 
 def land_partitioned_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -39,8 +39,8 @@ RESULT_SCHEMA = (
     "source STRING, object STRING, run_id STRING, status STRING, records_extracted BIGINT, "
     "since_ms BIGINT, until_ms BIGINT, path STRING, error STRING"
 )
-LANDED_COLUMNS = ["source", "version_id", "id", "modified_ms", "record"]
-LANDED_DDL = "source STRING, version_id BIGINT, id STRING, modified_ms BIGINT, record STRING"
+LANDED_COLUMNS = ["source", "version_id", "id", "modified_ms", "batch_id", "record"]
+LANDED_DDL = "source STRING, version_id BIGINT, id STRING, modified_ms BIGINT, batch_id BIGINT, record STRING"
 
 Batch = DataFrame | Callable[[int | None, int], DataFrame]
 

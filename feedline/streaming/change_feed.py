@@ -1,0 +1,185 @@
+"""The contact change feed as a resumable stream source.
+
+A change-feed table (Parquet files of ``version_id, id, modified_ms,
+visible_at, record``) is read in ``visible_at`` order.  The stream offset is a
+visibility instant in microseconds: a micro-batch covers the versions that
+became visible in ``(start, end]``, so a restart from the stream checkpoint
+re-reads exactly the uncommitted range.
+
+Each micro-batch is split into one input partition per Parquet row group
+whose statistics overlap the range, so the batch is read in parallel on the
+executors and only the row groups of the range are opened.  The planner
+itself reads only file footers.
+
+Options:
+
+* ``path``: the table's file or folder (any filesystem Arrow can open).
+
+Every trigger takes all that is visible.  New versions must arrive with a
+visibility time after those already offered, as a change feed's arrival
+times are; rows added later with an older visibility time are not read.
+"""
+
+from __future__ import annotations
+
+import os
+from dataclasses import dataclass
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+FEED_SCHEMA = "version_id BIGINT, id STRING, modified_ms BIGINT, visible_at TIMESTAMP, record STRING"
+FEED_COLUMNS = ["version_id", "id", "modified_ms", "visible_at", "record"]
+SOURCE_NAME = "change_feed"
+
+
+@dataclass
+class RowGroupSlice(InputPartition):
+    """One row group of one file, restricted to visibility in ``(lo_us, hi_us]``."""
+
+    table: str
+    file: str
+    row_group: int
+    lo_us: int
+    hi_us: int
+
+
+def _filesystem(path: str):
+    """(Arrow filesystem, path inside it) for a plain path or a URI such as ``file:/…`` or ``s3://…``."""
+    from pyarrow import fs
+
+    if path.startswith("file:") and not path.startswith("file://"):
+        path = "file://" + path[len("file:"):]
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
+def _hidden(p: str) -> bool:
+    return any(part.startswith((".", "_")) for part in p.split("/") if part)
+
+
+def _files(path: str) -> list[str]:
+    """Data files of the table, in a fixed order; hidden and marker files are skipped."""
+    from pyarrow import fs
+
+    filesystem, root = _filesystem(path)
+    info = filesystem.get_file_info(root)
+    if info.type == fs.FileType.Directory:
+        found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
+        return sorted(f.path for f in found if f.type == fs.FileType.File and f.path.endswith(".parquet")
+                      and not _hidden(f.path[len(root):]))
+    return [root]
+
+
+def _open(path: str, file: str):
+    import pyarrow.parquet as pq
+
+    filesystem, _ = _filesystem(path)
+    return pq.ParquetFile(filesystem.open_input_file(file))
+
+
+def _to_us(value) -> int:
+    import pandas as pd
+
+    ts = pd.Timestamp(value)
+    if ts.tzinfo is None:
+        ts = ts.tz_localize("UTC")
+    return int(ts.value // 1000)
+
+
+def row_group_bounds(path: str) -> list[tuple[str, int, int, int]]:
+    """(file, row group, min visible µs, max visible µs) of every row group, from footers only."""
+    out = []
+    for f in _files(path):
+        meta = _open(path, f).metadata
+        col = meta.schema.to_arrow_schema().get_field_index("visible_at")
+        for g in range(meta.num_row_groups):
+            rg = meta.row_group(g)
+            if rg.num_rows == 0:
+                continue
+            stats = rg.column(col).statistics
+            if stats is None or not stats.has_min_max:
+                lo, hi = _column_bounds(path, f, g)
+            else:
+                lo, hi = _to_us(stats.min), _to_us(stats.max)
+            out.append((f, g, lo, hi))
+    return out
+
+
+def _visible_us(table):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    col = table["visible_at"]
+    if col.type.tz is None:
+        col = pc.assume_timezone(col, "UTC")
+    return pc.cast(pc.cast(col, pa.timestamp("us", tz="UTC")), pa.int64())
+
+
+def _column_bounds(path: str, file: str, row_group: int) -> tuple[int, int]:
+    """Bounds of a row group without statistics (for example INT96 timestamps), from its one column."""
+    import pyarrow.compute as pc
+
+    us = _visible_us(_open(path, file).read_row_group(row_group, columns=["visible_at"]))
+    mm = pc.min_max(us)
+    return mm["min"].as_py(), mm["max"].as_py()
+
+
+class ChangeFeedStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict):
+        self.path = options["path"]
+
+    def _bounds(self) -> tuple[int, int] | None:
+        groups = row_group_bounds(self.path)
+        if not groups:
+            return None
+        return min(g[2] for g in groups), max(g[3] for g in groups)
+
+    def initialOffset(self) -> dict:
+        b = self._bounds()
+        return {"visible_us": (b[0] - 1) if b else -1}
+
+    def latestOffset(self) -> dict:
+        b = self._bounds()
+        return {"visible_us": b[1] if b else -1}
+
+    def partitions(self, start: dict, end: dict):
+        lo, hi = int(start["visible_us"]), int(end["visible_us"])
+        if hi <= lo:
+            return []
+        return [RowGroupSlice(self.path, f, g, lo, hi)
+                for f, g, a, b in row_group_bounds(self.path) if b > lo and a <= hi]
+
+    def read(self, partition: RowGroupSlice):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        table = _open(partition.table, partition.file).read_row_group(partition.row_group, columns=FEED_COLUMNS)
+        us = _visible_us(table)
+        keep = pc.and_(pc.greater(us, partition.lo_us), pc.less_equal(us, partition.hi_us))
+        table = table.filter(keep)
+        table = table.set_column(table.schema.get_field_index("visible_at"), "visible_at",
+                                 pc.cast(us.filter(keep), pa.timestamp("us", tz="UTC")))
+        for batch in table.to_batches():
+            yield batch
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
+class ChangeFeedSource(DataSource):
+    """``spark.readStream.format("change_feed").option("path", ...)``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self) -> str:
+        return FEED_SCHEMA
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return ChangeFeedStreamReader(self.options)
+
+
+def register(spark) -> None:
+    spark.dataSource.register(ChangeFeedSource)
