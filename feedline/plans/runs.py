@@ -31,6 +31,7 @@ from feedline.layout import LEDGER_SCHEMA, OBJECT_NAME, SOURCE_LABEL
 from feedline.operators.joins import small_side
 from feedline.operators.ledger import read_watermarks
 from feedline.operators.records import window_filter
+from feedline.sinks import claims
 from feedline.sinks import ledger as ledger_store
 from feedline.sinks.landing import (epoch_ms, iso_utc_text, land_partitioned, landed_files, read_landed,
                                     run_folder, run_id_for)
@@ -52,11 +53,12 @@ class FeedStore:
     landing: str
     manifest: str
     ledger: str
+    claims: str = ""
 
     @classmethod
     def under(cls, root: str) -> "FeedStore":
         root = root.rstrip("/")
-        return cls(f"{root}/landing", f"{root}/manifest", f"{root}/ledger")
+        return cls(f"{root}/landing", f"{root}/manifest", f"{root}/ledger", f"{root}/claims")
 
     def create(self, spark: SparkSession) -> "FeedStore":
         """Write the empty ledger and manifest tables, so readers never meet a missing path."""
@@ -221,3 +223,64 @@ def read_trusted(spark: SparkSession, store: FeedStore, source: str = SOURCE_LAB
 def run_folder_of(store: FeedStore, clock: datetime, run_id: str, source: str = SOURCE_LABEL,
                   obj: str = OBJECT_NAME) -> str:
     return run_folder(store.landing_for(source, obj), clock, run_id)
+
+
+@dataclass
+class RunPlan:
+    """A run that has read its watermark and claimed its interval, but not landed anything yet."""
+
+    source: str
+    object: str
+    run_id: str
+    clock: datetime
+    state: str
+    since_ms: int | None
+    until_ms: int
+    claim_id: str
+
+
+def plan_run(spark: SparkSession, store: FeedStore, clock: datetime, source: str = SOURCE_LABEL,
+             obj: str = OBJECT_NAME, run_id: str | None = None) -> RunPlan:
+    """Read the feed's watermark and claim the interval ``[watermark, clock)``."""
+    run_id = run_id or run_id_for(clock)
+    state, since_ms = feed_watermark(spark, store, source, obj)
+    claim_id = claims.claim(spark, store.claims, source, obj, since_ms, epoch_ms(clock), run_id)
+    return RunPlan(source, obj, run_id, clock, state, since_ms, epoch_ms(clock), claim_id)
+
+
+def execute_run(spark: SparkSession, store: FeedStore, plan: RunPlan, batch: Batch) -> RunResult:
+    """Land and commit a planned run, unless a concurrent run owns its interval.
+
+    A run that lost its claim, or whose feed watermark moved since it was
+    planned (a concurrent run committed first), stops before landing and
+    writes nothing.  A run whose watermark moves while it is landing does not
+    commit: its folder stays an untrusted orphan and the next run repeats
+    the interval.
+    """
+    def refused(error: str) -> RunResult:
+        return RunResult(plan.source, plan.object, plan.run_id, "Failed", 0, plan.since_ms, plan.until_ms,
+                         None, error)
+
+    try:
+        owner = claims.winner(spark, store.claims, plan.claim_id)
+        if owner != plan.claim_id:
+            return refused(f"interval claimed by a concurrent run ({owner})")
+        if plan.state == "unreadable":
+            error = "the latest successful ledger row has no usable watermark"
+            commit_failure(spark, store, plan.source, plan.object, plan.run_id, error)
+            return refused(error)
+        if feed_watermark(spark, store, plan.source, plan.object)[1] != plan.since_ms:
+            return refused("the feed watermark moved since this run read it")
+        frame = batch(plan.since_ms, plan.until_ms) if callable(batch) else batch
+        records, path = land_run(spark, store, frame, plan.run_id, plan.clock, plan.source, plan.object)
+        if records == 0:
+            return RunResult(plan.source, plan.object, plan.run_id, "Success", 0, plan.since_ms, plan.until_ms,
+                             None, None)
+        _, since_now = feed_watermark(spark, store, plan.source, plan.object)
+        if since_now != plan.since_ms:
+            return refused("the feed watermark moved while this run was landing")
+        commit_success(spark, store, plan.source, plan.object, plan.run_id, plan.clock, records)
+        return RunResult(plan.source, plan.object, plan.run_id, "Success", records, plan.since_ms, plan.until_ms,
+                         path, None)
+    finally:
+        claims.release(spark, store.claims, plan.claim_id)

@@ -74,22 +74,56 @@ def _json_object(body):
     return parsed if isinstance(parsed, dict) else None
 
 
-def fetch_with_retry(transport: Transport, endpoint: str, payload: dict,
-                     sleep: Callable[[float], None] = time.sleep, attempts: int = MAX_ATTEMPTS) -> dict:
-    """POST with the rate-limit wait and bounded retry; returns the decoded page."""
-    last = "no attempt made"
+@dataclass
+class FetchOutcome:
+    page: dict | None
+    attempts: int
+    posts: int
+    wait_s: float
+    status: int | None
+    body: str | None
+
+
+def fetch_outcome(transport: Transport, endpoint: str, payload: dict,
+                  sleep: Callable[[float], None] = time.sleep, attempts: int = MAX_ATTEMPTS,
+                  before_post: Callable[[], None] | None = None) -> FetchOutcome:
+    """Send one request under the rate-limit wait and bounded retry, and say how it went.
+
+    ``before_post`` runs before every POST (a pacer shared by a task's
+    requests hooks in here).
+    """
+    posts, wait_s, status, body = 0, 0.0, None, None
+
+    def send():
+        nonlocal posts
+        if before_post:
+            before_post()
+        posts += 1
+        return transport(endpoint, payload)
+
     for attempt in range(1, attempts + 1):
-        status, headers, body = transport(endpoint, payload)
+        status, headers, body = send()
         if status == 429:
-            sleep(retry_after_seconds((headers or {}).get("Retry-After")))
-            status, headers, body = transport(endpoint, payload)
+            w = retry_after_seconds((headers or {}).get("Retry-After"))
+            wait_s += w
+            sleep(w)
+            status, headers, body = send()
         page = _json_object(body) if status is not None and 200 <= status < 300 else None
         if page is not None:
-            return page
-        last = f"status {status}" if status is not None else "no response"
+            return FetchOutcome(page, attempt, posts, wait_s, status, body)
         if attempt < attempts:
             sleep(min(BACKOFF_MAX_S, max(BACKOFF_MIN_S, 2 ** (attempt - 1))))
-    raise FetchFailed(f"request failed after {attempts} attempts: {last}")
+    return FetchOutcome(None, attempts, posts, wait_s, status, body)
+
+
+def fetch_with_retry(transport: Transport, endpoint: str, payload: dict,
+                     sleep: Callable[[float], None] = time.sleep, attempts: int = MAX_ATTEMPTS) -> dict:
+    """POST with the rate-limit wait and bounded retry; returns the decoded page."""
+    out = fetch_outcome(transport, endpoint, payload, sleep, attempts)
+    if out.page is None:
+        last = f"status {out.status}" if out.status is not None else "no response"
+        raise FetchFailed(f"request failed after {attempts} attempts: {last}")
+    return out.page
 
 
 def search_body(lo_ms: int | None, after: str | None, page_size: int, properties: list[str]) -> dict:
