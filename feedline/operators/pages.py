@@ -129,25 +129,40 @@ def flatten_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def scan_chain_audit(pages: DataFrame) -> DataFrame:
-    """Per chain: pages read under the cutoff rule, their records and the first problem met."""
+    """Per chain: pages read under the cutoff rule, their records and the first problem met.
+
+    A page number captured with several different bodies is read once per
+    body: its records add up, it is corrupt if any body is not valid JSON, it
+    ends the chain if any body is a stop page, and its cursor repeats if any
+    of its cursors was also a cursor of the page before.  Pages are reduced
+    to one narrow row per page number before the chain-ordered window runs.
+    """
     f = page_facts(distinct_pages(pages))
-    f = f.select(*CHAIN, "page_number", "valid", "after",
+    f = f.select(*CHAIN, "page_number", "valid",
+                 F.when(F.col("valid") & usable_cursor(F.col("after")), F.col("after")).alias("cursor"),
                  F.coalesce(F.when(F.col("valid"), F.col("n_results")), F.lit(0)).alias("n"),
                  is_stop_page(f).alias("stop"))
+    per_page = f.groupBy(*CHAIN, "page_number").agg(
+        F.count(F.lit(1)).alias("bodies"),
+        F.bool_and("valid").alias("valid"),
+        F.sum("n").alias("n"),
+        F.bool_or("stop").alias("stop"),
+        F.collect_set("cursor").alias("cursors"),
+    )
     w = Window.partitionBy(*CHAIN).orderBy("page_number")
-    before = w.rangeBetween(Window.unboundedPreceding, -1)
-    prev_after = F.lag("after").over(w)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    prev_cursors = F.lag("cursors").over(w)
     prev_page = F.lag("page_number").over(w)
-    repeated = F.col("valid") & usable_cursor(F.col("after")) & F.coalesce(
-        (prev_after == F.col("after")) & (prev_page == F.col("page_number") - 1), F.lit(False))
-    f = f.select("*", repeated.alias("repeated"), F.dense_rank().over(w).alias("_k"))
-    f = f.withColumn("gap_here", F.col("page_number") != F.col("_k"))
-    ended = F.col("stop") | F.col("repeated")
-    f = f.withColumn("_blocked", F.coalesce(F.max((ended | F.col("gap_here")).cast("int")).over(before), F.lit(0)) == 1)
-    f = f.withColumn("read", ~F.col("_blocked") & ~F.col("gap_here"))
+    repeated = F.coalesce((prev_page == F.col("page_number") - 1) & F.arrays_overlap(F.col("cursors"), prev_cursors),
+                          F.lit(False))
+    p = per_page.select("*", repeated.alias("repeated"), F.row_number().over(w).alias("_k"))
+    p = p.withColumn("gap_here", F.col("page_number") != F.col("_k"))
+    ended = ~F.col("valid") | F.col("repeated") | F.col("stop")
+    p = p.withColumn("_blocked", F.coalesce(F.max((ended | F.col("gap_here")).cast("int")).over(before), F.lit(0)) == 1)
+    p = p.withColumn("read", ~F.col("_blocked") & ~F.col("gap_here"))
     last = F.max_by(F.struct("valid", "repeated", "stop"), F.when(F.col("read"), F.col("page_number")))
-    per_chain = f.groupBy(*CHAIN).agg(
-        F.count(F.when(F.col("read"), 1)).cast("int").alias("pages_read"),
+    per_chain = p.groupBy(*CHAIN).agg(
+        F.sum(F.when(F.col("read"), F.col("bodies"))).cast("int").alias("pages_read"),
         F.sum(F.when(F.col("read"), F.col("n"))).cast("long").alias("records"),
         last.alias("_last"),
     )
@@ -156,7 +171,8 @@ def scan_chain_audit(pages: DataFrame) -> DataFrame:
               .when(F.col("_last.repeated"), "repeated_cursor")
               .when(F.col("_last.stop"), "ok")
               .otherwise("gap"))
-    return per_chain.select(*CHAIN, "pages_read", F.coalesce("records", F.lit(0)).alias("records"), status.alias("status"))
+    return per_chain.select(*CHAIN, F.coalesce("pages_read", F.lit(0)).alias("pages_read"),
+                            F.coalesce("records", F.lit(0)).alias("records"), status.alias("status"))
 
 
 def ordered_records(pages: DataFrame) -> DataFrame:
