@@ -59,17 +59,30 @@ def land_range(spark: SparkSession, versions: DataFrame, since_text: str, until_
 
 def with_record_intact(landed: DataFrame, source: DataFrame,
                        keep=("year", "month", "day", "run_id", "version_id", "id", "modified_ms")) -> DataFrame:
-    """Flag each landed row whose record equals its source version's record as parsed JSON.
-
-    Copies of one version are identical, so the source side is reduced to one
-    canonical hash per version before the join; adaptive execution splits a
-    hot version on the landed side.
+    """Flag each landed row whose record equals its source version's record as a parsed JSON value.
+
+    Records are landed as their raw text, so the texts almost always match
+    exactly: equal text hashes settle those rows without parsing.  Only rows
+    whose text differs are parsed into canonical JSON on both sides, and the
+    source is narrowed to those versions first.  Copies of one version are
+    identical, so the source side is reduced to one hash per version before
+    each join; adaptive execution splits a hot version on the landed side.
     """
-    src = (source.select("version_id", F.xxhash64(jsonx.canonical("record")).alias("h"))
-           .groupBy("version_id").agg(F.min("h").alias("src_h"), F.max("h").alias("src_h2")))
-    out = landed.withColumn("h", F.xxhash64(jsonx.canonical("record"))).join(src, "version_id", "left")
-    intact = F.coalesce((F.col("h") == F.col("src_h")) & (F.col("src_h") == F.col("src_h2")), F.lit(False))
-    return out.select(*keep, intact.alias("record_intact"))
+    def per_version(df: DataFrame, h) -> DataFrame:
+        hashed = df.select("version_id", h.alias("h"))
+        return hashed.groupBy("version_id").agg(F.min("h").alias("h1"), F.max("h").alias("h2"))
+
+    def same(col: str):
+        return F.coalesce((F.col(col) == F.col("h1")) & (F.col("h1") == F.col("h2")), F.lit(False))
+
+    raw = landed.withColumn("_raw", F.xxhash64("record")).join(
+        per_version(source, F.xxhash64("record")), "version_id", "left")
+    settled = raw.where(same("_raw")).select(*keep, F.lit(True).alias("record_intact"))
+    differ = raw.where(~same("_raw")).drop("h1", "h2")
+    suspects = source.join(differ.select("version_id").distinct(), "version_id", "left_semi")
+    parsed = differ.withColumn("_canon", F.xxhash64(jsonx.canonical("record"))).join(
+        per_version(suspects, F.xxhash64(jsonx.canonical("record"))), "version_id", "left")
+    return settled.unionByName(parsed.select(*keep, same("_canon").alias("record_intact")))
 
 
 def land_partitioned_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -33,8 +33,7 @@ from feedline.operators.ledger import read_watermarks
 from feedline.operators.records import window_filter
 from feedline.sinks import claims
 from feedline.sinks import ledger as ledger_store
-from feedline.sinks.landing import (epoch_ms, iso_utc_text, land_partitioned, landed_files, read_landed,
-                                    run_folder, run_id_for)
+from feedline.sinks.landing import epoch_ms, iso_utc_text, land_partitioned, read_landed, run_folder, run_id_for
 
 RESULT_SCHEMA = (
     "source STRING, object STRING, run_id STRING, status STRING, records_extracted BIGINT, "
@@ -118,17 +117,16 @@ def land_run(spark: SparkSession, store: FeedStore, batch: DataFrame, run_id: st
              source: str = SOURCE_LABEL, obj: str = OBJECT_NAME) -> tuple[int, str]:
     """Land a batch in its run folder and write its manifest; returns (records, run folder).
 
+    The run folder is the landed object: its manifest row carries the record
+    count observed while writing, so the landed data is never read back.
     Nothing is written to the manifest for an empty batch.
     """
     root = store.landing_for(source, obj)
     cols = [F.lit(source).alias("source")] + [F.col(c) for c in LANDED_COLUMNS[1:] if c in batch.columns]
     landed = land_partitioned(batch.select(*cols), root, run_id, clock)
     if landed.records:
-        files = landed_files(spark, landed.path)
-        ledger_store.append_manifest(
-            files.select("file_path", F.lit(source).alias("source"), F.lit(run_id).alias("run_id"),
-                         F.col("records").alias("record_count")),
-            store.manifest)
+        row = [(landed.path, source, run_id, landed.records)]
+        ledger_store.append_manifest(spark.createDataFrame(row, ledger_store.MANIFEST_SCHEMA), store.manifest)
     return landed.records, landed.path
 
 
