@@ -35,21 +35,6 @@ def landing_readback(spark: SparkSession, tables: str) -> DataFrame:
     return records
 
 
-def landing_date_range_read(spark: SparkSession, tables: str, first_day: str = "2024-02-01",
-                            last_day: str = "2024-02-29") -> DataFrame:
-    """Records of the objects in the date folders of February 2024, both prefixes.
-
-    The objects are placed in a landing tree partitioned by folder date; the
-    read then lists and opens only the folders of the range.
-    """
-    root = f"{fresh_dir(spark, 'landing_date_range_read')}/tree"
-    T.stage(_files(spark, tables), root)
-    selected = T.read_date_range(spark, root, first_day, last_day)
-    rows = E.explode_records(E.parse_envelopes(selected), keep=("file_path", "folder_date"))
-    return rows.select("file_path", "folder_date", F.col("pos").cast("int").alias("pos"),
-                       jsonx.scalar_text(jsonx.parse(F.col("record")), "$.id").alias("id"))
-
-
 def landing_typed_load(spark: SparkSession, tables: str) -> DataFrame:
     """Type every landed record into a contacts table partitioned by modified date.
 
@@ -67,6 +52,23 @@ def landing_typed_load(spark: SparkSession, tables: str) -> DataFrame:
         "file_path", "pos", "id", "modified_ms", "email", "firstname", "lastname", "created_ms", "archived")
 
 
+def read_date_range(spark: SparkSession, tree_root: str, first_day: str, last_day: str) -> DataFrame:
+    """Records of the landed objects whose date folder lies in ``[first_day, last_day]``.
+
+    Only the date folders of the range are listed and opened; objects that
+    are not a valid envelope give no rows.
+    """
+    selected = T.read_date_range(spark, tree_root, first_day, last_day)
+    rows = E.explode_records(E.parse_envelopes(selected), keep=("file_path", "folder_date"))
+    return rows.select("file_path", "folder_date", F.col("pos").cast("int").alias("pos"),
+                       jsonx.scalar_text(jsonx.parse(F.col("record")), "$.id").alias("id"))
+
+
+def read_compacted(spark: SparkSession, out_root: str) -> DataFrame:
+    return spark.read.schema("run_id STRING, id STRING, record STRING, folder_date STRING").json(out_root).select(
+        "folder_date", "run_id", "id", "record")
+
+
 def compact(spark: SparkSession, tree_root: str, out_root: str, files_per_day: int = COMPACT_FILES_PER_DAY) -> None:
     """Rewrite the records of each date folder's valid envelopes into at most ``files_per_day`` files.
 
@@ -84,12 +86,3 @@ def compact(spark: SparkSession, tree_root: str, out_root: str, files_per_day: i
     (rows.repartition("folder_date", "_bucket").drop("_bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("folder_date").json(out_root))
-
-
-def landing_compaction(spark: SparkSession, tables: str) -> DataFrame:
-    """Compact each day's landed records into at most four files and read the compacted data back."""
-    root = fresh_dir(spark, "landing_compaction")
-    T.stage(_files(spark, tables), f"{root}/tree")
-    compact(spark, f"{root}/tree", f"{root}/compacted")
-    return spark.read.schema("run_id STRING, id STRING, record STRING, folder_date STRING").json(
-        f"{root}/compacted").select("folder_date", "run_id", "id", "record")

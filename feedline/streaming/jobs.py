@@ -18,6 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.functions.text import normalize_source
 from feedline.layout import OBJECT_NAME, SOURCE_LABEL
 from feedline.operators.ordering import prefix_max_before
 from feedline.plans import runs as R
@@ -47,7 +48,7 @@ def batch_committed(spark: SparkSession, store: R.FeedStore, batch_id: int, sour
                     obj: str = OBJECT_NAME) -> bool:
     led = ledger_store.read(spark, store.ledger)
     hit = led.where((F.col("batch_id") == batch_id) & (F.col("last_run_status") == "Success")
-                    & (F.lower(F.trim("source")) == source) & (F.col("object") == obj))
+                    & (normalize_source("source") == source) & (F.col("object") == obj))
     return hit.limit(1).count() > 0
 
 
