@@ -4,12 +4,12 @@
 re-runs the fetch rules (rate-limit wait, bounded retry) over each request's
 logged POSTs; the rules are a fold over at most six POSTs, evaluated with the
 ``aggregate`` higher-order function so it stays inside the JVM.
-``walk_chains`` follows cursors from request to response to next request.
+``walk_chains`` follows cursors from request to response to next request,
+by doubling reachability so that no chain is walked in a single task.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from feedline.functions import jsonx
 from feedline.functions.text import retry_after_seconds
 from feedline.functions.timefmt import iso_to_epoch_ms, utc_date_of_ts
 from feedline.layout import CONTACT_PROPERTIES, MAX_ATTEMPTS, MODIFIED_PROPERTY, PAGE_SIZE
+from feedline.session import work_dir
 
 # POSTs one request can use: every attempt may be a 429 followed by one re-POST.
 MAX_POSTS = 2 * MAX_ATTEMPTS
@@ -155,7 +156,6 @@ def transport_health(log: DataFrame) -> DataFrame:
 
 
 CHAIN = ["run_id", "slice_id"]
-WALK_SCHEMA = "run_id STRING, slice_id INT, steps INT, records BIGINT, end_reason STRING"
 
 
 def chain_steps(requests: DataFrame, log: DataFrame) -> DataFrame:
@@ -177,55 +177,55 @@ def chain_steps(requests: DataFrame, log: DataFrame) -> DataFrame:
     return requests.select(*CHAIN, "request_id", "page_number", "after").join(resp, "request_id", "left")
 
 
-def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Follow one chain's cursors from its first request until the chain ends."""
-    pdf = pdf.sort_values("request_id")
-    firsts = pdf[pdf["page_number"] == 1]
-    run_id, slice_id = pdf["run_id"].iloc[0], int(pdf["slice_id"].iloc[0])
-    if firsts.empty:
-        return pd.DataFrame([(run_id, slice_id, 0, 0, "missing_request")], columns=WALK_SCHEMA_COLS)
-    by_after: dict = {}
-    for row in pdf.itertuples(index=False):
-        if row.after is not None and row.after not in by_after:
-            by_after[row.after] = row
-    node = next(firsts.itertuples(index=False))
-    steps, records, seen = 0, 0, set()
-    while True:
-        steps += 1
-        if not node.has_response:
-            reason = "no_response"
-            break
-        records += int(node.n)
-        cursor = node.cursor
-        if cursor is None or (isinstance(cursor, float) and pd.isna(cursor)) or cursor == "":
-            reason = "no_cursor"
-            break
-        if int(node.n) == 0:
-            reason = "empty"
-            break
-        if cursor in seen:
-            reason = "cycle"
-            break
-        seen.add(cursor)
-        nxt = by_after.get(cursor)
-        if nxt is None:
-            reason = "missing_request"
-            break
-        node = nxt
-    return pd.DataFrame([(run_id, slice_id, steps, records, reason)], columns=WALK_SCHEMA_COLS)
-
-
-WALK_SCHEMA_COLS = ["run_id", "slice_id", "steps", "records", "end_reason"]
-
-
 def walk_chains(requests: DataFrame, log: DataFrame) -> DataFrame:
     """One row per chain: requests visited, records seen and why the chain ended.
 
-    A chain is serial by nature (each request needs the previous response's
-    cursor), so each chain is walked in one task over its narrow step rows:
-    ids, cursors and counts, never bodies.
+    The walk from a chain's first request visits exactly the requests
+    reachable from it along "response cursor -> request with that ``after``".
+    That set is built by doubling: each round joins the reached requests with
+    a jump table (request -> the request 2^k steps on), and the table itself
+    doubles by a self-join, so ``ceil(log2(longest chain))`` rounds suffice.
+    Every join is keyed by request id, so a long chain is spread over all
+    tasks.  The chain ends at the one reached request without a successor
+    (its own stop reason), or in a cycle when there is none.  Each round is
+    checkpointed to keep the plan short.
     """
-    steps = chain_steps(requests, log).select(*CHAIN, "request_id", "page_number", "after",
-                                              F.coalesce("has_response", F.lit(False)).alias("has_response"),
-                                              F.coalesce("n", F.lit(0)).alias("n"), "cursor")
-    return steps.groupBy(*CHAIN).applyInPandas(_walk, WALK_SCHEMA)
+    spark = requests.sparkSession
+    work_dir(spark)
+    facts = chain_steps(requests, log).select(
+        *CHAIN, "request_id", "page_number", "after",
+        F.coalesce("has_response", F.lit(False)).alias("has_response"),
+        F.coalesce("n", F.lit(0)).alias("n"), "cursor")
+    target = (facts.where(F.col("after").isNotNull())
+              .groupBy(*CHAIN, F.col("after").alias("cursor")).agg(F.min("request_id").alias("next_id")))
+    usable = F.col("cursor").isNotNull() & (F.col("cursor") != "")
+    nodes = facts.join(target, [*CHAIN, "cursor"], "left").select(
+        "request_id", *CHAIN, "page_number", "n",
+        F.when(F.col("has_response") & usable & (F.col("n") > 0), F.col("next_id")).alias("next_id"),
+        F.when(~F.col("has_response"), "no_response").when(~usable, "no_cursor").when(F.col("n") == 0, "empty")
+        .when(F.col("next_id").isNull(), "missing_request").alias("stop_reason"),
+    ).checkpoint(eager=True)
+
+    starts = (nodes.where(F.col("page_number") == 1).groupBy(*CHAIN).agg(F.min("request_id").alias("start")))
+    reached = starts.select(*CHAIN, F.col("start").alias("request_id"))
+    jump = nodes.where(F.col("next_id").isNotNull()).select(
+        F.col("request_id").alias("src"), F.col("next_id").alias("dst"))
+    longest = nodes.groupBy(*CHAIN).count().agg(F.max("count")).first()[0] or 1
+    for _ in range(max(1, (longest - 1).bit_length())):
+        hop = reached.join(jump, reached["request_id"] == jump["src"]).select(*CHAIN, F.col("dst").alias("request_id"))
+        reached = reached.unionByName(hop).distinct().checkpoint(eager=True)
+        nxt = jump.alias("a").join(jump.alias("b"), F.col("a.dst") == F.col("b.src")).select(
+            F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
+        jump = nxt.checkpoint(eager=True)
+
+    visited = reached.join(nodes.select("request_id", "n", "stop_reason"), "request_id")
+    per_chain = visited.groupBy(*CHAIN).agg(
+        F.count(F.lit(1)).cast("int").alias("steps"),
+        F.sum("n").cast("long").alias("records"),
+        F.max("stop_reason").alias("_stop"),
+    )
+    chains = facts.select(*CHAIN).distinct()
+    out = chains.join(per_chain, CHAIN, "left")
+    return out.select(
+        *CHAIN, F.coalesce("steps", F.lit(0)).alias("steps"), F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+        F.when(F.col("steps").isNull(), "missing_request").otherwise(F.coalesce("_stop", F.lit("cycle"))).alias("end_reason"))

@@ -121,3 +121,68 @@ def test_slice_bounds_cover_the_interval_half_open():
     assert b[0][0] == 0 and b[-1][1] is None
     assert all(b[i][1] == b[i + 1][0] for i in range(len(b) - 1))
     assert search.slice_bounds(None, 100, 4) == [(None, None)]
+
+
+def _walk_by_hand(folder):
+    """Brute force: follow each chain's cursors one request at a time."""
+    from tests.oracle import duck
+
+    reqs = duck("SELECT request_id, run_id, slice_id, page_number, after FROM scan_requests", folder)
+    logs = duck("""SELECT request_id, post_number, body FROM (SELECT DISTINCT * FROM transport_log)
+                   WHERE status BETWEEN 200 AND 299 AND json_valid(body)""", folder)
+    last = {}
+    for r in logs.sort_values(["request_id", "post_number", "body"]).itertuples():
+        last[r.request_id] = r.body
+    out = {}
+    for (run, sl), g in reqs.groupby(["run_id", "slice_id"]):
+        g = g.sort_values("request_id")
+        by_after = {}
+        for r in g.itertuples():
+            if r.after is not None and r.after == r.after and r.after not in by_after:
+                by_after[r.after] = r.request_id
+        firsts = g[g["page_number"] == 1]
+        if firsts.empty:
+            out[(run, sl)] = (0, 0, "missing_request")
+            continue
+        node, visited, records = firsts.iloc[0]["request_id"], set(), 0
+        while True:
+            visited.add(node)
+            body = last.get(node)
+            if body is None:
+                reason = "no_response"
+                break
+            page = json.loads(body)
+            results = page.get("results") if isinstance(page, dict) else None
+            n = len(results) if isinstance(results, list) else 0
+            records += n
+            paging = page.get("paging") if isinstance(page, dict) else None
+            nxt = paging.get("next") if isinstance(paging, dict) else None
+            cursor = nxt.get("after") if isinstance(nxt, dict) else None
+            if isinstance(cursor, (dict, list)) or cursor is None or cursor == "":
+                reason = "no_cursor"
+                break
+            if n == 0:
+                reason = "empty"
+                break
+            target = by_after.get(str(cursor) if not isinstance(cursor, bool) else json.dumps(cursor))
+            if target is None:
+                reason = "missing_request"
+                break
+            if target in visited:
+                reason = "cycle"
+                break
+            node = target
+        out[(run, sl)] = (len(visited), records, reason)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_chain_walk_matches_a_walk_by_hand(spark, data_root, folder):
+    import os
+
+    tables = os.path.join(data_root, folder)
+    want = _walk_by_hand(tables)
+    from feedline.sources.tables import load
+    got = {(r["run_id"], r["slice_id"]): (r["steps"], r["records"], r["end_reason"])
+           for r in X.walk_chains(load(spark, tables, "scan_requests"), load(spark, tables, "transport_log")).collect()}
+    assert got == want
