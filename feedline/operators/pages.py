@@ -8,12 +8,14 @@ window, so chain-ordered windows only sort small rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
 from feedline.functions.timefmt import iso_to_epoch_ms
 from feedline.layout import MODIFIED_PROPERTY
+from feedline.operators.joins import small_side
+from feedline.operators.ordering import rank_within, running_sum_before, with_neighbours, with_position
 
 CHAIN = ["run_id", "slice_id"]
 
@@ -82,20 +84,40 @@ def record_count(pages: DataFrame) -> DataFrame:
     return per_run.where(F.col("pages") > 0)
 
 
+def _before_in_chain(per_page: DataFrame, value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over the earlier page numbers of the same chain, per (chain, page_number).
+
+    A distributed running sum over the whole page order minus each chain's
+    starting total; the per-chain starts are a partial aggregate.
+    """
+    key = [*CHAIN, "page_number"]
+    totals = running_sum_before(per_page.select(*key, value), key, value, "_g")
+    start = totals.groupBy(*CHAIN).agg(F.min("_g").alias("_c0"))
+    return totals.join(start, CHAIN).select(*key, (F.col("_g") - F.col("_c0")).alias(name))
+
+
 def page_progress(pages: DataFrame) -> DataFrame:
+    """Per distinct page row: its result count and the records of the earlier pages of its chain.
+
+    Rows sharing a page number count separately for later pages and share
+    their own value.
+    """
     f = page_facts(distinct_pages(pages)).select(
         *CHAIN, "page_number", F.coalesce(F.when(F.col("valid"), F.col("n_results")), F.lit(0)).cast("long").alias("n_results"))
-    before = Window.partitionBy(*CHAIN).orderBy("page_number").rangeBetween(Window.unboundedPreceding, -1)
-    return f.select(*CHAIN, "page_number", "n_results",
-                    F.coalesce(F.sum("n_results").over(before), F.lit(0)).cast("long").alias("records_before"))
+    per_page = f.groupBy(*CHAIN, "page_number").agg(F.sum("n_results").alias("_n"))
+    before = _before_in_chain(per_page, "_n", "records_before")
+    return f.join(before, [*CHAIN, "page_number"]).select(
+        *CHAIN, "page_number", "n_results", F.col("records_before").cast("long").alias("records_before"))
 
 
 def page_chain_cutoff(pages: DataFrame) -> DataFrame:
+    """Per distinct page row: whether it ends its chain, and whether a scan would read it."""
     f = page_facts(distinct_pages(pages))
     f = f.select(*CHAIN, "page_number", is_stop_page(f).alias("is_stop"))
-    before = Window.partitionBy(*CHAIN).orderBy("page_number").rangeBetween(Window.unboundedPreceding, -1)
-    stopped = F.coalesce(F.max(F.col("is_stop").cast("int")).over(before), F.lit(0)) == 1
-    return f.select(*CHAIN, "page_number", "is_stop", (~stopped).alias("kept"))
+    per_page = f.groupBy(*CHAIN, "page_number").agg(F.sum(F.col("is_stop").cast("long")).alias("_stops"))
+    before = _before_in_chain(per_page, "_stops", "_stops_before")
+    return f.join(before, [*CHAIN, "page_number"]).select(
+        *CHAIN, "page_number", "is_stop", (F.col("_stops_before") == 0).alias("kept"))
 
 
 def corrupt_pages(pages: DataFrame) -> DataFrame:
@@ -135,7 +157,8 @@ def scan_chain_audit(pages: DataFrame) -> DataFrame:
     body: its records add up, it is corrupt if any body is not valid JSON, it
     ends the chain if any body is a stop page, and its cursor repeats if any
     of its cursors was also a cursor of the page before.  Pages are reduced
-    to one narrow row per page number before the chain-ordered window runs.
+    to one narrow row per page number; positions, neighbours and the cutoff
+    come from distributed orderings, so no chain is gathered into one task.
     """
     f = page_facts(distinct_pages(pages))
     f = f.select(*CHAIN, "page_number", "valid",
@@ -149,17 +172,18 @@ def scan_chain_audit(pages: DataFrame) -> DataFrame:
         F.bool_or("stop").alias("stop"),
         F.collect_set("cursor").alias("cursors"),
     )
-    w = Window.partitionBy(*CHAIN).orderBy("page_number")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    prev_cursors = F.lag("cursors").over(w)
-    prev_page = F.lag("page_number").over(w)
-    repeated = F.coalesce((prev_page == F.col("page_number") - 1) & F.arrays_overlap(F.col("cursors"), prev_cursors),
-                          F.lit(False))
-    p = per_page.select("*", repeated.alias("repeated"), F.row_number().over(w).alias("_k"))
-    p = p.withColumn("gap_here", F.col("page_number") != F.col("_k"))
-    ended = ~F.col("valid") | F.col("repeated") | F.col("stop")
-    p = p.withColumn("_blocked", F.coalesce(F.max((ended | F.col("gap_here")).cast("int")).over(before), F.lit(0)) == 1)
-    p = p.withColumn("read", ~F.col("_blocked") & ~F.col("gap_here"))
+    p = rank_within(with_position(per_page, [*CHAIN, "page_number"], name="_pos"), CHAIN, pos="_pos", name="_rank")
+    p = with_neighbours(p, [*CHAIN, "page_number", "cursors"], pos="_pos", prev=True)
+    same_chain = F.coalesce((F.col("prev_run_id") == F.col("run_id")) & (F.col("prev_slice_id") == F.col("slice_id")),
+                            F.lit(False))
+    repeated = same_chain & F.coalesce((F.col("prev_page_number") == F.col("page_number") - 1)
+                                       & F.arrays_overlap(F.col("cursors"), F.col("prev_cursors")), F.lit(False))
+    p = p.withColumn("repeated", repeated).withColumn("gap_here", F.col("page_number") != F.col("_rank"))
+    ended = ~F.col("valid") | F.col("repeated") | F.col("stop") | F.col("gap_here")
+    p = p.withColumn("_ended", ended.cast("long"))
+    blocked = _before_in_chain(p, "_ended", "_ended_before")
+    p = p.join(blocked, [*CHAIN, "page_number"]).withColumn(
+        "read", (F.col("_ended_before") == 0) & ~F.col("gap_here"))
     last = F.max_by(F.struct("valid", "repeated", "stop"), F.when(F.col("read"), F.col("page_number")))
     per_chain = p.groupBy(*CHAIN).agg(
         F.sum(F.when(F.col("read"), F.col("bodies"))).cast("int").alias("pages_read"),
@@ -178,14 +202,18 @@ def scan_chain_audit(pages: DataFrame) -> DataFrame:
 def ordered_records(pages: DataFrame) -> DataFrame:
     """Every results element of the valid distinct pages with its 0-based order in its run.
 
-    The order is (slice_id, page_number, index).  Offsets are running sums
-    over the narrow page table, so no window ever holds records.
+    The order is (slice_id, page_number, index); pages captured with two
+    different bodies are ordered by a hash of the body.  A page's offset is
+    the running total of result counts over earlier pages (a distributed
+    running sum over narrow page rows) minus its run's first total, so no
+    window or task ever holds a whole run.
     """
     f = page_facts(distinct_pages(pages)).where(F.col("valid"))
     f = f.withColumn("_h", F.xxhash64("body")).withColumn("_n", F.coalesce(F.col("n_results"), F.lit(0)).cast("long"))
     key = ["run_id", "slice_id", "page_number", "_h"]
-    w = Window.partitionBy("run_id").orderBy("slice_id", "page_number", "_h").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = f.select(*key, "_n").withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    totals = running_sum_before(f.select(*key, "_n"), key, "_n", "_g")
+    run_start = totals.groupBy("run_id").agg(F.min("_g").alias("_r0"))
+    offsets = totals.join(small_side(run_start), "run_id").select(*key, (F.col("_g") - F.col("_r0")).alias("_off"))
     joined = f.join(offsets, key)
     return joined.select("run_id", "_off", F.posexplode("results").alias("pos", "_r")).select(
         "run_id", (F.col("_off") + F.col("pos")).alias("seq"), F.to_json("_r").alias("record"))
