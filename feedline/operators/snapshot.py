@@ -42,20 +42,23 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
-def merge(spark: SparkSession, root: str, batch: DataFrame) -> int:
-    """Upsert a batch of versions ``(id, version_id, modified_ms, record)``; returns the new version.
+def merge(spark: SparkSession, root: str, batch: DataFrame,
+          current: tuple[int, str | None] | None = None) -> tuple[int, str]:
+    """Upsert a batch of versions ``(id, version_id, modified_ms, record)``.
 
-    Rows with a null modified time never win.
+    Returns the new ``(version, folder)``; pass it back as ``current`` to the
+    next merge of the same writer to skip re-reading the commit log.  Rows
+    with a null modified time never win.
     """
-    version, path = current_version(spark, root)
+    version, path = current if current is not None else current_version(spark, root)
     incoming = latest_per_contact(batch.select("id", "version_id", "modified_ms", "record"), ["record"])
     incoming = incoming.select("id", "modified_ms", "version_id", "record")
     if path is not None:
-        both = read_current(spark, root).unionByName(incoming)
+        both = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).unionByName(incoming)
         winner = F.max(F.struct("modified_ms", "version_id", "record")).alias("_w")
         incoming = both.groupBy("id").agg(winner).select("id", "_w.modified_ms", "_w.version_id", "_w.record")
     nxt = version + 1
     target = f"{root.rstrip('/')}/version={nxt:08d}"
     incoming.write.mode("overwrite").parquet(target)
     spark.createDataFrame([(nxt, target)], LOG_SCHEMA).write.mode("append").parquet(_log(root))
-    return nxt
+    return nxt, target

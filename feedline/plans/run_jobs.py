@@ -80,8 +80,9 @@ def contact_snapshot_merge(spark: SparkSession, tables: str, batch_days: int = 7
         # Batches are aligned to UTC Mondays (epoch day 4 was a Monday).
         monday = 4 * DAY_MS
         first = (bounds["lo"] - monday) // span * span + monday
+        current = None
         for lo in range(first, bounds["hi"] + 1, span):
-            merge(spark, root, window_filter(versions, lo, lo + span))
+            current = merge(spark, root, window_filter(versions, lo, lo + span), current)
     current = read_current(spark, root)
     props = properties_struct(F.col("record"), ["email", "firstname", "lastname", "student_status"])
     return current.select("id", "version_id", "modified_ms", *[props.getField(p).alias(p) for p in

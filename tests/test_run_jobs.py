@@ -51,3 +51,28 @@ def test_empty_windows_write_no_files_and_no_ledger_rows(spark, data_root):
         assert (r["files_written"] > 0) == (n > 0)
         assert r["ledger_rows"] == (1 if n else 0)
     assert any(r["records_extracted"] == 0 for r in rows.values())
+
+
+def test_snapshot_merge_ignores_order_and_replays(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from feedline.operators.snapshot import merge, read_current
+    from feedline.session import fresh_dir
+    from feedline.sources.tables import load
+
+    versions = load(spark, os.path.join(data_root, "odd"), "contact_versions").select(
+        "id", "version_id", "modified_ms", "record")
+    cut = 1707955200000  # 2024-02-15
+    older = versions.where(F.col("modified_ms") < cut)
+    newer = versions.where(F.col("modified_ms") >= cut)
+    in_order, reversed_replayed = fresh_dir(spark, "merge_a"), fresh_dir(spark, "merge_b")
+    merge(spark, in_order, older)
+    merge(spark, in_order, newer)
+    for batch in (newer, older, newer, older):
+        merge(spark, reversed_replayed, batch)
+
+    def rows(root):
+        return sorted(tuple(r) for r in read_current(spark, root).select("id", "version_id", "modified_ms").collect())
+
+    assert rows(in_order) == rows(reversed_replayed)
+    assert len(rows(in_order)) == versions.where(F.col("modified_ms").isNotNull()).select("id").distinct().count()
