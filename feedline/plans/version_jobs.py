@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
 from feedline.functions.text import strip_blanks
-from feedline.functions.timefmt import format_iso_utc, iso_to_epoch_ms
+from feedline.functions.timefmt import format_iso_utc, iso_to_epoch_ms, utc_date_of_ms
 from feedline.layout import CONTACT_PROPERTIES, PAGE_SIZE
 from feedline.operators import versions as V
 from feedline.operators.ordering import count_at_or_above, rank_within, with_position
@@ -59,7 +59,7 @@ def sort_by_modified(spark: SparkSession, tables: str) -> DataFrame:
 def paginate(spark: SparkSession, tables: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pages of at most ``page_size`` rows per calendar-month slice of the modified-time order."""
     v = _versions(spark, tables).where(F.col("modified_ms").isNotNull()).select("version_id", "id", "modified_ms")
-    v = v.withColumn("slice", F.date_format(F.timestamp_millis("modified_ms"), "yyyy-MM"))
+    v = v.withColumn("slice", F.date_format(utc_date_of_ms(F.col("modified_ms")), "yyyy-MM"))
     ranked = rank_within(with_position(v, ["modified_ms", "id", "version_id"]), "slice", name="r")
     return ranked.select(
         "slice",

@@ -56,6 +56,11 @@ def rows_of(df: pd.DataFrame, columns, json_cols=()):
 
 def assert_same(spark_df, sql: str, folder: str, json_cols=()):
     got = spark_df.toPandas()
+    zone = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    for c in got.columns:
+        # toPandas renders timestamps as wall-clock time of the session zone; compare instants in UTC.
+        if pd.api.types.is_datetime64_any_dtype(got[c]) and got[c].dt.tz is None and zone not in ("UTC", "Z"):
+            got[c] = got[c].dt.tz_localize(zone).dt.tz_convert("UTC").dt.tz_localize(None)
     want = duck(sql, folder)
     columns = list(got.columns)
     assert [c.lower() for c in columns] == [c.lower() for c in want.columns], (columns, list(want.columns))
