@@ -26,7 +26,10 @@ Reading options of ``spark.read.format("crm_search")``:
 * ``transport``: ``module:function`` returning the transport for the given
   options (default: HTTPS with a bearer token read from the executor's
   environment variable named by ``token_env``); ``sleep``: ``module:function``
-  used for waits (default ``time.sleep``).
+  used for waits (default ``time.sleep``);
+* ``rate_limit_per_s``: the API's request limit shared by all slice tasks;
+  each task paces its POSTs to ``floor(limit / slices)`` per second, so the
+  tasks together never exceed it (keep ``slices`` at most the limit).
 """
 
 from __future__ import annotations
@@ -117,9 +120,10 @@ def fetch_outcome(transport: Transport, endpoint: str, payload: dict,
 
 
 def fetch_with_retry(transport: Transport, endpoint: str, payload: dict,
-                     sleep: Callable[[float], None] = time.sleep, attempts: int = MAX_ATTEMPTS) -> dict:
+                     sleep: Callable[[float], None] = time.sleep, attempts: int = MAX_ATTEMPTS,
+                     before_post: Callable[[], None] | None = None) -> dict:
     """POST with the rate-limit wait and bounded retry; returns the decoded page."""
-    out = fetch_outcome(transport, endpoint, payload, sleep, attempts)
+    out = fetch_outcome(transport, endpoint, payload, sleep, attempts, before_post)
     if out.page is None:
         last = f"status {out.status}" if out.status is not None else "no response"
         raise FetchFailed(f"request failed after {attempts} attempts: {last}")
@@ -159,8 +163,8 @@ def _modified_ms(record) -> int | None:
 
 
 def walk_slice(transport: Transport, endpoint: str, slice_id: int, lo_ms: int | None, hi_ms: int | None,
-               page_size: int, properties: list[str], sleep: Callable[[float], None] = time.sleep
-               ) -> Iterator[tuple]:
+               page_size: int, properties: list[str], sleep: Callable[[float], None] = time.sleep,
+               before_post: Callable[[], None] | None = None) -> Iterator[tuple]:
     """Rows ``(slice_id, page_number, pos, id, modified_ms, record)`` of one slice's cursor chain."""
     props = list(dict.fromkeys([*properties, MODIFIED_PROPERTY]))
     seen: set[str] = set()
@@ -168,7 +172,8 @@ def walk_slice(transport: Transport, endpoint: str, slice_id: int, lo_ms: int |
     page_number = 0
     while True:
         page_number += 1
-        page = fetch_with_retry(transport, endpoint, search_body(lo_ms, after, page_size, props), sleep)
+        page = fetch_with_retry(transport, endpoint, search_body(lo_ms, after, page_size, props), sleep,
+                                before_post=before_post)
         results = page.get("results")
         if not isinstance(results, list) or not results:
             return
@@ -263,8 +268,16 @@ class SearchReader(DataSourceReader):
         o = self.options
         props = o["properties"].split(",") if o.get("properties") else CONTACT_PROPERTIES
         transport = load_transport(o)
+        sleep = load_sleep(o)
+        pacer = None
+        if o.get("rate_limit_per_s"):
+            from feedline.sources.fetch import Pacer, task_budget
+
+            slices = len(self.partitions())
+            _, per_task = task_budget(int(o["rate_limit_per_s"]), slices)
+            pacer = Pacer(max(1, per_task), sleep=sleep)
         yield from walk_slice(transport, o.get("endpoint", ""), partition.slice_id, partition.lo_ms,
-                              partition.hi_ms, int(o.get("page_size", PAGE_SIZE)), props, load_sleep(o))
+                              partition.hi_ms, int(o.get("page_size", PAGE_SIZE)), props, sleep, pacer)
 
 
 class SearchSource(DataSource):
