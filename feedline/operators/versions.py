@@ -85,8 +85,9 @@ def scd2_history(versions: DataFrame) -> DataFrame:
 
 def property_change_diff(versions: DataFrame, names=CONTACT_PROPERTIES) -> DataFrame:
     """Per version after a contact's first, each property whose stored text changed."""
-    v = distinct_versions(versions.where(F.col("modified_ms").isNotNull()), "id", "modified_ms", "record")
-    v = with_properties(v, names).drop("record")
+    narrow = with_properties(versions.where(F.col("modified_ms").isNotNull())
+                             .select("version_id", "id", "modified_ms", "record"), names).drop("record")
+    v = distinct_versions(narrow, "id", "modified_ms", *names)
     p = with_position(v, ["id", "modified_ms", "version_id"])
     p = with_neighbours(p, ["id", *names], prev=True)
     p = p.where(F.col("prev_id") == F.col("id"))
@@ -100,16 +101,15 @@ def property_change_diff(versions: DataFrame, names=CONTACT_PROPERTIES) -> DataF
 
 def normalize_emails(versions: DataFrame) -> DataFrame:
     from feedline.functions.text import email_is_valid, normalize_email
-    v = distinct_versions(versions, "id", "record")
     raw = properties_struct(F.col("record"), ["email"]).getField("email")
-    out = v.select("version_id", "id", raw.alias("email_raw"))
+    out = distinct_versions(versions.select("version_id", "id", raw.alias("email_raw")), "id", "email_raw")
     out = out.withColumn("email", normalize_email("email_raw"))
     return out.withColumn("valid", email_is_valid("email"))
 
 
 def validation_reasons(versions: DataFrame) -> DataFrame:
-    """First failing check per distinct version, or null when the record can be trusted."""
-    v = distinct_versions(versions, "id", "modified_ms", "record").withColumn("_v", jsonx.parse("record"))
+    """First failing check of each delivered row, or null when its record can be trusted."""
+    v = versions.select("version_id", "id", "modified_ms", "record").withColumn("_v", jsonx.parse("record"))
     kind = jsonx.kind(F.col("_v"))
     props = jsonx.get_variant("_v", "$.properties")
     lm = jsonx.get_variant("_v", "$.properties.lastmodifieddate")
@@ -121,12 +121,15 @@ def validation_reasons(versions: DataFrame) -> DataFrame:
         .when(F.col("modified_ms").isNull() | lm.isNull() | F.is_variant_null(lm), "no_modified")
         .when(~F.coalesce(iso_to_epoch_ms(lm_text) == F.col("modified_ms"), F.lit(False)), "modified_mismatch")
     )
+    # Copies of a version are identical, so the reason is decided per delivered
+    # row; callers de-duplicate only the narrow result.
     return v.select("version_id", "id", "modified_ms", "record", reason.alias("reason"))
 
 
 def schema_drift(versions: DataFrame) -> DataFrame:
     """Unexpected top-level members and properties, with how many versions and contacts carry them."""
-    v = distinct_versions(versions, "id", "record").withColumn("_v", jsonx.parse("record"))
+    # Repeated deliveries need no de-duplication: versions and contacts are counted distinct.
+    v = versions.select("version_id", "id", "record").withColumn("_v", jsonx.parse("record"))
     v = v.where(jsonx.kind(F.col("_v")) == "object")
     members = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     props = F.try_variant_get(F.col("_v"), "$.properties", "map<string,variant>")

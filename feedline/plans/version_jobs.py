@@ -111,15 +111,18 @@ def schema_drift_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def record_validation_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Reason per distinct version; invalid ones are written to a quarantine table, valid ones passed on."""
-    checked = V.validation_reasons(_versions(spark, tables)).cache()
+    """Reason per distinct version; invalid rows go to a quarantine table, valid rows are passed on unchanged.
+
+    Both tables take the delivered rows as they are (no shuffle of record
+    text); only the narrow (version, reason) result is de-duplicated.
+    """
+    checked = V.validation_reasons(_versions(spark, tables))
     root = fresh_dir(spark, "record_validation_quarantine")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/valid")
     quarantined = spark.read.parquet(f"{root}/quarantine").select("version_id", "id", "reason")
     valid = spark.read.parquet(f"{root}/valid").select("version_id", "id", F.lit(None).cast("string").alias("reason"))
-    checked.unpersist()
-    return quarantined.unionByName(valid)
+    return V.distinct_versions(quarantined.unionByName(valid), "id", "reason")
 
 
 def change_volume_by_day(spark: SparkSession, tables: str) -> DataFrame:
