@@ -42,6 +42,11 @@ def text_kind(text) -> Column:
     return F.when(is_valid(text), F.when(head == "{", "object").when(head == "[", "array").otherwise("scalar"))
 
 
+def is_object(v) -> Column:
+    """A VARIANT is a JSON object.  Cast to an empty struct, so no member is read or described."""
+    return F.coalesce(F.try_variant_get(_col(v), "$", "struct<>").isNotNull(), F.lit(False))
+
+
 def kind(v) -> Column:
     """Top-level JSON kind of a VARIANT: 'object', 'array', 'null' or a scalar type name."""
     s = F.schema_of_variant(_col(v))

@@ -46,8 +46,7 @@ def page_facts(pages: DataFrame) -> DataFrame:
         jsonx.text_kind(F.col("body")).alias("body_kind"),
         results.alias("results"),
         F.size(results).alias("_size"),
-        F.when(F.schema_of_variant(results_member).startswith("OBJECT"), F.lit(True)).otherwise(F.lit(False))
-        .alias("results_is_object"),
+        jsonx.is_object(results_member).alias("results_is_object"),
         jsonx.scalar_text("_v", "$.paging.next.after").alias("after"),
         whole_number(jsonx.get_variant("_v", "$.total")).alias("total"),
     ).withColumn("n_results", F.when(F.col("results").isNotNull(), F.size("results")))

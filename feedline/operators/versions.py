@@ -110,14 +110,13 @@ def normalize_emails(versions: DataFrame) -> DataFrame:
 def validation_reasons(versions: DataFrame) -> DataFrame:
     """First failing check of each delivered row, or null when its record can be trusted."""
     v = versions.select("version_id", "id", "modified_ms", "record").withColumn("_v", jsonx.parse("record"))
-    kind = jsonx.kind(F.col("_v"))
     props = jsonx.get_variant("_v", "$.properties")
     lm = jsonx.get_variant("_v", "$.properties.lastmodifieddate")
     lm_text = F.try_variant_get(lm, "$", "string")
     reason = (
-        F.when(F.coalesce(kind, F.lit("")) != "object", "bad_json")
+        F.when(~jsonx.is_object(F.col("_v")), "bad_json")
         .when(~F.coalesce(jsonx.text_of("_v", "$.id") == F.col("id"), F.lit(False)), "id_mismatch")
-        .when(F.coalesce(jsonx.kind(props), F.lit("")) != "object", "no_properties")
+        .when(~jsonx.is_object(props), "no_properties")
         .when(F.col("modified_ms").isNull() | lm.isNull() | F.is_variant_null(lm), "no_modified")
         .when(~F.coalesce(iso_to_epoch_ms(lm_text) == F.col("modified_ms"), F.lit(False)), "modified_mismatch")
     )
@@ -130,7 +129,7 @@ def schema_drift(versions: DataFrame) -> DataFrame:
     """Unexpected top-level members and properties, with how many versions and contacts carry them."""
     # Repeated deliveries need no de-duplication: versions and contacts are counted distinct.
     v = versions.select("version_id", "id", "record").withColumn("_v", jsonx.parse("record"))
-    v = v.where(jsonx.kind(F.col("_v")) == "object")
+    v = v.where(jsonx.is_object(F.col("_v")))
     members = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
     props = F.try_variant_get(F.col("_v"), "$.properties", "map<string,variant>")
     expected_m = F.array(*[F.lit(x) for x in EXPECTED_MEMBERS])

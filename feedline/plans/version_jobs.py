@@ -114,14 +114,17 @@ def record_validation_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Reason per distinct version; invalid rows go to a quarantine table, valid rows are passed on unchanged.
 
     Both tables take the delivered rows as they are (no shuffle of record
-    text); only the narrow (version, reason) result is de-duplicated.
+    text) and are written in one pass; only the narrow (version, reason)
+    result is de-duplicated.
     """
     checked = V.validation_reasons(_versions(spark, tables))
     root = fresh_dir(spark, "record_validation_quarantine")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/valid")
-    quarantined = spark.read.parquet(f"{root}/quarantine").select("version_id", "id", "reason")
-    valid = spark.read.parquet(f"{root}/valid").select("version_id", "id", F.lit(None).cast("string").alias("reason"))
+    # One pass writes both tables: outcome=quarantine (with the reason) and outcome=valid.
+    outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
+    quarantined = spark.read.parquet(f"{root}/outcome=quarantine").select("version_id", "id", "reason")
+    valid = spark.read.parquet(f"{root}/outcome=valid").select(
+        "version_id", "id", F.lit(None).cast("string").alias("reason"))
     return V.distinct_versions(quarantined.unionByName(valid), "id", "reason")
 
 
