@@ -8,7 +8,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
@@ -191,30 +191,38 @@ def hot_contacts(versions: DataFrame, k: int = 20) -> DataFrame:
     per_id = versions.select("id", "version_id").distinct().groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     total = versions.select(F.count_distinct("version_id")).scalar()
     top = per_id.orderBy(F.col("versions").desc(), F.col("id").asc()).limit(k)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("versions").desc(), F.col("id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "versions",
                       (F.col("versions") / total).alias("share"))
 
 
-def slice_plan(versions: DataFrame, lo_ms: int, hi_ms: int, n: int = 16, accuracy: int = 100_000) -> DataFrame:
-    """Cut ``[lo, hi)`` into n contiguous half-open slices of about equal row counts.
+def _in_interval(versions: DataFrame, lo_ms: int, hi_ms: int) -> DataFrame:
+    return versions.where(F.col("modified_ms").isNotNull() & (F.col("modified_ms") >= lo_ms)
+                          & (F.col("modified_ms") < hi_ms)).select("modified_ms")
+
 
-    Boundaries are approximate quantiles of modified_ms (a mergeable sketch);
-    rows are then counted per slice exactly.  The n boundaries are a fixed
-    small array, so assigning a slice is a bounded per-row search.
+def _quantile_bounds(rows: DataFrame, lo_ms: int, hi_ms: int, n: int, accuracy: int) -> list:
+    """n + 1 slice boundaries from approximate quantiles of modified_ms (a mergeable sketch).
+
+    The result is a bounded list of n + 1 numbers, so it is collected and
+    inlined into later plans as a literal.
     """
-    rows = versions.where(F.col("modified_ms").isNotNull() & (F.col("modified_ms") >= lo_ms)
-                          & (F.col("modified_ms") < hi_ms)).select("modified_ms")
     probs = [i / n for i in range(1, n)]
     q = rows.select(F.percentile_approx("modified_ms", probs, accuracy).alias("q")).first()["q"] or []
-    # n + 1 boundaries: a bounded list of numbers, so it is collected and inlined as a literal.
     inner = [min(max(int(x), lo_ms), hi_ms) for x in q] if q else [lo_ms] * (n - 1)
-    bounds = [lo_ms, *inner, hi_ms]
+    return [lo_ms, *inner, hi_ms]
+
+
+def _slice_of(bounds: list):
+    """Index of the half-open slice holding modified_ms: a bounded search over n + 1 literals."""
+    b = F.array(*[F.lit(x).cast("long") for x in bounds])
+    return F.size(F.filter(b, lambda x: x <= F.col("modified_ms"))) - 1
+
+
+def _slices_with_counts(spark, bounds: list, counts: DataFrame) -> DataFrame:
+    """One row per slice, zero-count slices included, with its boundaries and row count."""
+    n = len(bounds) - 1
     b = F.array(*[F.lit(x).cast("long") for x in bounds])
-    slice_id = F.size(F.filter(b, lambda x: x <= F.col("modified_ms"))) - 1
-    counts = rows.groupBy(slice_id.alias("slice_id")).agg(F.count(F.lit(1)).alias("rows"))
-    spark = versions.sparkSession
     ids = spark.range(n).select(F.col("id").cast("int").alias("slice_id"))
     return (ids.join(counts, "slice_id", "left")
             .select("slice_id", F.element_at(b, F.col("slice_id") + 1).alias("lo_ms"),
@@ -222,6 +230,50 @@ def slice_plan(versions: DataFrame, lo_ms: int, hi_ms: int, n: int = 16, accurac
                     F.coalesce(F.col("rows"), F.lit(0)).alias("rows")))
 
 
+def slice_plan(versions: DataFrame, lo_ms: int, hi_ms: int, n: int = 16, accuracy: int = 100_000) -> DataFrame:
+    """Cut ``[lo, hi)`` into n contiguous half-open slices of about equal row counts.
+
+    Boundaries are approximate quantiles of modified_ms; rows are then
+    counted per slice exactly.
+    """
+    rows = _in_interval(versions, lo_ms, hi_ms)
+    bounds = _quantile_bounds(rows, lo_ms, hi_ms, n, accuracy)
+    counts = rows.groupBy(_slice_of(bounds).alias("slice_id")).agg(F.count(F.lit(1)).alias("rows"))
+    return _slices_with_counts(versions.sparkSession, bounds, counts)
+
+
+def equal_width_bounds(lo_ms: int, hi_ms: int, n: int) -> list:
+    """n + 1 boundaries cutting ``[lo, hi)`` into n slices of equal length (integer milliseconds)."""
+    return [lo_ms + (hi_ms - lo_ms) * i // n for i in range(n + 1)]
+
+
+def slice_balance(versions: DataFrame, lo_ms: int, hi_ms: int, n: int = 16, accuracy: int = 100_000) -> DataFrame:
+    """Rows per slice of ``[lo, hi)`` under the quantile plan and under equal-width slices.
+
+    Shows how evenly each plan spreads a parallel scan: ``load`` is a
+    slice's rows over the even share total / n, so the largest load is how
+    much longer the slowest scan task runs than a perfectly balanced one.
+    Both plans are counted in one pass over the rows: a partial aggregate
+    on (quantile slice, equal-width slice) pairs, at most n * n groups, is
+    then summed per plan.
+    """
+    spark = versions.sparkSession
+    rows = _in_interval(versions, lo_ms, hi_ms)
+    q_bounds = _quantile_bounds(rows, lo_ms, hi_ms, n, accuracy)
+    w_bounds = equal_width_bounds(lo_ms, hi_ms, n)
+    pairs = rows.groupBy(_slice_of(q_bounds).alias("_q"), _slice_of(w_bounds).alias("_w")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_plan = []
+    for plan, key, bounds in (("quantile", "_q", q_bounds), ("equal_width", "_w", w_bounds)):
+        counts = pairs.groupBy(F.col(key).alias("slice_id")).agg(F.sum("_n").alias("rows"))
+        per_plan.append(_slices_with_counts(spark, bounds, counts).select(F.lit(plan).alias("plan"), "*"))
+    out = per_plan[0].unionByName(per_plan[1])
+    total = F.sum("rows").over(Window.partitionBy("plan"))
+    load = F.when(total > 0, F.col("rows") * F.lit(n) / total)
+    return out.select("plan", "slice_id", "lo_ms", "hi_ms", F.col("rows").cast("long").alias("rows"),
+                      load.cast("double").alias("load"))
+
+
 def late_arrivals(versions: DataFrame, first_clock_ms: int, end_ms: int, day_ms: int = 86_400_000) -> DataFrame:
     """Versions that daily runs at UTC midnights would miss because they became visible too late.
 

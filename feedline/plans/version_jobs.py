@@ -151,6 +151,13 @@ def slice_plan_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return V.slice_plan(_versions(spark, tables), lo, hi, 16)
 
 
+def scan_slice_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per slice of the 16-slice scan over 2024-01-01 .. 2024-04-01: quantile plan against equal-width slices."""
+    lo = epoch_ms(utc("2024-01-01T00:00:00Z"))
+    hi = epoch_ms(utc("2024-04-01T00:00:00Z"))
+    return V.slice_balance(_versions(spark, tables), lo, hi, 16)
+
+
 def format_iso_utc_job(spark: SparkSession, tables: str) -> DataFrame:
     """ISO-8601 UTC text of every distinct visibility time."""
     t = _versions(spark, tables).select("visible_at").distinct()

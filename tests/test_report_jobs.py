@@ -97,3 +97,28 @@ def test_slice_plan_is_contiguous_complete_and_balanced(spark, data_root, folder
         assert r["rows"] == ((values >= r["lo_ms"]) & (values < r["hi_ms"])).sum()
         if biggest_value <= total / 16:
             assert abs(r["rows"] - total / 16) <= 0.02 * total
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_slice_balance_counts_both_plans_like_a_brute_force_count(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    lo, hi = 1704067200000, 1711929600000
+    got = version_jobs.scan_slice_balance(spark, tables).orderBy("plan", "slice_id").collect()
+    values = duck(f"SELECT modified_ms FROM contact_versions WHERE modified_ms >= {lo} AND modified_ms < {hi}",
+                  tables)["modified_ms"]
+    total = len(values)
+    plans = {p: [r for r in got if r["plan"] == p] for p in ("quantile", "equal_width")}
+    width = [lo + (hi - lo) * i // 16 for i in range(17)]
+    assert [(r["lo_ms"], r["hi_ms"]) for r in plans["equal_width"]] == list(zip(width[:-1], width[1:]))
+    quantile = {(r["slice_id"], r["lo_ms"], r["hi_ms"], r["rows"])
+                for r in version_jobs.slice_plan_quantiles(spark, tables).collect()}
+    assert {(r["slice_id"], r["lo_ms"], r["hi_ms"], r["rows"]) for r in plans["quantile"]} == quantile
+    for rows in plans.values():
+        assert [r["slice_id"] for r in rows] == list(range(16))
+        assert sum(r["rows"] for r in rows) == total
+        for r in rows:
+            assert r["rows"] == ((values >= r["lo_ms"]) & (values < r["hi_ms"])).sum()
+            if total:
+                assert r["load"] == pytest.approx(r["rows"] * 16 / total)
+            else:
+                assert r["load"] is None
