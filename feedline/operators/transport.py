@@ -10,13 +10,14 @@ by doubling reachability so that no chain is walked in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
 from feedline.functions.text import retry_after_seconds
 from feedline.functions.timefmt import iso_to_epoch_ms, utc_date_of_ts
 from feedline.layout import CONTACT_PROPERTIES, MAX_ATTEMPTS, MODIFIED_PROPERTY, PAGE_SIZE
+from feedline.operators.ordering import rank_within, with_position
 from feedline.session import work_dir
 
 # POSTs one request can use: every attempt may be a 429 followed by one re-POST.
@@ -58,17 +59,21 @@ def _post_ok(status: Column, body: Column) -> Column:
 def _first_posts(log: DataFrame) -> DataFrame:
     """Per request, its first ``MAX_POSTS`` distinct post numbers with one row each and a conflict flag.
 
-    Identical rows collapse in a partial aggregate; ranking then runs over the
-    narrow ``(request_id, post_number)`` keys only.
+    The post numbers are ranked on the narrow ``(request_id, post_number)``
+    keys alone, from their global position in that order: a range shuffle
+    spreads the positions evenly, so a request with a huge retry log is not
+    sorted inside one task.  Only the log rows of the kept posts are then
+    joined back and collapsed, with identical rows counting once.
     """
+    keys = log.select("request_id", "post_number").distinct()
+    positioned = with_position(keys, ["request_id", "post_number"], name="_pos")
+    first = rank_within(positioned, "request_id", pos="_pos", name="_k").where(F.col("_k") <= MAX_POSTS)
     d = log.select("request_id", "post_number", "status", "retry_after", "body")
-    per_post = d.groupBy("request_id", "post_number").agg(
+    return d.join(first.select("request_id", "post_number", "_k"), ["request_id", "post_number"]).groupBy(
+        "request_id", "post_number", "_k").agg(
         F.count_distinct(F.struct("status", "retry_after", "body")).alias("_variants"),
         F.any_value(F.struct("status", "retry_after", "body")).alias("_row"),
     )
-    w = Window.partitionBy("request_id").orderBy("post_number")
-    ranked = per_post.select("*", F.row_number().over(w).alias("_k")).where(F.col("_k") <= MAX_POSTS)
-    return ranked
 
 
 def replay_fetch(log: DataFrame, requests: DataFrame) -> DataFrame:
