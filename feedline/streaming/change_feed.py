@@ -9,7 +9,8 @@ re-reads exactly the uncommitted range.
 Each micro-batch is split into one input partition per Parquet row group
 whose statistics overlap the range, so the batch is read in parallel on the
 executors and only the row groups of the range are opened.  The planner
-itself reads only file footers.
+itself reads only file footers, and keeps the bounds of files it has seen, so
+a trigger opens only the footers of new files.
 
 Options:
 
@@ -58,17 +59,27 @@ def _hidden(p: str) -> bool:
     return any(part.startswith((".", "_")) for part in p.split("/") if part)
 
 
-def _files(path: str) -> list[str]:
-    """Data files of the table, in a fixed order; hidden and marker files are skipped."""
+def _file_infos(path: str) -> list[tuple[str, int, int]]:
+    """(file, size, modification time in ns) of the table's data files, in a fixed order.
+
+    Hidden and marker files are skipped.
+    """
     from pyarrow import fs
 
     filesystem, root = _filesystem(path)
     info = filesystem.get_file_info(root)
     if info.type == fs.FileType.Directory:
         found = filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-        return sorted(f.path for f in found if f.type == fs.FileType.File and f.path.endswith(".parquet")
-                      and not _hidden(f.path[len(root):]))
-    return [root]
+        files = [f for f in found if f.type == fs.FileType.File and f.path.endswith(".parquet")
+                 and not _hidden(f.path[len(root):])]
+    else:
+        files = [info]
+    return sorted((f.path, f.size or 0, f.mtime_ns or 0) for f in files)
+
+
+def _files(path: str) -> list[str]:
+    """Data files of the table, in a fixed order; hidden and marker files are skipped."""
+    return [f for f, _, _ in _file_infos(path)]
 
 
 def _open(path: str, file: str):
@@ -87,22 +98,41 @@ def _to_us(value) -> int:
     return int(ts.value // 1000)
 
 
-def row_group_bounds(path: str) -> list[tuple[str, int, int, int]]:
-    """(file, row group, min visible µs, max visible µs) of every row group, from footers only."""
+def _file_row_group_bounds(path: str, f: str) -> list[tuple[str, int, int, int]]:
+    meta = _open(path, f).metadata
+    col = meta.schema.to_arrow_schema().get_field_index("visible_at")
     out = []
-    for f in _files(path):
-        meta = _open(path, f).metadata
-        col = meta.schema.to_arrow_schema().get_field_index("visible_at")
-        for g in range(meta.num_row_groups):
-            rg = meta.row_group(g)
-            if rg.num_rows == 0:
-                continue
-            stats = rg.column(col).statistics
-            if stats is None or not stats.has_min_max:
-                lo, hi = _column_bounds(path, f, g)
-            else:
-                lo, hi = _to_us(stats.min), _to_us(stats.max)
-            out.append((f, g, lo, hi))
+    for g in range(meta.num_row_groups):
+        rg = meta.row_group(g)
+        if rg.num_rows == 0:
+            continue
+        stats = rg.column(col).statistics
+        if stats is None or not stats.has_min_max:
+            lo, hi = _column_bounds(path, f, g)
+        else:
+            lo, hi = _to_us(stats.min), _to_us(stats.max)
+        out.append((f, g, lo, hi))
+    return out
+
+
+def row_group_bounds(path: str, known: dict | None = None) -> list[tuple[str, int, int, int]]:
+    """(file, row group, min visible µs, max visible µs) of every row group, from footers only.
+
+    ``known`` caches the bounds of each file under its (path, size,
+    modification time); a caller that keeps it between calls opens only the
+    footers of new or changed files.  Entries of files that are gone are
+    dropped.
+    """
+    cache = {} if known is None else known
+    out, seen = [], set()
+    for f, size, mtime in _file_infos(path):
+        key = (f, size, mtime)
+        seen.add(key)
+        if key not in cache:
+            cache[key] = _file_row_group_bounds(path, f)
+        out.extend(cache[key])
+    for key in [k for k in cache if k not in seen]:
+        del cache[key]
     return out
 
 
@@ -128,9 +158,11 @@ def _column_bounds(path: str, file: str, row_group: int) -> tuple[int, int]:
 class ChangeFeedStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
+        # Row-group bounds of the files seen so far: a trigger reads only new footers.
+        self._footers: dict = {}
 
     def _bounds(self) -> tuple[int, int] | None:
-        groups = row_group_bounds(self.path)
+        groups = row_group_bounds(self.path, self._footers)
         if not groups:
             return None
         return min(g[2] for g in groups), max(g[3] for g in groups)
@@ -148,7 +180,7 @@ class ChangeFeedStreamReader(DataSourceStreamReader):
         if hi <= lo:
             return []
         return [RowGroupSlice(self.path, f, g, lo, hi)
-                for f, g, a, b in row_group_bounds(self.path) if b > lo and a <= hi]
+                for f, g, a, b in row_group_bounds(self.path, self._footers) if b > lo and a <= hi]
 
     def read(self, partition: RowGroupSlice):
         import pyarrow as pa

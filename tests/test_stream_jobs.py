@@ -17,3 +17,36 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, job):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), reference_sql(name), tables)
+
+
+def test_footer_bounds_are_read_once_per_file_and_follow_changes(tmp_path, monkeypatch):
+    from datetime import datetime, timezone
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from feedline.streaming import change_feed
+
+    def write(name, hours):
+        stamps = [datetime(2024, 1, 1, h, tzinfo=timezone.utc) for h in hours]
+        pq.write_table(pa.table({"visible_at": pa.array(stamps, pa.timestamp("us", tz="UTC"))}),
+                       tmp_path / name)
+
+    opened = []
+    real = change_feed._file_row_group_bounds
+    monkeypatch.setattr(change_feed, "_file_row_group_bounds",
+                        lambda path, f: opened.append(os.path.basename(f)) or real(path, f))
+    write("a.parquet", [1, 2])
+    cache = {}
+    first = change_feed.row_group_bounds(str(tmp_path), cache)
+    write("b.parquet", [3])
+    second = change_feed.row_group_bounds(str(tmp_path), cache)
+    assert opened == ["a.parquet", "b.parquet"]
+    assert second == first + [(str(tmp_path / "b.parquet"), 0, second[1][2], second[1][3])]
+    assert second[1][2] > first[0][3]
+    write("a.parquet", [1, 2, 4, 5])  # rewritten with a different size: read again
+    change_feed.row_group_bounds(str(tmp_path), cache)
+    assert opened[2:] == ["a.parquet"]
+    os.remove(tmp_path / "b.parquet")
+    assert [b[0] for b in change_feed.row_group_bounds(str(tmp_path), cache)] == [str(tmp_path / "a.parquet")]
+    assert len(cache) == 1
