@@ -50,6 +50,26 @@ def window_filter(df: DataFrame, since_ms, until_ms, col: str = "modified_ms") -
     return df.where((m >= _as_col(since_ms)) & upper)
 
 
+def backlog(versions: DataFrame, since_ms: int | None, until_ms: int, page_size: int) -> DataFrame:
+    """One row summing up what a run over ``[since, until)`` would extract.
+
+    ``pending_records`` counts the rows (repeats included),
+    ``search_requests`` is the search calls needed at ``page_size`` records
+    per call (at least one, full pages, no retries), and the oldest and
+    newest pending modified times bound the interval actually covered.  A
+    single global aggregate: each task combines its rows before the one
+    small exchange.
+    """
+    pending = window_filter(versions, since_ms, until_ms).agg(
+        F.count(F.lit(1)).alias("pending_records"),
+        F.min("modified_ms").alias("oldest_pending_ms"),
+        F.max("modified_ms").alias("newest_pending_ms"),
+    )
+    requests = F.greatest(F.lit(1), F.ceil(F.col("pending_records") / F.lit(page_size))).cast("long")
+    return pending.select("pending_records", requests.alias("search_requests"), "oldest_pending_ms",
+                          "newest_pending_ms")
+
+
 def full_load_filter(df: DataFrame, watermark: Column, col: str = "modified_ms") -> DataFrame:
     """Watermark filter where a null watermark removes the filter (full load)."""
     return df.where(watermark.isNull() | (F.col(col) >= watermark))

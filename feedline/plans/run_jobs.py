@@ -7,8 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.layout import OBJECT_NAME, PAGE_SIZE, SOURCE_LABEL
 from feedline.operators import versions as V
-from feedline.operators.records import properties_struct, window_filter
+from feedline.operators.ledger import read_watermarks
+from feedline.operators.records import backlog, properties_struct, window_filter
 from feedline.operators.snapshot import merge, read_current
 from feedline.plans import runs as R
 from feedline.session import fresh_dir
@@ -39,6 +41,33 @@ def incremental_run(spark: SparkSession, tables: str, clock_text: str = "2024-04
                                                 "until_ms", "path")
 
 
+def next_run_backlog(spark: SparkSession, tables: str, clock_text: str = "2024-04-01T00:00:00Z") -> DataFrame:
+    """What the next run of the contacts feed would pull if it ran at the clock.
+
+    From the feed's ledger watermark: the pending records, the search
+    requests they need at 100 records per request, the oldest and newest
+    pending modified times, and how far the landed data trails the clock.
+    A feed whose latest successful row has no usable watermark would fail,
+    so it has no pending figures.  The watermark is one value per feed, so
+    it is read first and becomes a filter the Parquet scan pushes down.
+    """
+    until = epoch_ms(utc(clock_text))
+    feed = read_watermarks(load(spark, tables, "run_ledger")).where(
+        (F.col("source") == SOURCE_LABEL) & (F.col("object") == OBJECT_NAME)).first()
+    state, since = ("full_load", None) if feed is None else (feed["state"], feed["watermark_ms"])
+    if state == "unreadable":
+        figures = spark.createDataFrame([(None, None, None, None)], "pending_records BIGINT, search_requests BIGINT, "
+                                        "oldest_pending_ms BIGINT, newest_pending_ms BIGINT")
+    else:
+        figures = backlog(_versions(spark, tables), since, until, PAGE_SIZE)
+    since_col = F.lit(since).cast("long")
+    return figures.select(
+        F.lit(SOURCE_LABEL).alias("source"), F.lit(OBJECT_NAME).alias("object"), F.lit(state).alias("state"),
+        since_col.alias("watermark_ms"), F.lit(until).cast("long").alias("until_ms"),
+        "pending_records", "search_requests", "oldest_pending_ms", "newest_pending_ms",
+        (F.lit(until).cast("long") - since_col).alias("staleness_ms"))
+
+
 def multi_feed_incremental(spark: SparkSession, tables: str, clock_text: str = "2024-04-01T00:00:00Z") -> DataFrame:
     """The run cycle for every feed of the ledger at once; only contacts carry records here."""
     store = _seeded_store(spark, tables, "multi_feed_incremental")

@@ -10,6 +10,7 @@ CASES = [
     ("contact_snapshot_merge", run_jobs.contact_snapshot_merge, ()),
     ("late_arrival_audit", run_jobs.late_arrival_audit, ()),
     ("lookback_rescan", run_jobs.lookback_rescan, ()),
+    ("next_run_backlog", run_jobs.next_run_backlog, ()),
     ("land_local", landing_jobs.land_local, ("record",)),
     ("land_partitioned", landing_jobs.land_partitioned_job, ()),
     ("backfill_range", landing_jobs.backfill_range, ()),
@@ -76,3 +77,38 @@ def test_snapshot_merge_ignores_order_and_replays(spark, data_root):
 
     assert rows(in_order) == rows(reversed_replayed)
     assert len(rows(in_order)) == versions.where(F.col("modified_ms").isNotNull()).select("id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_next_run_backlog_counts_what_the_run_extracts(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    plan = run_jobs.next_run_backlog(spark, tables).first()
+    run = run_jobs.incremental_run(spark, tables).first()
+    assert plan["pending_records"] == run["records_extracted"]
+    assert plan["watermark_ms"] == run["since_ms"]
+    assert plan["search_requests"] == max(1, -(-plan["pending_records"] // 100))
+
+
+@pytest.mark.parametrize("case,state", [("no_success_row", "full_load"), ("unusable_watermark", "unreadable")])
+def test_next_run_backlog_without_a_usable_watermark(spark, data_root, tmp_path, case, state):
+    source = os.path.join(data_root, "sf0.001", "contact_versions.parquet")
+    spark.read.parquet(source).write.parquet(str(tmp_path / "contact_versions.parquet"))
+    # Made-up ledger rows for the test.
+    rows = [("CrmHub ", "contacts", "20240301_000000", None, None, "Failed", 0, None, "boom"),
+            ("crmhub", "companies", "20240301_000000", "2024-03-01T00:00:00Z", None, "Success", 3, None, None)]
+    if case == "unusable_watermark":
+        rows.append(("crmhub", "contacts", "20240302_000000", "yesterday", None, "Success", 5, None, None))
+    ledger = "source STRING, object STRING, run_id STRING, last_extracted_at STRING, watermark_ms BIGINT, " \
+             "last_run_status STRING, records_extracted BIGINT, batch_id BIGINT, error STRING"
+    spark.createDataFrame(rows, ledger).write.parquet(str(tmp_path / "run_ledger.parquet"))
+    tables = str(tmp_path)
+    got = run_jobs.next_run_backlog(spark, tables).first()
+    want = duck(reference_sql("next_run_backlog"), tables).iloc[0]
+    assert got["state"] == want["state"] == state
+    assert got["watermark_ms"] is None and got["staleness_ms"] is None
+    if state == "full_load":
+        assert got["pending_records"] == want["pending_records"] > 0
+        assert got["search_requests"] == want["search_requests"]
+        assert got["oldest_pending_ms"] == want["oldest_pending_ms"]
+    else:
+        assert got["pending_records"] is None and got["search_requests"] is None
