@@ -10,7 +10,7 @@ by doubling reachability so that no chain is walked in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
@@ -56,18 +56,32 @@ def _post_ok(status: Column, body: Column) -> Column:
     return F.coalesce(status.between(200, 299), F.lit(False)) & F.coalesce(jsonx.text_kind(body) == "object", F.lit(False))
 
 
-def _first_posts(log: DataFrame) -> DataFrame:
+# Most distinct posts of one request that are ranked with a window keyed by
+# request id; a longer log is ranked from global positions instead.
+WINDOW_MAX_POSTS = 100_000
+
+
+def _first_posts(log: DataFrame, window_max_posts: int = WINDOW_MAX_POSTS) -> DataFrame:
     """Per request, its first ``MAX_POSTS`` distinct post numbers with one row each and a conflict flag.
 
     The post numbers are ranked on the narrow ``(request_id, post_number)``
-    keys alone, from their global position in that order: a range shuffle
-    spreads the positions evenly, so a request with a huge retry log is not
-    sorted inside one task.  Only the log rows of the kept posts are then
-    joined back and collapsed, with identical rows counting once.
+    keys alone.  The longest log of one request is measured first (a partial
+    aggregate): within ``window_max_posts`` a window keyed by request id
+    ranks them; beyond it, ranks come from the global position in
+    (request_id, post_number) order, which a range shuffle spreads evenly,
+    so a request with a huge retry log is not sorted inside one task.  Only
+    the log rows of the kept posts are then joined back and collapsed, with
+    identical rows counting once.
     """
     keys = log.select("request_id", "post_number").distinct()
-    positioned = with_position(keys, ["request_id", "post_number"], name="_pos")
-    first = rank_within(positioned, "request_id", pos="_pos", name="_k").where(F.col("_k") <= MAX_POSTS)
+    longest = keys.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0
+    if longest <= window_max_posts:
+        w = Window.partitionBy("request_id").orderBy("post_number")
+        ranked = keys.select("*", F.row_number().over(w).alias("_k"))
+    else:
+        positioned = with_position(keys, ["request_id", "post_number"], name="_pos")
+        ranked = rank_within(positioned, "request_id", pos="_pos", name="_k")
+    first = ranked.where(F.col("_k") <= MAX_POSTS)
     d = log.select("request_id", "post_number", "status", "retry_after", "body")
     return d.join(first.select("request_id", "post_number", "_k"), ["request_id", "post_number"]).groupBy(
         "request_id", "post_number", "_k").agg(
@@ -76,14 +90,14 @@ def _first_posts(log: DataFrame) -> DataFrame:
     )
 
 
-def replay_fetch(log: DataFrame, requests: DataFrame) -> DataFrame:
+def replay_fetch(log: DataFrame, requests: DataFrame, window_max_posts: int = WINDOW_MAX_POSTS) -> DataFrame:
     """Outcome, attempts, POSTs, rate-limit wait, final status and body of each logged request.
 
     An attempt is one POST; a 429 waits ``Retry-After`` (else 10 s) and
     POSTs once more, and that response ends the attempt.  An attempt
     succeeds on 2xx with a JSON-object body.  At most three attempts.
     """
-    posts = _first_posts(log).select(
+    posts = _first_posts(log, window_max_posts).select(
         "request_id",
         F.struct(
             F.col("post_number"),

@@ -69,15 +69,16 @@ def test_replay_flags_two_different_rows_for_one_post(spark):
     assert r["outcome"] == "conflict" and r["posts"] == 1
 
 
-def test_replay_of_a_request_with_a_huge_log_uses_its_first_posts_only(spark):
+@pytest.mark.parametrize("window_max_posts", [10, 100_000], ids=["positions", "window"])
+def test_replay_of_a_request_with_a_huge_log_uses_its_first_posts_only(spark, window_max_posts):
     # A made-up retry storm: one request logs thousands of posts with gaps in
     # their numbers, in scrambled order; only its first six posts count.
     hot = [("hot", 3 * n, 429, "1", "{}") for n in range(1, 4001)]
     hot = hot[2000:] + hot[:2000] + [("hot", 12001, 200, None, PAGE)]
     rows = hot + [("calm", 5, 500, None, "{}"), ("calm", 9, 200, None, PAGE)]
     log = spark.createDataFrame(rows, "request_id STRING, post_number INT, status INT, retry_after STRING, body STRING")
-    got = {r["request_id"]: r for r in X.replay_fetch(log.repartition(7), spark.createDataFrame([], "request_id STRING"))
-           .collect()}
+    no_requests = spark.createDataFrame([], "request_id STRING")
+    got = {r["request_id"]: r for r in X.replay_fetch(log.repartition(7), no_requests, window_max_posts).collect()}
     assert (got["hot"]["outcome"], got["hot"]["attempts"], got["hot"]["posts"], got["hot"]["wait_s"]) == \
         ("error", 3, 6, 3)
     assert got["hot"]["final_status"] == 429 and got["hot"]["body"] is None
