@@ -186,3 +186,28 @@ def trusted_records(files: DataFrame, ledger: DataFrame) -> DataFrame:
                .join(small_side(runs), "_run", "left_semi").drop("_run"))
     records, _ = readback(vouched)
     return records.select("file_path", "run_id", "pos", "id", "record")
+
+
+def duplicate_versions(records: DataFrame) -> DataFrame:
+    """Contact versions landed more than once in the trusted records, to size downstream de-duplication.
+
+    A version is a contact id with its ``lastmodifieddate``; records without
+    both are left out.  Overlapping run windows, a lookback or a replayed
+    page land the same version again.  One row per repeated version: its
+    copies, the runs that landed it and the first and last of those runs.
+    All figures are partial aggregates, so a contact landed very often is
+    reduced before the shuffle.
+    """
+    v = jsonx.parse(F.col("record"))
+    versions = records.select(
+        "run_id",
+        jsonx.text_of(v, "$.id").alias("id"),
+        iso_to_epoch_ms(jsonx.text_of(v, f"$.properties.{MODIFIED_PROPERTY}")).alias("modified_ms"),
+    ).where(F.col("id").isNotNull() & F.col("modified_ms").isNotNull())
+    per_version = versions.groupBy("id", "modified_ms").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("run_id").alias("runs"),
+        F.min("run_id").alias("first_run"),
+        F.max("run_id").alias("last_run"),
+    )
+    return per_version.where(F.col("copies") > 1)
