@@ -20,10 +20,13 @@ the blocks, so a length that a third of all pieces share needs no single task.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +34,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.shared import settle
+from feedline.llm.shared import Memo, byte_letters, settle
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 _BLOCK = 50_000
 
 
@@ -150,33 +153,46 @@ def plan_packing(histogram: dict[int, int], capacity: int) -> list[Placement]:
     return plan.placements
 
 
-def _tokenise(id_column: str, text_column: str, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool):
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> Memo:
+    """Ids of words, as bytes; kept between the tasks of a worker.
+
+    White space never joins or reaches into a token of these tokenizers, so
+    the ids of a text are those of its words.  Most words are letters and
+    perhaps a comma or full stop.  These go to the vocabulary's merges
+    directly, the others through the whole tokenizer.
+    """
+    from tokenizers import Tokenizer
 
-        tokenizer, end = Tokenizer.from_file(tokenizer_file), np.uint32(end_id).tobytes()
-        cache: dict[bytes, bytes] = {}
+    tokenizer, letters = Tokenizer.from_file(tokenizer_file), byte_letters()
+    merge = tokenizer.model.tokenize
+    plain = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([,.]?)")
 
-        def encode(words: list[bytes]) -> None:
-            """Word ids as bytes; white space never joins or reaches into a token of this tokenizer."""
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-            new = [w for w in dict.fromkeys(words) if w not in cache]
-            found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+    def encode(word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if found := plain.fullmatch(text):
+            part = found[1].lower()
+            if not part.isascii():
+                part = "".join(map(letters.__getitem__, part.encode()))
+            ids = [token.id for token in merge(part)]
+            if found[2]:
+                ids += [token.id for token in merge(found[2])]
+        else:
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
+    return Memo(encode, CACHED_WORDS)
+
+
+def _tokenise(id_column: str, text_column: str, tokenizer_file: str, end_id: int, capacity: int, with_ids: bool):
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, end = _encoder(tokenizer_file), np.uint32(end_id).tobytes()
         block, seen, rows = TaskContext.get().partitionId() << 24, {}, 0
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(id_column).to_pylist(),
                                     batch.column(text_column).cast(pa.binary()), strict=True):
-                words = (text.as_py() or b"").split()
-                try:
-                    ids = b"".join(map(cache.__getitem__, words))
-                except KeyError:
-                    encode(words)
-                    ids = b"".join(map(cache.__getitem__, words))
-                ids += end
+                ids = b"".join(map(ids_of.__getitem__, (text.as_py() or b"").split())) + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     length = len(own) // 4
@@ -218,8 +234,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     """Pack every document into as few sequences of ``capacity`` tokens as best fit finds.
 
     A document is its token ids followed by ``end_id``; only longer ones are
-    cut.  ``tokenizer_file`` is a file of the ``tokenizers`` library whose
-    pre-tokenizer drops white space, present on every executor.
+    cut.  ``tokenizer_file`` is a file of the ``tokenizers`` library with
+    byte-level pieces of lower-cased words that drops white space, present on every executor.
 
     Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start``
     (tokens of its document before it), ``length``, ``ids_crc32`` (of the

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
@@ -43,3 +43,32 @@ def windows(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> I
             held.append(batch.slice(start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+class Memo(dict):
+    """Results of ``compute`` by key, at most twice ``limit`` of them.
+
+    When it is full, those not asked for again while as many new ones come in
+    are forgotten.
+    """
+
+    def __init__(self, compute: Callable, limit: int):
+        super().__init__()
+        self.compute, self.limit, self.older = compute, limit, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        self[key] = found
+        return found
+
+
+def byte_letters() -> dict[int, str]:
+    """Letters of byte-level vocabularies: printable Latin-1 bytes are themselves, the others start at U+0100."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}

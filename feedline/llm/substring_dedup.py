@@ -34,24 +34,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedline.llm.shared import Memo
+
 BATCH_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _NO_ID = np.iinfo(np.int64).max
 _HIT_BITS = 30
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
-        return h
-
-
-_HASHES = _WordHashes()
+_HASHES = Memo(xxhash.xxh3_64_intdigest, CACHED_WORDS)
 
 
 def _rolling(hashes: np.ndarray, size: int) -> np.ndarray:

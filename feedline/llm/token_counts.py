@@ -14,12 +14,15 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedline.llm.shared import Memo, byte_letters
+
 CACHED_WORDS = 300_000
 END = "\x00"
 
@@ -86,33 +89,28 @@ def read_vocabulary(tokenizer_file: str, word_end: str = "</w>") -> list[str]:
     return [e.removesuffix(word_end) + END if e.endswith(word_end) else e for e in entries]
 
 
-def _byte_letters() -> dict[int, str]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(0x100 + i) for i, b in enumerate(others)}
+@lru_cache(maxsize=1)
+def _counter(tokenizer_file: str) -> Memo:
+    """Pieces by word; kept between the tasks of a worker."""
+    automaton, letters = LongestMatch(read_vocabulary(tokenizer_file)), byte_letters()
+    parts = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+
+    def pieces(word: bytes) -> int:
+        found = parts.findall(word.decode("utf-8", "replace").lower())
+        return sum(automaton.count("".join(map(letters.__getitem__, p.encode()))) for p in found)
+
+    return Memo(pieces, CACHED_WORDS)
 
 
 def _count(text_column: str, tokenizer_file: str):
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = LongestMatch(read_vocabulary(tokenizer_file))
-        letters = _byte_letters()
-        parts = re.compile(r"[^\W\d_]+|\d|[^\w\s]+|_+")
-        cache: dict[bytes, int] = {}
-
-        def pieces(word: bytes) -> int:
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-            found = parts.findall(word.decode("utf-8", "replace").lower())
-            n = cache[word] = sum(automaton.count("".join(map(letters.__getitem__, p.encode()))) for p in found)
-            return n
-
+        pieces = _counter(tokenizer_file)
         for batch in batches:
             words, tokens = [], []
             for text in batch.column(text_column).cast(pa.binary()):
                 own = (text.as_py() or b"").split()
                 words.append(len(own))
-                tokens.append(sum(cache[w] if w in cache else pieces(w) for w in own))
+                tokens.append(sum(map(pieces.__getitem__, own)))
             rest = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != text_column]
             yield pa.RecordBatch.from_arrays(
                 [*rest, pa.array(np.array(words, np.int64)), pa.array(np.array(tokens, np.int64))],
