@@ -38,17 +38,19 @@ SYLLABLES = {
     "Cyrillic": ["бар", "вел", "гор", "дол", "кал", "лин", "мар", "нор", "пел", "ран", "сол", "там", "фин", "хар", "чер", "шан"],
 }
 _NAMES = "|".join(n for names in GIVEN_NAMES.values() for n in names)
-#: Each type with what an entity of it looks like in a text.
+#: What an entity of each type looks like.  Each pattern is tried only where no word is under way, and starts with
+#: what is cheapest to rule out.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-f]*\d)[0-9a-f]{32,}+(?![0-9A-Za-z])|(?<=(?:token|secret|password|api_key) = \")[^\"\s]++",
-    "number": r"(?<![\w.])\d{3}-\d{2}-\d{4}(?!\d)|(?<![\w.])(?:\d{13,19}|\d{4}[ -]\d{4,6}[ -]\d{4,5}(?:[ -]\d{1,4})?)(?!\d)",
-    "given_name": rf"(?<!\p{{L}})(?:{_NAMES})(?= \p{{Lu}}\p{{Ll}})",
-    "surname": rf"(?<=(?<!\p{{L}})(?:{_NAMES}|(?:{'|'.join(TITLES)})\.?) )\p{{Lu}}\p{{Ll}}+",
+    "email": r"(?<![.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "ip": r"(?=\d)(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
+    "phone": r"(?=[+(\d])(?<!\+)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "number": r"(?=\d)(?<!\.)(?:\d{3}-\d{2}-\d{4}|\d{13,19}|\d{4}[ -]\d{4,6}[ -]\d{4,5}(?:[ -]\d{1,4})?)(?!\d)",
+    "secret": r"(?=[a-f]*\d)[0-9a-f]{32,}+(?![0-9A-Za-z])",
+    "assigned_secret": r"(?<=\")(?<=(?:token|secret|password|api_key) = \")[^\"\s]++",
+    "given_name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_NAMES})(?= \p{{Lu}}\p{{Ll}})",
+    "surname": rf"(?=\p{{Lu}})(?<= )(?<=(?<!\p{{L}})(?:{_NAMES}|(?:{'|'.join(TITLES)})\.?) )\p{{Lu}}\p{{Ll}}+",
 }
-ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+ENTITY = rf"(?<!\w)(?:{'|'.join(PATTERNS.values())})"
 
 
 def _type(entity: Column) -> Column:
