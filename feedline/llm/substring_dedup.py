@@ -105,7 +105,9 @@ def _steps(values: np.ndarray) -> np.ndarray:
 
 def _by_bucket(bucket: np.ndarray) -> Iterable[tuple[int, slice]]:
     """Stretches of equal numbers in a sorted array."""
-    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else []
+    if not len(bucket):
+        return
+    starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
     for a, b in zip(starts, [*starts[1:], len(bucket)], strict=True):
         yield int(bucket[a]), slice(a, b)
 
