@@ -21,14 +21,16 @@ def parse(text) -> Column:
 
 
 def is_valid(text) -> Column:
-    """Text is one complete JSON value (nothing but blanks after it)."""
+    """Text is exactly one JSON value.
+
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array and as a member of an object: what follows a first
+    value breaks one or the other.
+    """
     t = _col(text)
-    head = first_char(t)
-    tail = F.substring(F.regexp_replace(t, r"\s+$", ""), -1, 1)
-    closed = (F.when(head == "{", tail == "}")
-              .when(head == "[", tail == "]")
-              .otherwise(F.lit(True)))
-    return F.coalesce(t.isNotNull() & parse(t).isNotNull() & closed, F.lit(False))
+    element = F.try_variant_get(parse(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
+    member = parse(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.coalesce((F.size(element) == 1) & member.isNotNull(), F.lit(False))
 
 
 def first_char(text) -> Column:
@@ -103,3 +105,14 @@ def one_line(text) -> Column:
 def quote(s) -> Column:
     """JSON string literal of a text column (null -> null)."""
     return F.to_json(F.array(_col(s))).substr(F.lit(2), F.length(F.to_json(F.array(_col(s)))) - 2)
+
+
+def embed(text) -> Column:
+    """Text as one value inside other JSON, such that reading it back as text gives the same text.
+
+    Objects, arrays and other plain values go in unchanged; anything that is
+    not valid JSON, and JSON strings, go in as string literals.
+    """
+    t = _col(text)
+    plain = is_valid(t) & (first_char(t) != '"')
+    return F.coalesce(F.when(plain, one_line(t)).otherwise(quote(t)), F.lit("null"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 DEFAULT_RETRY_AFTER_S = 10
 
 # Leading and trailing white space, including Unicode blanks.
-_EDGE_BLANKS = r"^[\s\u00a0\u2000-\u200b\u3000\ufeff]+|[\s\u00a0\u2000-\u200b\u3000\ufeff]+$"
+_EDGE_BLANKS = r"(?U)^\s+|\s+$"
 
 
 def _col(c) -> Column:
@@ -38,12 +38,14 @@ def email_is_valid(c) -> Column:
 
 
 def retry_after_seconds(c) -> Column:
-    """Retry-After header text -> wait in seconds; the default when missing or unusable."""
+    """Retry-After header text -> wait in seconds; the default when missing or not a whole number.
+
+    A number beyond the range of a long gives the longest wait there is.
+    """
     t = strip_blanks(c)
-    valid = t.rlike(r"^[0-9]+$") & (F.length(t) <= 18)
-    return F.when(valid, t.cast("long")).otherwise(F.lit(DEFAULT_RETRY_AFTER_S).cast("long"))
+    return F.when(t.rlike(r"^[0-9]+$"), F.coalesce(t.try_cast("long"), F.lit((1 << 63) - 1))).otherwise(
+        F.lit(DEFAULT_RETRY_AFTER_S).cast("long"))
 
 
 def retry_after_valid(c) -> Column:
-    t = strip_blanks(c)
-    return F.coalesce(t.rlike(r"^[0-9]+$") & (F.length(t) <= 18), F.lit(False))
+    return F.coalesce(strip_blanks(c).rlike(r"^[0-9]+$"), F.lit(False))

@@ -135,8 +135,11 @@ def flatten_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     returned separately instead of being read as empty pages.
     """
     d = distinct_pages(pages)
-    conflicted = d.groupBy(*CHAIN, "page_number").agg(F.count(F.lit(1)).alias("_bodies")).where("_bodies > 1")
+    conflicted = d.groupBy(*CHAIN, "page_number").agg(F.min("body").alias("_low"), F.max("body").alias("_high"), F.count("body").alias("_n"),
+        F.count(F.lit(1)).alias("_rows")).where("_low != _high or _n between 1 and _rows - 1")
     d = d.join(conflicted, [*CHAIN, "page_number"], "left_anti")
+    # A page fetched twice with the same body is one page, as of its first fetch.
+    d = d.groupBy(*CHAIN, "page_number", "body").agg(F.min("fetched_at").alias("fetched_at"))
     f = page_facts(d)
     invalid = f.where(~F.col("valid")).select(*CHAIN, "page_number", "fetched_at", "body")
     exploded = f.where(F.col("valid")).select(*CHAIN, "page_number", F.posexplode("results").alias("pos", "_r"))

@@ -147,7 +147,7 @@ def run_window(spark: SparkSession, store: FeedStore, batch: Batch, clock: datet
         commit_success(spark, store, source, obj, run_id, clock, records)
         return RunResult(source, obj, run_id, "Success", records, since_ms, until_ms, path, None)
     except Exception as exc:  # a run reports its error instead of raising
-        commit_failure(spark, store, source, obj, run_id, f"{type(exc).__name__}: {exc}"[:2000])
+        commit_failure(spark, store, source, obj, run_id, f"{type(exc).__name__}: {exc}")
         return RunResult(source, obj, run_id, "Failed", 0, since_ms, until_ms, None, f"{type(exc).__name__}: {exc}")
 
 

@@ -52,7 +52,10 @@ def run_folder(root: str, clock: datetime, run_id: str) -> str:
 
 
 def json_line(df: DataFrame, raw_cols=("record",)) -> Column:
-    """One JSON object per row: typed columns with nulls kept, raw JSON columns spliced in unchanged."""
+    """One JSON object per row: typed columns with nulls kept, raw JSON columns spliced in unchanged.
+
+    Raw text that is not valid JSON is written as a JSON string and reads back as the same text.
+    """
     raw = [c for c in raw_cols if c in df.columns]
     typed = [c for c in df.columns if c not in raw]
     head = F.to_json(F.struct(*typed), {"ignoreNullFields": "false"}) if typed else F.lit("{}")
@@ -60,7 +63,7 @@ def json_line(df: DataFrame, raw_cols=("record",)) -> Column:
     parts = [body]
     for i, c in enumerate(raw):
         sep = "," if typed or i else ""
-        parts += [F.lit(f'{sep}"{c}":'), F.coalesce(jsonx.one_line(F.col(c)), F.lit("null"))]
+        parts += [F.lit(f'{sep}"{c}":'), jsonx.embed(c)]
     parts.append(F.lit("}"))
     return F.concat(*parts)
 

@@ -38,11 +38,11 @@ def seed(table: DataFrame, path: str) -> None:
 
 
 def committed_run_ids(spark: SparkSession, path: str, rows: DataFrame) -> list:
-    """Run ids of ``rows`` that the ledger already holds for the same feed (a bounded list)."""
+    """Run ids of ``rows`` that the ledger already holds for the same feed (at most one per row)."""
     key = [normalize_source("source").alias("_s"), F.col("object").alias("_o"), F.col("run_id").alias("_r")]
     new = rows.select(*key).distinct()
     old = read(spark, path).select(*key).distinct()
-    return [r["_r"] for r in new.join(old, ["_s", "_o", "_r"]).select("_r").limit(100).collect()]
+    return [r["_r"] for r in new.join(old, ["_s", "_o", "_r"]).select("_r").collect()]
 
 
 def append(spark: SparkSession, path: str, rows: DataFrame, refuse_collisions: bool = True) -> None:

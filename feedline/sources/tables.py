@@ -32,5 +32,7 @@ def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
         df = read()
         df.schema
         return df
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise  # unreadable data is not missing data
         return None
