@@ -25,15 +25,22 @@ from feedline.plans import runs as R
 from feedline.sinks import ledger as ledger_store
 from feedline.sinks.landing import run_id_for
 from feedline.sources.tables import read_if_present
-from feedline.streaming.change_feed import register
 
 HOUR_MS = 3_600_000
+FEED_SCHEMA = "version_id BIGINT, id STRING, modified_ms BIGINT, visible_at TIMESTAMP, record STRING"
 
 
-def read_change_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The change-feed table at ``path`` as a stream in visibility order."""
-    register(spark)
-    return spark.readStream.format("change_feed").option("path", path).load()
+def read_change_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The change-feed table at ``path``, a Parquet file or a folder of them, as a stream.
+
+    Every file is read once, whenever it arrives and however old its rows are.
+    ``max_files`` cuts a long backlog into batches of that many files.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # as a pattern, since the stream takes no plain path to one file
 
 
 def _run(stream_writer, checkpoint: str, available_now: bool = True):
@@ -44,10 +51,17 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def batch_committed(spark: SparkSession, store: R.FeedStore, batch_id: int, source: str = SOURCE_LABEL,
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """Short name of the stream a checkpoint belongs to; it survives restarts."""
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"][:8]
+
+
+def batch_committed(spark: SparkSession, store: R.FeedStore, stream: str, batch_id: int, source: str = SOURCE_LABEL,
                     obj: str = OBJECT_NAME) -> bool:
+    """Whether this very stream has committed the batch; other streams number theirs from 0 too."""
     led = ledger_store.read(spark, store.ledger)
-    hit = led.where((F.col("batch_id") == batch_id) & (F.col("last_run_status") == "Success")
+    hit = led.where((F.col("batch_id") == batch_id) & F.col("run_id").endswith(f"_{stream}_b{batch_id}")
+                    & (F.col("last_run_status") == "Success")
                     & (normalize_source("source") == source) & (F.col("object") == obj))
     return hit.limit(1).count() > 0
 
@@ -61,15 +75,19 @@ def land_change_feed(spark: SparkSession, feed_path: str, store: R.FeedStore, ch
     ``after_land`` is called between landing a batch and committing it.
     """
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(spark, store, batch_id):
+        stream = stream_name(spark, checkpoint)
+        if batch_committed(spark, store, stream, batch_id):
             return
         now = clock() if clock else datetime.now(timezone.utc)
-        run_id = f"{run_id_for(now)}_b{batch_id}"
+        run_id = f"{run_id_for(now)}_{stream}_b{batch_id}"
         records, _ = R.land_run(spark, store, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), run_id, now)
         if after_land:
             after_land(batch_id)
         if records:
-            R.commit_success(spark, store, SOURCE_LABEL, OBJECT_NAME, run_id, now, records, batch_id=batch_id)
+            # The watermark is what the batch has seen, not the time of landing: later changes are still to come.
+            seen = batch.agg(F.unix_millis(F.max("visible_at"))).first()[0]
+            mark = datetime.fromtimestamp(seen / 1000, timezone.utc) if seen is not None else now
+            R.commit_success(spark, store, SOURCE_LABEL, OBJECT_NAME, run_id, mark, records, batch_id=batch_id)
 
     _run(read_change_feed(spark, feed_path).writeStream.foreachBatch(land_batch), checkpoint)
 

@@ -1,8 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedline.plans import runs as R
 from feedline.plans import stream_jobs
+from feedline.streaming import jobs as S
 from tests.oracle import assert_same, reference_sql
 
 CASES = [
@@ -19,34 +22,23 @@ def test_matches_reference_sql(spark, data_root, folder, name, job):
     assert_same(job(spark, tables), reference_sql(name), tables)
 
 
-def test_footer_bounds_are_read_once_per_file_and_follow_changes(tmp_path, monkeypatch):
-    from datetime import datetime, timezone
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    from feedline.streaming import change_feed
-
-    def write(name, hours):
-        stamps = [datetime(2024, 1, 1, h, tzinfo=timezone.utc) for h in hours]
-        pq.write_table(pa.table({"visible_at": pa.array(stamps, pa.timestamp("us", tz="UTC"))}),
-                       tmp_path / name)
-
-    opened = []
-    real = change_feed._file_row_group_bounds
-    monkeypatch.setattr(change_feed, "_file_row_group_bounds",
-                        lambda path, f: opened.append(os.path.basename(f)) or real(path, f))
-    write("a.parquet", [1, 2])
-    cache = {}
-    first = change_feed.row_group_bounds(str(tmp_path), cache)
-    write("b.parquet", [3])
-    second = change_feed.row_group_bounds(str(tmp_path), cache)
-    assert opened == ["a.parquet", "b.parquet"]
-    assert second == first + [(str(tmp_path / "b.parquet"), 0, second[1][2], second[1][3])]
-    assert second[1][2] > first[0][3]
-    write("a.parquet", [1, 2, 4, 5])  # rewritten with a different size: read again
-    change_feed.row_group_bounds(str(tmp_path), cache)
-    assert opened[2:] == ["a.parquet"]
-    os.remove(tmp_path / "b.parquet")
-    assert [b[0] for b in change_feed.row_group_bounds(str(tmp_path), cache)] == [str(tmp_path / "a.parquet")]
-    assert len(cache) == 1
+def test_late_files_and_new_streams_lose_nothing(spark, scratch):
+    # Made-up versions: the second file holds one as old as the last one seen, and an older one.
+    def arrive(*versions):
+        rows = [(v, str(v), hour, f'{{"id":"{v}"}}') for v, hour in versions]
+        spark.createDataFrame(rows, "version_id long, id string, hour int, record string").select(
+            "version_id", "id", F.lit(0).cast("long").alias("modified_ms"),
+            F.make_timestamp(*map(F.lit, (2024, 1, 1)), "hour", F.lit(0), F.lit(0)).alias("visible_at"), "record",
+        ).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+
+    def landed():
+        return sorted(r["version_id"] for r in R.read_trusted(spark, store).collect())
+
+    store = R.FeedStore.under(scratch).create(spark)
+    arrive((1, 5), (2, 6))
+    S.land_change_feed(spark, f"{scratch}/feed", store, f"{scratch}/first")
+    arrive((3, 6), (4, 1))
+    S.land_change_feed(spark, f"{scratch}/feed", store, f"{scratch}/first")
+    assert landed() == [1, 2, 3, 4]
+    S.land_change_feed(spark, f"{scratch}/feed", store, f"{scratch}/second")
+    assert landed() == [1, 1, 2, 2, 3, 3, 4, 4]
