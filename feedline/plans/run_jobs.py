@@ -89,7 +89,7 @@ def skip_empty_batch(spark: SparkSession, tables: str, first_day: str = "2024-03
         res = R.run_window(spark, store, batch, clock, epoch_ms(lo))
         rows.append((k, res.run_id, res.status, res.records_extracted))
     runs_df = spark.createDataFrame(rows, "k INT, run_id STRING, status STRING, records_extracted BIGINT")
-    files = landed_files(spark, store.landing).select(
+    files = landed_files(spark, store.landing_for(SOURCE_LABEL, OBJECT_NAME)).select(
         F.regexp_extract("file_path", r"run_id=([^/]+)/", 1).alias("run_id"), "file_path")
     per_run_files = files.groupBy("run_id").agg(F.count(F.lit(1)).alias("files_written"))
     ledger_rows = ledger_store.read(spark, store.ledger).groupBy("run_id").agg(F.count(F.lit(1)).alias("ledger_rows"))

@@ -67,7 +67,8 @@ class FeedStore:
         return self
 
     def landing_for(self, source: str, obj: str) -> str:
-        return self.landing if obj == OBJECT_NAME else f"{self.landing}/{source}/{obj}"
+        """Every feed has a folder of its own: two sources may hold the same kind of object."""
+        return f"{self.landing}/{source}/{obj}"
 
 
 @dataclass
