@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from feedline.llm.shared import settle
 
-NON_WORD = r"[ \t-\r]+"
-
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
