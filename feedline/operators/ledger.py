@@ -66,6 +66,18 @@ def read_watermarks(ledger: DataFrame) -> DataFrame:
     return out.select(*FEED, "watermark_ms", state.alias("state"))
 
 
+def freshness(ledger: DataFrame, clock_ms: int, limit_hours: float) -> DataFrame:
+    """Per feed: hours since its last successful run, hours its watermark lags, and whether it is stalled.
+
+    A feed is stalled if either exceeds the limit or is unknown.
+    """
+    hours = lambda ms: (F.lit(clock_ms) - ms) / 3_600_000
+    out = with_feed(ledger).select(*FEED).distinct().join(latest_success(ledger), FEED, "left").select(
+        *FEED, hours(run_id_ms("run_id")).alias("run_hours"), hours(F.col("watermark_ms")).alias("watermark_hours"))
+    fresh = (F.col("run_hours") <= limit_hours) & (F.col("watermark_hours") <= limit_hours)
+    return out.withColumn("stalled", ~F.coalesce(fresh, F.lit(False)))
+
+
 def feed_run_history(ledger: DataFrame) -> DataFrame:
     """Per feed: runs, successes, failures, records, stream batches and the latest successful run."""
     d = with_feed(ledger.dropDuplicates()).drop("source_raw")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedline.functions import jsonx
 from feedline.functions.timefmt import utc_date_of_ms
 from feedline.operators import landed as L
+from feedline.operators.erasure import without_contacts
 from feedline.session import fresh_dir
 from feedline.sinks import envelopes as E
 from feedline.sinks import landing_tree as T
@@ -44,7 +45,7 @@ def landing_typed_load(spark: SparkSession, tables: str) -> DataFrame:
     records, partial = L.readback(_files(spark, tables))
     typed, untyped = L.typed_records(records.select("file_path", "pos", "record"))
     root = fresh_dir(spark, "landing_typed_load")
-    (typed.withColumn("modified_date", utc_date_of_ms(F.col("modified_ms")))
+    (typed.withColumn("modified_date", utc_date_of_ms(F.col("modified_ms"))).hint("rebalance", "modified_date")
      .write.mode("overwrite").partitionBy("modified_date").parquet(f"{root}/contacts"))
     untyped.write.mode("overwrite").parquet(f"{root}/quarantine_records")
     partial.write.mode("overwrite").parquet(f"{root}/quarantine_uploads")
@@ -52,6 +53,22 @@ def landing_typed_load(spark: SparkSession, tables: str) -> DataFrame:
         "file_path", "pos", "id", "modified_ms", "email", "firstname", "lastname", "created_ms", "archived")
 
 
+def landing_privacy_erasure(spark: SparkSession, tables: str) -> DataFrame:
+    """Write a landing without the contacts erased on a privacy request, and say what became of each object.
+
+    The cleaned landing is a new tree with the same folders; the old one stays
+    whole until it is complete.  Objects that are not envelopes are left out.
+    """
+    files = _files(spark, tables)
+    erased = load(spark, tables, "contact_lifecycle").where(F.col("kind") == "erased")
+    root, told = f"{fresh_dir(spark, 'landing_privacy_erasure')}/tree", ["action", "removed", "remaining", "meta_count"]
+    cleaned = without_contacts(files, erased)
+    T.stage(cleaned.where(F.col("action") != "dropped"), root, told)
+    kept = spark.read.schema("file_path STRING, action STRING, removed BIGINT, remaining BIGINT, meta_count BIGINT").parquet(root)
+    return files.select("file_path").join(kept.select("file_path", *told), "file_path", "left").withColumn(
+        "action", F.coalesce("action", F.lit("dropped")))
+
+
 def read_date_range(spark: SparkSession, tree_root: str, first_day: str, last_day: str) -> DataFrame:
     """Records of the landed objects whose date folder lies in ``[first_day, last_day]``.
 

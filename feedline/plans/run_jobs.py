@@ -102,16 +102,14 @@ def skip_empty_batch(spark: SparkSession, tables: str, first_day: str = "2024-03
 def contact_snapshot_merge(spark: SparkSession, tables: str, batch_days: int = 7) -> DataFrame:
     """Upsert the change feed into a current-state contacts table, one weekly batch at a time."""
     versions = _versions(spark, tables).where(F.col("modified_ms").isNotNull())
-    bounds = versions.agg(F.min("modified_ms").alias("lo"), F.max("modified_ms").alias("hi")).first()
     root = fresh_dir(spark, "contact_snapshot_merge")
-    if bounds["lo"] is not None:
-        span = batch_days * DAY_MS
-        # Batches are aligned to UTC Mondays (epoch day 4 was a Monday).
-        monday = 4 * DAY_MS
-        first = (bounds["lo"] - monday) // span * span + monday
-        current = None
-        for lo in range(first, bounds["hi"] + 1, span):
-            current = merge(spark, root, window_filter(versions, lo, lo + span), current)
+    # Batches are aligned to UTC Mondays (epoch day 4 was a Monday); only periods that have rows are merged.
+    span, monday = batch_days * DAY_MS, 4 * DAY_MS
+    periods = versions.select(F.floor((F.col("modified_ms") - monday) / span).alias("period")).distinct()
+    current = None
+    for row in periods.orderBy("period").collect():
+        lo = row["period"] * span + monday
+        current = merge(spark, root, window_filter(versions, lo, lo + span), current)
     current = read_current(spark, root)
     props = properties_struct(F.col("record"), ["email", "firstname", "lastname", "student_status"])
     return current.select("id", "version_id", "modified_ms", *[props.getField(p).alias(p) for p in

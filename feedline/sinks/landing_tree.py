@@ -8,6 +8,8 @@ so readers of a date range only list and open the folders of that range
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,19 @@ TREE_SCHEMA = (
 )
 
 
-def stage(files: DataFrame, root: str) -> None:
-    """Write objects into the tree; a rerun replaces only the date folders it writes."""
+def stage(files: DataFrame, root: str, more: Sequence[str] = ()) -> None:
+    """Write objects into the tree, with the columns ``more``; a rerun replaces only the date folders it writes.
+
+    Rows are gathered by date folder first, a large folder's over several
+    tasks, so that a folder gets few files.  Objects without a date folder go
+    to the default one, which date-range readers never open.
+    """
     prefix = F.regexp_extract("file_path", r"^(.*?)/year=", 1)
     out = files.select(
-        *OBJECT_COLUMNS,
+        *OBJECT_COLUMNS, *more,
         prefix.alias("prefix"),
         *[F.regexp_extract("file_path", FOLDER_PATTERN, i).alias(n) for i, n in ((1, "year"), (2, "month"), (3, "day"))],
-    ).where(F.col("year") != "")
+    ).hint("rebalance", *TREE_PARTITIONS)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*TREE_PARTITIONS).parquet(root))
 

@@ -14,6 +14,7 @@ FEED_TABLES = (
     "transport_log",
     "run_ledger",
     "landing_files",
+    "contact_lifecycle",
 )
 
 
