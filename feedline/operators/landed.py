@@ -176,14 +176,11 @@ def trusted_records(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Readers use this view: objects of failed, crashed or unrecorded runs and
     partial uploads are left out.  Objects are filtered before any envelope
-    is parsed; the vouching run ids are one per committed run and are
-    broadcast after a size check.
+    is parsed.
     """
-    from feedline.operators.joins import small_side
-
     runs = feed_runs(ledger).where(F.col("ledger_status") == "Success").select(F.col("run_id").alias("_run"))
     vouched = (files.withColumn("_run", file_run_id(F.col("file_path")))
-               .join(small_side(runs), "_run", "left_semi").drop("_run"))
+               .join(runs, "_run", "left_semi").drop("_run"))
     records, _ = readback(vouched)
     return records.select("file_path", "run_id", "pos", "id", "record")
 

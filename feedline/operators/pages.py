@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feedline.functions import jsonx
 from feedline.functions.timefmt import iso_to_epoch_ms
 from feedline.layout import MODIFIED_PROPERTY
-from feedline.operators.joins import small_side
 from feedline.operators.ordering import rank_within, running_sum_before, with_neighbours, with_position
 
 CHAIN = ["run_id", "slice_id"]
@@ -215,7 +214,7 @@ def ordered_records(pages: DataFrame) -> DataFrame:
     key = ["run_id", "slice_id", "page_number", "_h"]
     totals = running_sum_before(f.select(*key, "_n"), key, "_n", "_g")
     run_start = totals.groupBy("run_id").agg(F.min("_g").alias("_r0"))
-    offsets = totals.join(small_side(run_start), "run_id").select(*key, (F.col("_g") - F.col("_r0")).alias("_off"))
+    offsets = totals.join(run_start, "run_id").select(*key, (F.col("_g") - F.col("_r0")).alias("_off"))
     joined = f.join(offsets, key)
     return joined.select("run_id", "_off", F.posexplode("results").alias("pos", "_r")).select(
         "run_id", (F.col("_off") + F.col("pos")).alias("seq"), F.to_json("_r").alias("record"))

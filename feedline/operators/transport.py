@@ -17,7 +17,6 @@ from feedline.functions import jsonx
 from feedline.functions.text import retry_after_seconds
 from feedline.functions.timefmt import iso_to_epoch_ms, utc_date_of_ts
 from feedline.layout import CONTACT_PROPERTIES, MAX_ATTEMPTS, MODIFIED_PROPERTY, PAGE_SIZE
-from feedline.operators.ordering import rank_within, with_position
 from feedline.session import work_dir
 
 # POSTs one request can use: every attempt may be a 429 followed by one re-POST.
@@ -56,48 +55,33 @@ def _post_ok(status: Column, body: Column) -> Column:
     return F.coalesce(status.between(200, 299), F.lit(False)) & F.coalesce(jsonx.text_kind(body) == "object", F.lit(False))
 
 
-# Most distinct posts of one request that are ranked with a window keyed by
-# request id; a longer log is ranked from global positions instead.
-WINDOW_MAX_POSTS = 100_000
-
-
-def _first_posts(log: DataFrame, window_max_posts: int = WINDOW_MAX_POSTS) -> DataFrame:
+def _first_posts(log: DataFrame) -> DataFrame:
     """Per request, its first ``MAX_POSTS`` distinct post numbers with one row each and a conflict flag.
 
-    The post numbers are ranked on the narrow ``(request_id, post_number)``
-    keys alone.  The longest log of one request is measured first (a partial
-    aggregate): within ``window_max_posts`` a window keyed by request id
-    ranks them; beyond it, ranks come from the global position in
-    (request_id, post_number) order, which a range shuffle spreads evenly,
-    so a request with a huge retry log is not sorted inside one task.  Only
-    the log rows of the kept posts are then joined back and collapsed, with
-    identical rows counting once.
+    Only the narrow ``(request_id, post_number)`` keys are ranked, and every
+    task passes on no more than ``MAX_POSTS`` of them per request, so a huge
+    retry log is never sorted in one place.  The log rows of the kept posts
+    are then joined back and collapsed; identical rows count once, different
+    ones are a conflict.
     """
-    keys = log.select("request_id", "post_number").distinct()
-    longest = keys.groupBy("request_id").count().agg(F.max("count")).first()[0] or 0
-    if longest <= window_max_posts:
-        w = Window.partitionBy("request_id").orderBy("post_number")
-        ranked = keys.select("*", F.row_number().over(w).alias("_k"))
-    else:
-        positioned = with_position(keys, ["request_id", "post_number"], name="_pos")
-        ranked = rank_within(positioned, "request_id", pos="_pos", name="_k")
-    first = ranked.where(F.col("_k") <= MAX_POSTS)
-    d = log.select("request_id", "post_number", "status", "retry_after", "body")
-    return d.join(first.select("request_id", "post_number", "_k"), ["request_id", "post_number"]).groupBy(
-        "request_id", "post_number", "_k").agg(
-        F.count_distinct(F.struct("status", "retry_after", "body")).alias("_variants"),
+    w = Window.partitionBy("request_id").orderBy("post_number")
+    first = log.select("request_id", "post_number").distinct().select("*", F.row_number().over(w).alias("_k")).where(
+        F.col("_k") <= MAX_POSTS)
+    rest = [c for c in log.columns if c not in ("request_id", "post_number")]
+    return log.join(first, ["request_id", "post_number"]).groupBy("request_id", "post_number", "_k").agg(
+        F.count_distinct(F.struct(*rest)).alias("_variants"),
         F.any_value(F.struct("status", "retry_after", "body")).alias("_row"),
     )
 
 
-def replay_fetch(log: DataFrame, requests: DataFrame, window_max_posts: int = WINDOW_MAX_POSTS) -> DataFrame:
+def replay_fetch(log: DataFrame, requests: DataFrame) -> DataFrame:
     """Outcome, attempts, POSTs, rate-limit wait, final status and body of each logged request.
 
     An attempt is one POST; a 429 waits ``Retry-After`` (else 10 s) and
     POSTs once more, and that response ends the attempt.  An attempt
     succeeds on 2xx with a JSON-object body.  At most three attempts.
     """
-    posts = _first_posts(log, window_max_posts).select(
+    posts = _first_posts(log).select(
         "request_id",
         F.struct(
             F.col("post_number"),

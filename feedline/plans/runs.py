@@ -12,7 +12,7 @@ One run of a feed:
 5. otherwise write the manifest of the landed files, then append a ``Success``
    ledger row whose watermark is the clock.
 
-Any error is returned as a ``Failed`` result and recorded as a ``Failed``
+Any error, of the ledger too, is returned as a ``Failed`` result and recorded as a ``Failed``
 ledger row, which does not move the watermark, so the next run repeats the
 interval.  Only watermarks and run results reach the driver.
 """
@@ -28,12 +28,11 @@ from pyspark.sql import functions as F
 
 from feedline.functions.text import normalize_source
 from feedline.layout import LEDGER_SCHEMA, OBJECT_NAME, SOURCE_LABEL
-from feedline.operators.joins import small_side
 from feedline.operators.ledger import read_watermarks
 from feedline.operators.records import window_filter
 from feedline.sinks import claims
 from feedline.sinks import ledger as ledger_store
-from feedline.sinks.landing import epoch_ms, iso_utc_text, land_partitioned, read_landed, run_folder, run_id_for
+from feedline.sinks.landing import epoch_ms, iso_utc_text, land_partitioned, read_landed, run_id_for
 
 RESULT_SCHEMA = (
     "source STRING, object STRING, run_id STRING, status STRING, records_extracted BIGINT, "
@@ -42,6 +41,8 @@ RESULT_SCHEMA = (
 LANDED_COLUMNS = ["source", "version_id", "id", "modified_ms", "batch_id", "record"]
 LANDED_DDL = "source STRING, version_id BIGINT, id STRING, modified_ms BIGINT, batch_id BIGINT, record STRING"
 
+NO_WATERMARK = "the latest successful ledger row has no usable watermark"
+
 Batch = DataFrame | Callable[[int | None, int], DataFrame]
 
 
@@ -131,25 +132,37 @@ def land_run(spark: SparkSession, store: FeedStore, batch: DataFrame, run_id: st
     return landed.records, landed.path
 
 
+def _failed(spark: SparkSession, store: FeedStore, source: str, obj: str, run_id: str, since_ms: int | None,
+            until_ms: int, error: str) -> RunResult:
+    """A failed run's result, also recorded in the ledger where that can still be written."""
+    try:
+        commit_failure(spark, store, source, obj, run_id, error)
+    except Exception as exc:  # the ledger itself may be what is broken
+        error = f"{error} (not recorded in the ledger: {type(exc).__name__})"
+    return RunResult(source, obj, run_id, "Failed", 0, since_ms, until_ms, None, error)
+
+
 def run_window(spark: SparkSession, store: FeedStore, batch: Batch, clock: datetime, since_ms: int | None,
                source: str = SOURCE_LABEL, obj: str = OBJECT_NAME, run_id: str | None = None) -> RunResult:
-    """Land, manifest and commit one run over an already chosen interval."""
+    """Land, manifest and commit one run over an already chosen interval.
+
+    A run id that already succeeded is refused before anything is written, so
+    a committed landing is never overwritten; one that failed may run again.
+    """
     run_id = run_id or run_id_for(clock)
     until_ms = epoch_ms(clock)
-    clash_probe = _ledger_rows(spark, [(source, obj, run_id, None, None, "Success", 0, None, None)])
-    if ledger_store.committed_run_ids(spark, store.ledger, clash_probe):
-        return RunResult(source, obj, run_id, "Failed", 0, since_ms, until_ms, None,
-                         f"run id {run_id} is already committed")
     try:
+        if ledger_store.is_committed(spark, store.ledger, source, obj, run_id):
+            return RunResult(source, obj, run_id, "Failed", 0, since_ms, until_ms, None,
+                             f"run id {run_id} is already committed")
         frame = batch(since_ms, until_ms) if callable(batch) else batch
         records, path = land_run(spark, store, frame, run_id, clock, source, obj)
         if records == 0:
             return RunResult(source, obj, run_id, "Success", 0, since_ms, until_ms, None, None)
-        commit_success(spark, store, source, obj, run_id, clock, records)
+        commit_success(spark, store, source, obj, run_id, clock, records, refuse_collisions=False)
         return RunResult(source, obj, run_id, "Success", records, since_ms, until_ms, path, None)
     except Exception as exc:  # a run reports its error instead of raising
-        commit_failure(spark, store, source, obj, run_id, f"{type(exc).__name__}: {exc}")
-        return RunResult(source, obj, run_id, "Failed", 0, since_ms, until_ms, None, f"{type(exc).__name__}: {exc}")
+        return _failed(spark, store, source, obj, run_id, since_ms, until_ms, f"{type(exc).__name__}: {exc}")
 
 
 def versions_between(versions: DataFrame, lookback_ms: int = 0) -> Callable[[int | None, int], DataFrame]:
@@ -169,11 +182,12 @@ def incremental_run(spark: SparkSession, store: FeedStore, batch: Batch, clock:
     interval.
     """
     run_id = run_id or run_id_for(clock)
-    state, since_ms = feed_watermark(spark, store, source, obj)
+    try:
+        state, since_ms = feed_watermark(spark, store, source, obj)
+    except Exception as exc:  # only a missing ledger is a first run; one that can't be read is an error
+        return _failed(spark, store, source, obj, run_id, None, epoch_ms(clock), f"{type(exc).__name__}: {exc}")
     if state == "unreadable":
-        error = "the latest successful ledger row has no usable watermark"
-        commit_failure(spark, store, source, obj, run_id, error)
-        return RunResult(source, obj, run_id, "Failed", 0, None, epoch_ms(clock), None, error)
+        return _failed(spark, store, source, obj, run_id, None, epoch_ms(clock), NO_WATERMARK)
     return run_window(spark, store, batch, clock, since_ms, source, obj, run_id)
 
 
@@ -191,9 +205,7 @@ def multi_feed_run(spark: SparkSession, store: FeedStore, batches: dict[str, Bat
         source, obj, state, since_ms = f["source"], f["object"], f["state"], f["watermark_ms"]
         run_id = run_id_for(clock)
         if state == "unreadable":
-            error = "the latest successful ledger row has no usable watermark"
-            commit_failure(spark, store, source, obj, run_id, error)
-            results.append(RunResult(source, obj, run_id, "Failed", 0, None, epoch_ms(clock), None, error))
+            results.append(_failed(spark, store, source, obj, run_id, None, epoch_ms(clock), NO_WATERMARK))
         elif obj not in batches:
             results.append(RunResult(source, obj, run_id, "Success", 0, since_ms, epoch_ms(clock), None, None))
         else:
@@ -210,18 +222,9 @@ def trusted_runs(spark: SparkSession, store: FeedStore, source: str = SOURCE_LAB
 
 
 def read_trusted(spark: SparkSession, store: FeedStore, source: str = SOURCE_LABEL, obj: str = OBJECT_NAME) -> DataFrame:
-    """Landed rows of the feed's trusted runs only; orphan folders of crashed runs are left out.
-
-    There is one trusted id per committed run, so the semi join broadcasts
-    them while their number stays under the broadcast bound.
-    """
+    """Landed rows of the feed's trusted runs only; orphan folders of crashed runs are left out."""
     landed = read_landed(spark, store.landing_for(source, obj), LANDED_DDL)
-    return landed.join(small_side(trusted_runs(spark, store, source, obj)), "run_id", "left_semi")
-
-
-def run_folder_of(store: FeedStore, clock: datetime, run_id: str, source: str = SOURCE_LABEL,
-                  obj: str = OBJECT_NAME) -> str:
-    return run_folder(store.landing_for(source, obj), clock, run_id)
+    return landed.join(trusted_runs(spark, store, source, obj), "run_id", "left_semi")
 
 
 @dataclass
@@ -265,9 +268,7 @@ def execute_run(spark: SparkSession, store: FeedStore, plan: RunPlan, batch: Bat
         if owner != plan.claim_id:
             return refused(f"interval claimed by a concurrent run ({owner})")
         if plan.state == "unreadable":
-            error = "the latest successful ledger row has no usable watermark"
-            commit_failure(spark, store, plan.source, plan.object, plan.run_id, error)
-            return refused(error)
+            return _failed(spark, store, plan.source, plan.object, plan.run_id, None, plan.until_ms, NO_WATERMARK)
         if feed_watermark(spark, store, plan.source, plan.object)[1] != plan.since_ms:
             return refused("the feed watermark moved since this run read it")
         frame = batch(plan.since_ms, plan.until_ms) if callable(batch) else batch

@@ -99,8 +99,11 @@ def read_landed(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     """Landed rows with the given column types plus the partition columns as zero-padded text.
 
     Raw record columns are declared STRING and come back as their JSON text.
+    There are no rows while nothing was landed.
     """
-    return spark.read.schema(f"{ddl}, {PARTITION_DDL}").json(root)
+    schema = f"{ddl}, {PARTITION_DDL}"
+    landed = read_if_present(lambda: spark.read.schema(schema).json(root))
+    return spark.createDataFrame([], schema) if landed is None else landed
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,13 @@ def seed(table: DataFrame, path: str) -> None:
     table.select(*LEDGER_COLUMNS).write.mode("append").parquet(path)
 
 
+def is_committed(spark: SparkSession, path: str, source: str, obj: str, run_id: str) -> bool:
+    """Whether a run of the feed succeeded under this run id.  A failed one may be tried again."""
+    return not read(spark, path).where(
+        (normalize_source("source") == source) & (F.col("object") == obj) & (F.col("run_id") == run_id)
+        & (F.col("last_run_status") == "Success")).isEmpty()
+
+
 def committed_run_ids(spark: SparkSession, path: str, rows: DataFrame) -> list:
     """Run ids of ``rows`` that the ledger already holds for the same feed (at most one per row)."""
     key = [normalize_source("source").alias("_s"), F.col("object").alias("_o"), F.col("run_id").alias("_r")]

@@ -5,8 +5,9 @@ A search returns contacts sorted ascending by ``lastmodifieddate``, at most
 ``paging.next.after`` cursor.  A cursor chain is serial, so parallelism comes
 from time: the scan interval is cut into half-open slices and each task walks
 the chain of one slice.  A task sends ``GTE lo`` with the ascending sort and
-stops at the first record at or past its slice's upper bound; the last slice
-is open above.
+stops at the first record at or past its slice's upper bound.  A full load
+asks the service for its first page to learn where the contacts begin, so it
+is cut into slices as well.
 
 Every request goes through :func:`fetch_with_retry`: a 429 waits
 ``Retry-After`` (10 s when missing or unusable) and posts once more within the
@@ -19,8 +20,9 @@ fails the task, instead of looping.
 
 Reading options of ``spark.read.format("crm_search")``:
 
-* ``since_ms`` (optional; absent means a full load), ``until_ms`` (slicing
-  bound; the last slice is still read to the end), ``slices`` (default 8);
+* ``since_ms`` (absent means a full load) and ``until_ms`` (absent means up to
+  the end): the half-open interval to read; ``slices`` (default 8) or
+  ``cuts``: into how many equal widths, or at which times, to cut it;
 * ``page_size`` (default 100), ``properties`` (comma-separated; the requested
   contact properties by default), ``endpoint``;
 * ``transport``: ``module:function`` returning the transport for the given
@@ -29,7 +31,7 @@ Reading options of ``spark.read.format("crm_search")``:
   used for waits (default ``time.sleep``);
 * ``rate_limit_per_s``: the API's request limit shared by all slice tasks;
   each task paces its POSTs to ``floor(limit / slices)`` per second, so the
-  tasks together never exceed it (keep ``slices`` at most the limit).
+  tasks together never exceed it.  More slices than the limit are refused.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ import os
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -64,7 +67,12 @@ class RepeatedCursor(RuntimeError):
 
 def retry_after_seconds(value) -> int:
     text = (value or "").strip()
-    return int(text) if text.isdigit() else DEFAULT_RETRY_AFTER_S
+    return int(text) if text.isascii() and text.isdigit() else DEFAULT_RETRY_AFTER_S
+
+
+def _header(headers: dict | None, name: str):
+    """Header names have no case."""
+    return next((v for k, v in (headers or {}).items() if k.lower() == name.lower()), None)
 
 
 def _json_object(body):
@@ -107,7 +115,7 @@ def fetch_outcome(transport: Transport, endpoint: str, payload: dict,
     for attempt in range(1, attempts + 1):
         status, headers, body = send()
         if status == 429:
-            w = retry_after_seconds((headers or {}).get("Retry-After"))
+            w = retry_after_seconds(_header(headers, "Retry-After"))
             wait_s += w
             sleep(w)
             status, headers, body = send()
@@ -229,20 +237,21 @@ def load_sleep(options: dict) -> Callable[[float], None]:
     return _named(spec) if spec else time.sleep
 
 
-def slice_bounds(since_ms: int | None, until_ms: int | None, slices: int,
-                 cuts: list[int] | None = None) -> list[tuple[int | None, int | None]]:
-    """Half-open slices ``[lo, hi)`` covering ``[since, until)``; the last one is open above.
+def slice_bounds(since_ms: int | None, until_ms: int | None, slices: int, cuts: list[int] | None = None,
+                 first_ms: int | None = None) -> list[tuple[int | None, int | None]]:
+    """Half-open slices ``[lo, hi)`` covering ``[since, until)``; an end that is None is open.
 
-    ``cuts`` (for example quantiles of modified time) replace equal-width cuts.
+    The interval is cut into equal widths, or at ``cuts`` (for example
+    quantiles of modified time).  Without ``since_ms``, ``first_ms`` says where
+    the contacts begin.
     """
-    if since_ms is None or until_ms is None or slices <= 1:
-        return [(since_ms, None)]
+    lo = first_ms if since_ms is None else since_ms
     if cuts is None:
-        width = max(1, (until_ms - since_ms) // slices)
-        cuts = [since_ms + k * width for k in range(1, slices)]
-    inner = sorted({c for c in cuts if since_ms < c < until_ms})
-    edges = [since_ms, *inner]
-    return [(edges[i], edges[i + 1] if i + 1 < len(edges) else None) for i in range(len(edges))]
+        known = lo is not None and until_ms is not None
+        cuts = [lo + (until_ms - lo) * k // slices for k in range(1, slices)] if known else []
+    inner = sorted({c for c in cuts if (lo is None or c > lo) and (until_ms is None or c < until_ms)})
+    edges = [since_ms, *inner, until_ms]
+    return list(zip(edges, edges[1:]))
 
 
 @dataclass
@@ -250,6 +259,7 @@ class SliceTask(InputPartition):
     slice_id: int
     lo_ms: int | None
     hi_ms: int | None
+    slices: int
 
 
 class SearchReader(DataSourceReader):
@@ -261,23 +271,37 @@ class SearchReader(DataSourceReader):
         since = int(o["since_ms"]) if o.get("since_ms") else None
         until = int(o["until_ms"]) if o.get("until_ms") else None
         cuts = [int(c) for c in o["cuts"].split(",")] if o.get("cuts") else None
-        bounds = slice_bounds(since, until, int(o.get("slices", 8)), cuts)
-        return [SliceTask(i, lo, hi) for i, (lo, hi) in enumerate(bounds)]
+        slices = int(o.get("slices", 8))
+        first = self._first_modified() if since is None and until is not None and cuts is None and slices > 1 else None
+        bounds = slice_bounds(since, until, slices, cuts, first)
+        if o.get("rate_limit_per_s") and len(bounds) > int(o["rate_limit_per_s"]):
+            raise ValueError(f"{len(bounds)} slices can't share a limit of {o['rate_limit_per_s']} requests per second")
+        return [SliceTask(i, lo, hi, len(bounds)) for i, (lo, hi) in enumerate(bounds)]
+
+    def _first_modified(self) -> int | None:
+        """Modified time of the first contact that has one, from the first page of the service."""
+        o = self.options
+        body = search_body(None, None, int(o.get("page_size", PAGE_SIZE)), [MODIFIED_PROPERTY])
+        page = fetch_with_retry(load_transport(o), o.get("endpoint", ""), body, load_sleep(o))
+        return next((m for m in map(_modified_ms, page.get("results") or []) if m is not None), None)
 
     def read(self, partition: SliceTask):
+        """One Arrow batch per page."""
+        import pyarrow as pa
+
         o = self.options
         props = o["properties"].split(",") if o.get("properties") else CONTACT_PROPERTIES
-        transport = load_transport(o)
-        sleep = load_sleep(o)
-        pacer = None
+        sleep, pacer = load_sleep(o), None
         if o.get("rate_limit_per_s"):
-            from feedline.sources.fetch import Pacer, task_budget
+            from feedline.sources.fetch import Pacer
 
-            slices = len(self.partitions())
-            _, per_task = task_budget(int(o["rate_limit_per_s"]), slices)
-            pacer = Pacer(max(1, per_task), sleep=sleep)
-        yield from walk_slice(transport, o.get("endpoint", ""), partition.slice_id, partition.lo_ms,
-                              partition.hi_ms, int(o.get("page_size", PAGE_SIZE)), props, sleep, pacer)
+            pacer = Pacer(int(o["rate_limit_per_s"]) // partition.slices, sleep=sleep)
+        rows = walk_slice(load_transport(o), o.get("endpoint", ""), partition.slice_id, partition.lo_ms, partition.hi_ms,
+                          int(o.get("page_size", PAGE_SIZE)), props, sleep, pacer)
+        types = [pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.string()]
+        names = ["slice_id", "page_number", "pos", "id", "modified_ms", "record"]
+        for _, page in groupby(rows, key=lambda row: row[1]):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*page), types)], names)
 
 
 class SearchSource(DataSource):
@@ -296,3 +320,19 @@ class SearchSource(DataSource):
 
 def register(spark) -> None:
     spark.dataSource.register(SearchSource)
+
+
+def batches(spark, **options) -> Callable:
+    """Batch provider for runs: the contacts modified in ``[since_ms, until_ms)``, read from the service.
+
+    ``options`` are those of the source; a null ``since_ms`` is a full load.
+    """
+    register(spark)
+
+    def provide(since_ms: int | None, until_ms: int):
+        reader = spark.read.format("crm_search").options(**options).option("until_ms", until_ms)
+        if since_ms is not None:
+            reader = reader.option("since_ms", since_ms)
+        return reader.load().select("id", "modified_ms", "record")
+
+    return provide

@@ -69,8 +69,7 @@ def test_replay_flags_two_different_rows_for_one_post(spark):
     assert r["outcome"] == "conflict" and r["posts"] == 1
 
 
-@pytest.mark.parametrize("window_max_posts", [10, 100_000], ids=["positions", "window"])
-def test_replay_of_a_request_with_a_huge_log_uses_its_first_posts_only(spark, window_max_posts):
+def test_replay_of_a_request_with_a_huge_log_uses_its_first_posts_only(spark):
     # A made-up retry storm: one request logs thousands of posts with gaps in
     # their numbers, in scrambled order; only its first six posts count.
     hot = [("hot", 3 * n, 429, "1", "{}") for n in range(1, 4001)]
@@ -78,7 +77,7 @@ def test_replay_of_a_request_with_a_huge_log_uses_its_first_posts_only(spark, wi
     rows = hot + [("calm", 5, 500, None, "{}"), ("calm", 9, 200, None, PAGE)]
     log = spark.createDataFrame(rows, "request_id STRING, post_number INT, status INT, retry_after STRING, body STRING")
     no_requests = spark.createDataFrame([], "request_id STRING")
-    got = {r["request_id"]: r for r in X.replay_fetch(log.repartition(7), no_requests, window_max_posts).collect()}
+    got = {r["request_id"]: r for r in X.replay_fetch(log.repartition(7), no_requests).collect()}
     assert (got["hot"]["outcome"], got["hot"]["attempts"], got["hot"]["posts"], got["hot"]["wait_s"]) == \
         ("error", 3, 6, 3)
     assert got["hot"]["final_status"] == 429 and got["hot"]["body"] is None
@@ -133,10 +132,18 @@ def test_slice_walk_fails_on_a_repeated_cursor():
 
 
 def test_slice_bounds_cover_the_interval_half_open():
-    b = search.slice_bounds(0, 100, 4)
-    assert b[0][0] == 0 and b[-1][1] is None
-    assert all(b[i][1] == b[i + 1][0] for i in range(len(b) - 1))
-    assert search.slice_bounds(None, 100, 4) == [(None, None)]
+    assert search.slice_bounds(0, 100, 4) == [(0, 25), (25, 50), (50, 75), (75, 100)]
+    assert search.slice_bounds(None, 100, 4, first_ms=60) == [(None, 70), (70, 80), (80, 90), (90, 100)]
+    assert search.slice_bounds(None, 100, 4) == [(None, 100)]
+    assert search.slice_bounds(0, None, 4, cuts=[50, 10, 0]) == [(0, 10), (10, 50), (50, None)]
+
+
+def test_headers_are_read_in_any_case_and_odd_digits_are_no_number():
+    answers = [(429, {"retry-after": "3"}, ""), (429, {"Retry-After": "\u00b2"}, ""), (200, {}, _page(1))]
+    waits = []
+    out = search.fetch_outcome(lambda endpoint, payload: answers.pop(0), "", {}, waits.append)
+    assert out.page and waits[0] == 3 and out.posts == 3
+    assert search.retry_after_seconds("\u00b2") == search.DEFAULT_RETRY_AFTER_S
 
 
 def _walk_by_hand(folder):
