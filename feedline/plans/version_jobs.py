@@ -122,10 +122,8 @@ def record_validation_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     # One pass writes both tables: outcome=quarantine (with the reason) and outcome=valid.
     outcome = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(root)
-    quarantined = spark.read.parquet(f"{root}/outcome=quarantine").select("version_id", "id", "reason")
-    valid = spark.read.parquet(f"{root}/outcome=valid").select(
-        "version_id", "id", F.lit(None).cast("string").alias("reason"))
-    return V.distinct_versions(quarantined.unionByName(valid), "id", "reason")
+    judged = spark.read.schema("version_id BIGINT, id STRING, reason STRING, outcome STRING").parquet(root)
+    return V.distinct_versions(judged, "id", "reason")
 
 
 def change_volume_by_day(spark: SparkSession, tables: str) -> DataFrame:

@@ -93,13 +93,13 @@ def land_change_feed(spark: SparkSession, feed_path: str, store: R.FeedStore, ch
 
 
 def hourly_change_counts(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
-                         lateness: str = "6 hours") -> None:
+                         lateness_hours: int = 6) -> None:
     """Distinct versions and contacts per hour of modification, as the feed streams.
 
     Each row becomes two keys, ``('v', version_id)`` and ``('c', id)``, under
     its hour; one watermarked de-duplication and one count per (hour, kind)
-    follow, so state is spread over the keys and dropped once an hour is
-    older than the lateness limit.  Each micro-batch's updated counts are
+    follow, so state is spread over the keys and dropped once even an hour's
+    last row would be older than the lateness limit.  Each micro-batch's updated counts are
     written under its batch id, so a replayed batch replaces its own output.
     """
     feed = read_change_feed(spark, feed_path).where(F.col("modified_ms").isNotNull())
@@ -107,7 +107,7 @@ def hourly_change_counts(spark: SparkSession, feed_path: str, out: str, checkpoi
     keys = feed.select(hour.alias("hour_start"), F.explode(F.array(
         F.struct(F.lit("v").alias("kind"), F.col("version_id").cast("string").alias("key")),
         F.struct(F.lit("c").alias("kind"), F.col("id").alias("key")))).alias("k")).select("hour_start", "k.*")
-    counts = (keys.withWatermark("hour_start", lateness).dropDuplicates(["hour_start", "kind", "key"])
+    counts = (keys.withWatermark("hour_start", f"{lateness_hours + 1} hours").dropDuplicates(["hour_start", "kind", "key"])
               .groupBy("hour_start", "kind").count())
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:

@@ -27,3 +27,11 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, name, job):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), reference_sql(name), tables)
+
+
+def test_validation_of_nothing_but_good_records(spark, tmp_path):
+    # One made-up contact version.
+    record = '{"id": "7", "properties": {"lastmodifieddate": "1970-01-01T00:00:01Z"}}'
+    spark.createDataFrame([(1, "7", 1000, record)], "version_id BIGINT, id STRING, modified_ms BIGINT, record STRING").write.parquet(
+        str(tmp_path / "contact_versions.parquet"))
+    assert [tuple(r) for r in version_jobs.record_validation_quarantine(spark, str(tmp_path)).collect()] == [(1, "7", None)]
