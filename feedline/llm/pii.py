@@ -82,7 +82,6 @@ def _same_format(key: str, entity: Column, attempt: Column, fixed: str) -> Colum
         n = _hash(key, entity, attempt, i.cast("string"))
         pick = lambda letters: F.substr(F.lit(letters), (n % len(letters) + 1).cast("int"), F.lit(1))
         return (F.when(c.rlike("[0-9]"), pick("0123456789")).when(c.rlike(r"\p{Lu}"), pick(upper))
-                
                 .when(hexadecimal & c.rlike("[a-f]"), pick("abcdef")).when(c.rlike(r"\p{L}"), pick(lower)).otherwise(c))
 
     new = F.array_join(F.transform(F.split(body, ""), other), "")
