@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import exact_dedup, language_id, mixing, packing, pii, quality, simhash, substring_dedup, token_counts
+from feedline.llm import (exact_dedup, language_id, mixing, packing, phrases, pii, quality, shingle_join, simhash,
+                          substring_dedup, token_counts)
 from feedline.sources.tables import load
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -80,3 +81,13 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     found = substring_dedup.remove_repeats(load(spark, tables, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.similar_groups(load(spark, tables, "documents"), shingle=4, percent=85)
+
+
+def typical_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.collocations(load(spark, tables, "documents"))
