@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm.shared import Memo, settle, windows
 
-WINDOW_BYTES = 16 << 20
+WINDOW_BYTES = 6 << 20
 GROUP_BYTES = 8 << 20
 CACHED_WORDS = 250_000
 #: Size of the table of frequent pairs, as a power of two.
@@ -69,7 +69,8 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for window in windows(batches, "text", WINDOW_BYTES):
         w = _Words(window)
         pairs, n = np.unique(w.pairs[w.joined], return_counts=True)
-        yield from pa.table({"pair": pairs.view(np.int64), "n": n}).to_batches()
+        del w
+        yield from pa.table({"pair": pairs.view(np.int64), "n": n}).to_batches(max_chunksize=100_000)
 
 
 def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
