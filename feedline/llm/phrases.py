@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 from feedline.llm.shared import Memo, settle, windows
 
-WINDOW_BYTES = 6 << 20
-GROUP_BYTES = 8 << 20
-CACHED_WORDS = 250_000
+WINDOW_BYTES = 4 << 20
+GROUP_BYTES = 4 << 20
+CACHED_WORDS = 100_000
 #: Size of the table of frequent pairs, as a power of two.
 PAIR_BITS = 26
 #: A pair is too frequent for its group from this many occurrences on, or from this share of all text.
