@@ -3,8 +3,8 @@
 Counting works on a suffix tree of the corpus that is cut off at the length of
 the longest phrase and never exists in one place:
 
-1. Vertical partitioning.  A first pass counts pairs of neighbouring words.
-   Phrases start with a pair, so these are the prefixes by which the tree is
+1. Vertical partitioning.  A first pass counts words and pairs of neighbours.
+   Phrases start with a pair, so pairs are the prefixes by which the tree is
    divided.  They are grouped so that a group's subtrees fit in memory.  A
    prefix too frequent for that is divided further, by whole phrases.
 2. A second pass sends the suffix at every word, cut off at the first pair that
@@ -12,9 +12,9 @@ the longest phrase and never exists in one place:
 3. Every group builds its subtrees on its own.  Suffixes are counted at the
    leaves, and each node's count is the total of the leaves below it.
 
-Which pairs are frequent is kept in a bit table of fixed size.  A pair that
-shares its bit with a frequent one only makes some suffixes longer than need
-be: phrases are counted by their words.
+Which words and pairs are frequent is kept in a bit table of fixed size.  One
+that shares its bit with a frequent one only makes some suffixes longer than
+need be: phrases are counted by their words.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ from feedline.llm.shared import Memo, settle, windows
 WINDOW_BYTES = 4 << 20
 GROUP_BYTES = 4 << 20
 CACHED_WORDS = 100_000
-#: Size of the table of frequent pairs, as a power of two.
-PAIR_BITS = 26
+#: Size of the table of frequent words and pairs, as a power of two.
+TABLE_BITS = 26
 #: A pair is too frequent for its group from this many occurrences on, or from this share of all text.
 HOT_PAIR, HOT_SHARE = 20_000, 1e-6
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -60,38 +60,44 @@ class _Words:
         self.hashes = np.fromiter(map(_HASHES.__getitem__, self.words), np.uint64, len(self.words))
         seeds = np.array([xxhash.xxh3_64_intdigest(name, 1) for name in self.names], np.uint64)
         pairs = (self.hashes[:-1] * _BASE + self.hashes[1:]) ^ seeds[self.lang[:-1]]
-        self.seeds, self.pairs = seeds, (pairs ^ pairs >> np.uint64(29)) * _BASE
+        self.pairs = (pairs ^ pairs >> np.uint64(29)) * _BASE
+        self.singles = (self.hashes ^ seeds[self.lang]) * _BASE
         self.joined = np.ones(max(0, len(self.words) - 1), bool)  # whether a word and its successor share a piece
         self.joined[np.array(ends[:-1], np.int64) - 1] = False
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for window in windows(batches, "text", WINDOW_BYTES):
         w = _Words(window)
-        pairs, n = np.unique(w.pairs[w.joined], return_counts=True)
+        prefixes, n = np.unique(np.concatenate([w.pairs[w.joined], w.singles]), return_counts=True)
         del w
-        yield from pa.table({"pair": pairs.view(np.int64), "n": n}).to_batches(max_chunksize=100_000)
+        yield from pa.table({"prefix": prefixes.view(np.int64), "n": n}).to_batches(max_chunksize=100_000)
+
+
+def _marked(table: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
+    slot = prefixes >> np.uint64(64 - TABLE_BITS)
+    return table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
 
 
 def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(pa.decompress(frequent, (1 << PAIR_BITS) // 8, codec="zstd"), np.uint64)
+        bits = np.frombuffer(pa.decompress(frequent, (1 << TABLE_BITS) // 8, codec="zstd"), np.uint64)
         for window in windows(batches, "text", WINDOW_BYTES):
             w = _Words(window)
             if not w.words:
                 continue
-            slot = w.pairs >> np.uint64(64 - PAIR_BITS)
-            goes_on = np.r_[w.joined & (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0),
-                            np.zeros(depth, bool)]
+            goes_on = np.r_[w.joined & _marked(bits, w.pairs), np.zeros(depth, bool)]
             m = len(w.words)
-            length, open_, key = np.ones(m, np.int64), np.ones(m, bool), w.hashes ^ w.seeds[w.lang]
+            length, open_, key = np.ones(m, np.int64), np.ones(m, bool), w.singles.copy()
             follow = np.r_[w.hashes, np.zeros(depth, np.uint64)]
             for step in range(1, depth):
                 open_ &= goes_on[step - 1:step - 1 + m]
                 length += open_
                 key[open_] = key[open_] * _BASE + follow[step:step + m][open_]
             key = (key ^ key >> np.uint64(31)) * _BASE + length.astype(np.uint64)
-            key, at, n = np.unique(key, return_index=True, return_counts=True)
+            at = np.flatnonzero((length > 1) | _marked(bits, w.singles))
+            key, first, n = np.unique(key[at], return_index=True, return_counts=True)
+            at = at[first]
             length = length[at]
             pair = np.r_[w.pairs, np.uint64(0)][at]
             divided = np.isin(pair, hot) | (length == 1)
@@ -101,12 +107,23 @@ def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
                 "suffix": pa.array([b" ".join(w.words[i:i + k]) for i, k in zip(at.tolist(), length.tolist(), strict=True)],
                                    pa.binary()).cast(pa.string()),
                 "length": length.astype(np.int32), "n": n}).to_batches(max_chunksize=100_000)
+            totals = defaultdict(int)
+            for name, own in zip(w.names, np.bincount(w.lang, minlength=len(w.names)).tolist(), strict=True):
+                totals[name] += own
+            langs, n = list(totals), list(totals.values())
+            yield from pa.table({
+                "prefix": np.zeros(len(langs), np.int64), "divided": np.ones(len(langs), bool),
+                "lang": pa.array(langs, pa.string()), "suffix": pa.array([""] * len(langs)),
+                "length": np.zeros(len(langs), np.int32), "n": n}).to_batches()
 
     return apply
 
 
 def _count_nodes(depth: int, least: int) -> Callable:
-    """Counts of all nodes of a group's subtrees; those of divided prefixes and single words are parts of a count."""
+    """Counts of all nodes of a group's subtrees; those of divided prefixes and single words are parts of a count.
+
+    The root, an empty phrase, has the number of all words.
+    """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: dict[tuple, list[dict]] = defaultdict(lambda: [defaultdict(int) for _ in range(depth + 1)])
@@ -115,13 +132,13 @@ def _count_nodes(depth: int, least: int) -> Callable:
                     "lang", "suffix", "length", "divided", "n")), strict=True):
                 trees[lang, divided][length][suffix] += n
         for (lang, divided), levels in trees.items():
-            for length in range(depth, 0, -1):
+            for length in range(depth, -1, -1):
                 nodes = levels[length]
                 if length > 1:
                     above = levels[length - 1]
                     for phrase, n in nodes.items():
                         above[phrase[:phrase.rindex(" ")]] += n
-                found = [p for p in nodes.items() if divided or length == 1 or p[1] >= least]
+                found = [p for p in nodes.items() if divided or length < 2 or p[1] >= least]
                 if found:
                     phrases, counts = zip(*found, strict=True)
                     yield from pa.table({
@@ -147,15 +164,15 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, lan
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
 
-    pairs = settle(texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= min_count), "frequent_pairs")
-    slot = F.shiftrightunsigned("pair", 64 - PAIR_BITS)
-    marks = pairs.select(F.shiftright(slot, 6).alias("place"), F.call_function(
+    frequent = settle(texts.mapInArrow(_count_prefixes, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= min_count), "frequent_prefixes")
+    slot = F.shiftrightunsigned("prefix", 64 - TABLE_BITS)
+    marks = frequent.select(F.shiftright(slot, 6).alias("place"), F.call_function(
         "shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")).alias("bit")).groupBy("place").agg(
         F.bit_or("bit").alias("bits")).toArrow()  # at most one row per 64 bits of the table
-    table = np.zeros((1 << PAIR_BITS) // 64, np.int64)
+    table = np.zeros((1 << TABLE_BITS) // 64, np.int64)
     table[marks.column("place").to_numpy()] = marks.column("bits").to_numpy()
-    hot = pairs.where(F.col("n") > max(HOT_PAIR, size * HOT_SHARE)).select("pair").toArrow().column("pair").to_numpy()
+    hot = frequent.where(F.col("n") > max(HOT_PAIR, size * HOT_SHARE)).select("prefix").toArrow().column(0).to_numpy()
 
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / group_bytes))
     suffixes = texts.mapInArrow(
@@ -164,8 +181,8 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, lan
     counts = settle(suffixes.repartition(groups, "prefix").mapInArrow(
         _count_nodes(max_words, min_count), "lang string, phrase string, length int, n long").groupBy(
         "lang", "phrase", "length").agg(F.sum("n").alias("n")), "phrase_counts")
-    totals = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    return counts.where(F.col("n") >= min_count), totals
+    totals = counts.where("length = 0").select("lang", F.col("n").alias("total"))
+    return counts.where((F.col("length") > 0) & (F.col("n") >= min_count)), totals
 
 
 def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, covered_percent: int = 100, top: int = 2000,
@@ -209,5 +226,5 @@ def collocations(docs: DataFrame, max_words: int = 5, min_count: int = 100, cove
         F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return best.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn(
-        "rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+        "rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
