@@ -34,10 +34,12 @@ from feedline.llm.shared import Memo, settle, windows
 WINDOW_BYTES = 4 << 20
 GROUP_BYTES = 4 << 20
 CACHED_WORDS = 100_000
+#: Bits by which words and pairs are told apart while their frequency is estimated.
+PREFIX_BITS = 40
 #: Size of the table of frequent words and pairs, as a power of two.
 TABLE_BITS = 26
 #: A pair is too frequent for its group from this many occurrences on, or from this share of all text.
-HOT_PAIR, HOT_SHARE = 20_000, 1e-6
+HOT_PAIR, HOT_SHARE = 100_000, 1e-6
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = Memo(xxhash.xxh3_64_intdigest, CACHED_WORDS)
 _BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
@@ -60,8 +62,10 @@ class _Words:
         self.hashes = np.fromiter(map(_HASHES.__getitem__, self.words), np.uint64, len(self.words))
         seeds = np.array([xxhash.xxh3_64_intdigest(name, 1) for name in self.names], np.uint64)
         pairs = (self.hashes[:-1] * _BASE + self.hashes[1:]) ^ seeds[self.lang[:-1]]
-        self.pairs = (pairs ^ pairs >> np.uint64(29)) * _BASE
-        self.singles = (self.hashes ^ seeds[self.lang]) * _BASE
+        short = np.uint64(64 - PREFIX_BITS)
+        self.pairs = (pairs ^ pairs >> np.uint64(29)) * _BASE >> short
+        self.starts = (self.hashes ^ seeds[self.lang]) * _BASE
+        self.singles = self.starts >> short
         self.joined = np.ones(max(0, len(self.words) - 1), bool)  # whether a word and its successor share a piece
         self.joined[np.array(ends[:-1], np.int64) - 1] = False
 
@@ -75,7 +79,7 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _marked(table: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-    slot = prefixes >> np.uint64(64 - TABLE_BITS)
+    slot = prefixes >> np.uint64(PREFIX_BITS - TABLE_BITS)
     return table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
 
 
@@ -88,7 +92,7 @@ def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
                 continue
             goes_on = np.r_[w.joined & _marked(bits, w.pairs), np.zeros(depth, bool)]
             m = len(w.words)
-            length, open_, key = np.ones(m, np.int64), np.ones(m, bool), w.singles.copy()
+            length, open_, key = np.ones(m, np.int64), np.ones(m, bool), w.starts.copy()
             follow = np.r_[w.hashes, np.zeros(depth, np.uint64)]
             for step in range(1, depth):
                 open_ &= goes_on[step - 1:step - 1 + m]
@@ -102,7 +106,7 @@ def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
             pair = np.r_[w.pairs, np.uint64(0)][at]
             divided = np.isin(pair, hot) | (length == 1)
             yield from pa.table({
-                "prefix": np.where(divided, key, pair).view(np.int64), "divided": divided,
+                "prefix": (np.where(divided, key, pair) % np.uint64(1 << 24)).astype(np.int32), "divided": divided,
                 "lang": pa.array(w.names).take(pa.array(w.lang[at])),
                 "suffix": pa.array([b" ".join(w.words[i:i + k]) for i, k in zip(at.tolist(), length.tolist(), strict=True)],
                                    pa.binary()).cast(pa.string()),
@@ -112,7 +116,7 @@ def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
                 totals[name] += own
             langs, n = list(totals), list(totals.values())
             yield from pa.table({
-                "prefix": np.zeros(len(langs), np.int64), "divided": np.ones(len(langs), bool),
+                "prefix": np.zeros(len(langs), np.int32), "divided": np.ones(len(langs), bool),
                 "lang": pa.array(langs, pa.string()), "suffix": pa.array([""] * len(langs)),
                 "length": np.zeros(len(langs), np.int32), "n": n}).to_batches()
 
@@ -166,7 +170,7 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, lan
 
     frequent = settle(texts.mapInArrow(_count_prefixes, "prefix long, n long").groupBy("prefix").agg(F.sum("n").alias("n")).where(
         F.col("n") >= min_count), "frequent_prefixes")
-    slot = F.shiftrightunsigned("prefix", 64 - TABLE_BITS)
+    slot = F.shiftright("prefix", PREFIX_BITS - TABLE_BITS)
     marks = frequent.select(F.shiftright(slot, 6).alias("place"), F.call_function(
         "shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int")).alias("bit")).groupBy("place").agg(
         F.bit_or("bit").alias("bits")).toArrow()  # at most one row per 64 bits of the table
@@ -177,7 +181,7 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, lan
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / group_bytes))
     suffixes = texts.mapInArrow(
         _cut_suffixes(max_words, pa.compress(table.tobytes(), codec="zstd", asbytes=True), hot.view(np.uint64)),
-        "prefix long, divided boolean, lang string, suffix string, length int, n long")
+        "prefix int, divided boolean, lang string, suffix string, length int, n long")
     counts = settle(suffixes.repartition(groups, "prefix").mapInArrow(
         _count_nodes(max_words, min_count), "lang string, phrase string, length int, n long").groupBy(
         "lang", "phrase", "length").agg(F.sum("n").alias("n")), "phrase_counts")
