@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 from feedline.llm.shared import Memo, settle, windows
 
-WINDOW_BYTES = 4 << 20
+WINDOW_BYTES = 2 << 20
 GROUP_BYTES = 4 << 20
-CACHED_WORDS = 100_000
+CACHED_WORDS = 50_000
 #: Bits by which words and pairs are told apart while their frequency is estimated.
 PREFIX_BITS = 40
 #: Size of the table of frequent words and pairs, as a power of two.
