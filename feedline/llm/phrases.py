@@ -110,7 +110,7 @@ def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
                 "lang": pa.array(w.names).take(pa.array(w.lang[at])),
                 "suffix": pa.array([b" ".join(w.words[i:i + k]) for i, k in zip(at.tolist(), length.tolist(), strict=True)],
                                    pa.binary()).cast(pa.string()),
-                "length": length.astype(np.int32), "n": n}).to_batches(max_chunksize=100_000)
+                "length": length.astype(np.int32), "n": n}).sort_by("suffix").to_batches(max_chunksize=100_000)  # neighbours compress well
             totals = defaultdict(int)
             for name, own in zip(w.names, np.bincount(w.lang, minlength=len(w.names)).tolist(), strict=True):
                 totals[name] += own
