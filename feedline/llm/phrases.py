@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from feedline.llm.shared import Memo, settle, windows
 
 WINDOW_BYTES = 2 << 20
+MERGED_WINDOWS = 6
 GROUP_BYTES = 4 << 20
 CACHED_WORDS = 50_000
 #: Bits by which words and pairs are told apart while their frequency is estimated.
@@ -45,6 +46,25 @@ _HASHES = Memo(xxhash.xxh3_64_intdigest, CACHED_WORDS)
 _BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 
 
+def _merged(tables: Iterator[pa.Table], order: str) -> Iterator[pa.RecordBatch]:
+    """Add up the ``n`` of equal rows over some windows at a time; rows in order compress well."""
+    held: list[pa.Table] = []
+
+    def out() -> list[pa.RecordBatch]:
+        table = pa.concat_tables(held)
+        keys = [c for c in table.column_names if c != "n"]
+        held.clear()
+        return table.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).sort_by(order).to_batches(
+            max_chunksize=100_000)
+
+    for table in tables:
+        held.append(table)
+        if len(held) == MERGED_WINDOWS:
+            yield from out()
+    if held:
+        yield from out()
+
+
 class _Words:
     """The words of a window of texts, and which of them follow one another."""
 
@@ -67,15 +87,16 @@ class _Words:
         self.starts = (self.hashes ^ seeds[self.lang]) * _BASE
         self.singles = self.starts >> short
         self.joined = np.ones(max(0, len(self.words) - 1), bool)  # whether a word and its successor share a piece
-        self.joined[np.array(ends[:-1], np.int64) - 1] = False
+        self.joined[np.array(ends[:-1], np.int64) - 1] = False  # the last word of a piece
 
 
 def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for window in windows(batches, "text", WINDOW_BYTES):
+    def count(window: pa.Table) -> pa.Table:
         w = _Words(window)
         prefixes, n = np.unique(np.concatenate([w.pairs[w.joined], w.singles]), return_counts=True)
-        del w
-        yield from pa.table({"prefix": prefixes.view(np.int64), "n": n}).to_batches(max_chunksize=100_000)
+        return pa.table({"prefix": prefixes.view(np.int64), "n": n})
+
+    return _merged(map(count, windows(batches, "text", WINDOW_BYTES)), "prefix")
 
 
 def _marked(table: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
@@ -84,41 +105,37 @@ def _marked(table: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
 
 
 def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
+    def cut(window: pa.Table, bits: np.ndarray) -> pa.Table:
+        w = _Words(window)
+        m = len(w.words)
+        goes_on = np.r_[w.joined & _marked(bits, w.pairs), np.zeros(depth, bool)]
+        length, open_, key = np.ones(m, np.int64), np.ones(m, bool), w.starts.copy()
+        follow = np.r_[w.hashes, np.zeros(depth, np.uint64)]
+        for step in range(1, depth):
+            open_ &= goes_on[step - 1:step - 1 + m]
+            length += open_
+            key[open_] = key[open_] * _BASE + follow[step:step + m][open_]
+        key = (key ^ key >> np.uint64(31)) * _BASE + length.astype(np.uint64)
+        at = np.flatnonzero((length > 1) | _marked(bits, w.singles))
+        key, first, n = np.unique(key[at], return_index=True, return_counts=True)
+        at = at[first]
+        length = length[at]
+        pair = np.r_[w.pairs, np.uint64(0)][at]
+        divided = np.isin(pair, hot) | (length == 1)
+        suffixes = pa.table({
+            "prefix": (np.where(divided, key, pair) % np.uint64(1 << 24)).astype(np.int32), "divided": divided,
+            "lang": pa.array(w.names, pa.string()).take(pa.array(w.lang[at])),
+            "suffix": pa.array([b" ".join(w.words[i:i + k]) for i, k in zip(at.tolist(), length.tolist(), strict=True)],
+                               pa.binary()).cast(pa.string()),
+            "length": length.astype(np.int32), "n": n})
+        totals = np.bincount(w.lang, minlength=len(w.names))
+        return pa.concat_tables([suffixes, pa.table({
+            "prefix": np.zeros(len(totals), np.int32), "divided": np.ones(len(totals), bool), "lang": pa.array(w.names, pa.string()),
+            "suffix": pa.array([""] * len(totals)), "length": np.zeros(len(totals), np.int32), "n": totals})])
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(pa.decompress(frequent, (1 << TABLE_BITS) // 8, codec="zstd"), np.uint64)
-        for window in windows(batches, "text", WINDOW_BYTES):
-            w = _Words(window)
-            if not w.words:
-                continue
-            goes_on = np.r_[w.joined & _marked(bits, w.pairs), np.zeros(depth, bool)]
-            m = len(w.words)
-            length, open_, key = np.ones(m, np.int64), np.ones(m, bool), w.starts.copy()
-            follow = np.r_[w.hashes, np.zeros(depth, np.uint64)]
-            for step in range(1, depth):
-                open_ &= goes_on[step - 1:step - 1 + m]
-                length += open_
-                key[open_] = key[open_] * _BASE + follow[step:step + m][open_]
-            key = (key ^ key >> np.uint64(31)) * _BASE + length.astype(np.uint64)
-            at = np.flatnonzero((length > 1) | _marked(bits, w.singles))
-            key, first, n = np.unique(key[at], return_index=True, return_counts=True)
-            at = at[first]
-            length = length[at]
-            pair = np.r_[w.pairs, np.uint64(0)][at]
-            divided = np.isin(pair, hot) | (length == 1)
-            yield from pa.table({
-                "prefix": (np.where(divided, key, pair) % np.uint64(1 << 24)).astype(np.int32), "divided": divided,
-                "lang": pa.array(w.names).take(pa.array(w.lang[at])),
-                "suffix": pa.array([b" ".join(w.words[i:i + k]) for i, k in zip(at.tolist(), length.tolist(), strict=True)],
-                                   pa.binary()).cast(pa.string()),
-                "length": length.astype(np.int32), "n": n}).sort_by("suffix").to_batches(max_chunksize=100_000)  # neighbours compress well
-            totals = defaultdict(int)
-            for name, own in zip(w.names, np.bincount(w.lang, minlength=len(w.names)).tolist(), strict=True):
-                totals[name] += own
-            langs, n = list(totals), list(totals.values())
-            yield from pa.table({
-                "prefix": np.zeros(len(langs), np.int32), "divided": np.ones(len(langs), bool),
-                "lang": pa.array(langs, pa.string()), "suffix": pa.array([""] * len(langs)),
-                "length": np.zeros(len(langs), np.int32), "n": n}).to_batches()
+        return _merged((cut(window, bits) for window in windows(batches, "text", WINDOW_BYTES)), "suffix")
 
     return apply
 
