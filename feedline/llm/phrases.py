@@ -46,23 +46,30 @@ _HASHES = Memo(xxhash.xxh3_64_intdigest, CACHED_WORDS)
 _BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 
 
-def _merged(tables: Iterator[pa.Table], order: str) -> Iterator[pa.RecordBatch]:
-    """Add up the ``n`` of equal rows over some windows at a time; rows in order compress well."""
+def _packed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up equal suffixes over some windows at a time and pack those of each group into one row."""
     held: list[pa.Table] = []
 
-    def out() -> list[pa.RecordBatch]:
-        table = pa.concat_tables(held)
-        keys = [c for c in table.column_names if c != "n"]
+    def out() -> pa.RecordBatch:
+        keys = [c for c in held[0].column_names if c != "n"]
+        table = pa.concat_tables(held).group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).sort_by(
+            [("group", "ascending"), ("suffix", "ascending")]).combine_chunks()  # neighbours compress well
         held.clear()
-        return table.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).sort_by(order).to_batches(
-            max_chunksize=100_000)
+        group = table.column("group").to_numpy()
+        starts, packed = np.flatnonzero(np.diff(group, prepend=-1)).tolist(), []
+        for start, end in zip(starts, [*starts[1:], len(group)], strict=True):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(table.slice(start, end - start))
+            packed.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_pydict({"group": group[starts], "suffixes": pa.array(packed, pa.binary())})
 
     for table in tables:
         held.append(table)
         if len(held) == MERGED_WINDOWS:
-            yield from out()
+            yield out()
     if held:
-        yield from out()
+        yield out()
 
 
 class _Words:
@@ -91,12 +98,10 @@ class _Words:
 
 
 def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def count(window: pa.Table) -> pa.Table:
+    for window in windows(batches, "text", WINDOW_BYTES):
         w = _Words(window)
         prefixes, n = np.unique(np.concatenate([w.pairs[w.joined], w.singles]), return_counts=True)
-        return pa.table({"prefix": prefixes.view(np.int64), "n": n})
-
-    return _merged(map(count, windows(batches, "text", WINDOW_BYTES)), "prefix")
+        yield from pa.table({"prefix": prefixes.view(np.int64), "n": n}).to_batches(max_chunksize=100_000)
 
 
 def _marked(table: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
@@ -104,7 +109,7 @@ def _marked(table: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
     return table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
 
 
-def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
+def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray, groups: int) -> Callable:
     def cut(window: pa.Table, bits: np.ndarray) -> pa.Table:
         w = _Words(window)
         m = len(w.words)
@@ -123,19 +128,19 @@ def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray) -> Callable:
         pair = np.r_[w.pairs, np.uint64(0)][at]
         divided = np.isin(pair, hot) | (length == 1)
         suffixes = pa.table({
-            "prefix": (np.where(divided, key, pair) % np.uint64(1 << 24)).astype(np.int32), "divided": divided,
+            "group": (np.where(divided, key, pair) % np.uint64(groups)).astype(np.int64), "divided": divided,
             "lang": pa.array(w.names, pa.string()).take(pa.array(w.lang[at])),
             "suffix": pa.array([b" ".join(w.words[i:i + k]) for i, k in zip(at.tolist(), length.tolist(), strict=True)],
                                pa.binary()).cast(pa.string()),
             "length": length.astype(np.int32), "n": n})
         totals = np.bincount(w.lang, minlength=len(w.names))
         return pa.concat_tables([suffixes, pa.table({
-            "prefix": np.zeros(len(totals), np.int32), "divided": np.ones(len(totals), bool), "lang": pa.array(w.names, pa.string()),
+            "group": np.zeros(len(totals), np.int64), "divided": np.ones(len(totals), bool), "lang": pa.array(w.names, pa.string()),
             "suffix": pa.array([""] * len(totals)), "length": np.zeros(len(totals), np.int32), "n": totals})])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(pa.decompress(frequent, (1 << TABLE_BITS) // 8, codec="zstd"), np.uint64)
-        return _merged((cut(window, bits) for window in windows(batches, "text", WINDOW_BYTES)), "suffix")
+        return _packed(cut(window, bits) for window in windows(batches, "text", WINDOW_BYTES))
 
     return apply
 
@@ -149,9 +154,11 @@ def _count_nodes(depth: int, least: int) -> Callable:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees: dict[tuple, list[dict]] = defaultdict(lambda: [defaultdict(int) for _ in range(depth + 1)])
         for batch in batches:
-            for lang, suffix, length, divided, n in zip(*(batch.column(c).to_pylist() for c in (
-                    "lang", "suffix", "length", "divided", "n")), strict=True):
-                trees[lang, divided][length][suffix] += n
+            for packed in batch.column("suffixes"):
+                table = pa.ipc.open_stream(packed.as_buffer()).read_all()
+                for lang, suffix, length, divided, n in zip(*(table.column(c).to_pylist() for c in (
+                        "lang", "suffix", "length", "divided", "n")), strict=True):
+                    trees[lang, divided][length][suffix] += n
         for (lang, divided), levels in trees.items():
             for length in range(depth, -1, -1):
                 nodes = levels[length]
@@ -197,9 +204,9 @@ def count_phrases(docs: DataFrame, max_words: int = 5, min_count: int = 100, lan
 
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / group_bytes))
     suffixes = texts.mapInArrow(
-        _cut_suffixes(max_words, pa.compress(table.tobytes(), codec="zstd", asbytes=True), hot.view(np.uint64)),
-        "prefix int, divided boolean, lang string, suffix string, length int, n long")
-    counts = settle(suffixes.repartition(groups, "prefix").mapInArrow(
+        _cut_suffixes(max_words, pa.compress(table.tobytes(), codec="zstd", asbytes=True), hot.view(np.uint64), groups),
+        "group long, suffixes binary")
+    counts = settle(suffixes.repartition(groups, "group").mapInArrow(
         _count_nodes(max_words, min_count), "lang string, phrase string, length int, n long").groupBy(
         "lang", "phrase", "length").agg(F.sum("n").alias("n")), "phrase_counts")
     totals = counts.where("length = 0").select("lang", F.col("n").alias("total"))
