@@ -157,11 +157,12 @@ def scan_chain_audit(pages: DataFrame) -> DataFrame:
     A page number captured with several different bodies is read once per
     body: its records add up, it is corrupt if any body is not valid JSON, it
     ends the chain if any body is a stop page, and its cursor repeats if any
-    of its cursors was also a cursor of the page before.  Pages are reduced
+    of its cursors was also a cursor of the page before.  Reading goes on after
+    a repeated cursor.  Pages are reduced
     to one narrow row per page number; positions, neighbours and the cutoff
     come from distributed orderings, so no chain is gathered into one task.
     """
-    f = page_facts(distinct_pages(pages))
+    f = page_facts(pages.select(*CHAIN, "page_number", "body").distinct())
     f = f.select(*CHAIN, "page_number", "valid",
                  F.when(F.col("valid") & usable_cursor(F.col("after")), F.col("after")).alias("cursor"),
                  F.coalesce(F.when(F.col("valid"), F.col("n_results")), F.lit(0)).alias("n"),
@@ -180,20 +181,22 @@ def scan_chain_audit(pages: DataFrame) -> DataFrame:
     repeated = same_chain & F.coalesce((F.col("prev_page_number") == F.col("page_number") - 1)
                                        & F.arrays_overlap(F.col("cursors"), F.col("prev_cursors")), F.lit(False))
     p = p.withColumn("repeated", repeated).withColumn("gap_here", F.col("page_number") != F.col("_rank"))
-    ended = ~F.col("valid") | F.col("repeated") | F.col("stop") | F.col("gap_here")
+    ended = ~F.col("valid") | F.col("stop") | F.col("gap_here")
     p = p.withColumn("_ended", ended.cast("long"))
     blocked = _before_in_chain(p, "_ended", "_ended_before")
     p = p.join(blocked, [*CHAIN, "page_number"]).withColumn(
         "read", (F.col("_ended_before") == 0) & ~F.col("gap_here"))
-    last = F.max_by(F.struct("valid", "repeated", "stop"), F.when(F.col("read"), F.col("page_number")))
+    last = F.max_by(F.struct("valid", "stop"), F.when(F.col("read"), F.col("page_number")))
+    problem = F.when(F.col("read") & (~F.col("valid") | F.col("repeated")), F.col("page_number"))
     per_chain = p.groupBy(*CHAIN).agg(
         F.sum(F.when(F.col("read"), F.col("bodies"))).cast("int").alias("pages_read"),
         F.sum(F.when(F.col("read"), F.col("n"))).cast("long").alias("records"),
         last.alias("_last"),
+        F.min_by("valid", problem).alias("_repeats"),
     )
     status = (F.when(F.col("_last").isNull(), "gap")
+              .when(F.col("_repeats"), "repeated_cursor")
               .when(~F.col("_last.valid"), "corrupt")
-              .when(F.col("_last.repeated"), "repeated_cursor")
               .when(F.col("_last.stop"), "ok")
               .otherwise("gap"))
     return per_chain.select(*CHAIN, F.coalesce("pages_read", F.lit(0)).alias("pages_read"),

@@ -104,11 +104,14 @@ def replay_fetch(log: DataFrame, requests: DataFrame) -> DataFrame:
         F.lit(False).alias("in_retry"),
     )
 
+    longest = F.lit((1 << 63) - 1)
+
     def step(acc, p):
         done = acc["outcome"].isNotNull()
         starts = ~acc["in_retry"]
         attempts = F.when(starts, acc["attempts"] + 1).otherwise(acc["attempts"])
         throttled = starts & F.coalesce(p["status"] == 429, F.lit(False))
+        waited = F.when(throttled & ~p["conflict"], p["wait"]).otherwise(F.lit(0).cast("long"))
         failed_out = attempts >= MAX_ATTEMPTS
         outcome = (F.when(p["conflict"], F.lit("conflict"))
                    .when(throttled, F.lit(None).cast("string"))
@@ -118,7 +121,7 @@ def replay_fetch(log: DataFrame, requests: DataFrame) -> DataFrame:
             outcome.alias("outcome"),
             F.when(p["conflict"], acc["attempts"]).otherwise(attempts).alias("attempts"),
             F.when(p["conflict"], acc["posts"]).otherwise(acc["posts"] + 1).alias("posts"),
-            (acc["wait_s"] + F.when(throttled & ~p["conflict"], p["wait"]).otherwise(F.lit(0))).cast("long").alias("wait_s"),
+            F.when(acc["wait_s"] > longest - waited, longest).otherwise(acc["wait_s"] + waited).alias("wait_s"),
             F.when(p["conflict"], acc["final_status"]).otherwise(p["status"]).alias("final_status"),
             F.when(~p["conflict"] & ~throttled & p["ok"], p["body"]).alias("body"),
             (throttled & ~p["conflict"]).alias("in_retry"),
@@ -205,7 +208,7 @@ def walk_chains(requests: DataFrame, log: DataFrame) -> DataFrame:
     nodes = facts.join(target, [*CHAIN, "cursor"], "left").select(
         "request_id", *CHAIN, "page_number", "n",
         F.when(F.col("has_response") & usable & (F.col("n") > 0), F.col("next_id")).alias("next_id"),
-        F.when(~F.col("has_response"), "no_response").when(~usable, "no_cursor").when(F.col("n") == 0, "empty")
+        F.when(~F.col("has_response"), "no_response").when(F.col("n") == 0, "empty").when(~usable, "no_cursor")
         .when(F.col("next_id").isNull(), "missing_request").alias("stop_reason"),
     ).checkpoint(eager=True)
 

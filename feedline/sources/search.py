@@ -1,13 +1,15 @@
-"""The paginated, cursor-driven contact search as a parallel Spark source.
+"""The paginated, cursor-driven contact search as a parallel Spark source, in batches and as a stream.
 
 A search returns contacts sorted ascending by ``lastmodifieddate``, at most
 ``page_size`` per page, each page pointing to the next through an opaque
 ``paging.next.after`` cursor.  A cursor chain is serial, so parallelism comes
-from time: the scan interval is cut into half-open slices and each task walks
-the chain of one slice.  A task sends ``GTE lo`` with the ascending sort and
-stops at the first record at or past its slice's upper bound.  A full load
-asks the service for its first page to learn where the contacts begin, so it
-is cut into slices as well.
+from slices, one task each.  The service tells how many contacts match a
+search, and slices are cut so that each holds about as many (see
+:mod:`feedline.sources.ranges`), even when most contacts were modified at once.
+
+Services stop paging at some depth.  A chain that gets there starts again at
+the last modified time it has seen, without the contacts already seen at that
+instant; an instant with more contacts than that is divided by id.
 
 Every request goes through :func:`fetch_with_retry`: a 429 waits
 ``Retry-After`` (10 s when missing or unusable) and posts once more within the
@@ -21,8 +23,10 @@ fails the task, instead of looping.
 Reading options of ``spark.read.format("crm_search")``:
 
 * ``since_ms`` (absent means a full load) and ``until_ms`` (absent means up to
-  the end): the half-open interval to read; ``slices`` (default 8) or
-  ``cuts``: into how many equal widths, or at which times, to cut it;
+  the end): the half-open interval to read; ``slices`` (default 8): about how
+  many slices to cut it into, or ``cuts``: at which times;
+* ``max_matches``: how many matches of one search the service gives (absent
+  means all);
 * ``page_size`` (default 100), ``properties`` (comma-separated; the requested
   contact properties by default), ``endpoint``;
 * ``transport``: ``module:function`` returning the transport for the given
@@ -32,6 +36,11 @@ Reading options of ``spark.read.format("crm_search")``:
 * ``rate_limit_per_s``: the API's request limit shared by all slice tasks;
   each task paces its POSTs to ``floor(limit / slices)`` per second, so the
   tasks together never exceed it.  More slices than the limit are refused.
+
+As a stream, the source polls the service once per trigger.  Its offset is the
+time up to which contacts were read; a poll reads ``lookback_ms`` (default 0)
+before that again, for contacts that became visible late.  ``now_ms`` sets the
+clock of a poll.
 """
 
 from __future__ import annotations
@@ -41,12 +50,13 @@ import json
 import os
 import time
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from feedline.layout import CONTACT_PROPERTIES, MAX_ATTEMPTS, MODIFIED_PROPERTY, PAGE_SIZE
+from feedline.sources.ranges import Range, equal_slices, join_ranges
 
 SEARCH_SCHEMA = "slice_id INT, page_number INT, pos INT, id STRING, modified_ms BIGINT, record STRING"
 DEFAULT_RETRY_AFTER_S = 10
@@ -65,6 +75,10 @@ class RepeatedCursor(RuntimeError):
     """A cursor came back twice in one chain."""
 
 
+class PagingLimit(RuntimeError):
+    """More contacts share their modified time and id than the service gives of one search."""
+
+
 def retry_after_seconds(value) -> int:
     text = (value or "").strip()
     return int(text) if text.isascii() and text.isdigit() else DEFAULT_RETRY_AFTER_S
@@ -138,16 +152,16 @@ def fetch_with_retry(transport: Transport, endpoint: str, payload: dict,
     return out.page
 
 
-def search_body(lo_ms: int | None, after: str | None, page_size: int, properties: list[str]) -> dict:
-    """The search request: properties, limit and ascending sort; the filter and cursor only when set."""
+def search_body(filters: list[dict], after: str | None, page_size: int, properties: list[str],
+                direction: str = "ASCENDING") -> dict:
+    """The search request: properties, limit and sort; filters and cursor only when set."""
     body = {
         "properties": list(properties),
         "limit": page_size,
-        "sorts": [{"propertyName": MODIFIED_PROPERTY, "direction": "ASCENDING"}],
+        "sorts": [{"propertyName": MODIFIED_PROPERTY, "direction": direction}],
     }
-    if lo_ms is not None:
-        body["filterGroups"] = [{"filters": [
-            {"propertyName": MODIFIED_PROPERTY, "operator": "GTE", "value": str(lo_ms)}]}]
+    if filters:
+        body["filterGroups"] = [{"filters": filters}]
     if after:
         body["after"] = after
     return body
@@ -170,35 +184,81 @@ def _modified_ms(record) -> int | None:
     return (delta.days * 86_400 + delta.seconds) * 1000 + delta.microseconds // 1000
 
 
-def walk_slice(transport: Transport, endpoint: str, slice_id: int, lo_ms: int | None, hi_ms: int | None,
-               page_size: int, properties: list[str], sleep: Callable[[float], None] = time.sleep,
-               before_post: Callable[[], None] | None = None) -> Iterator[tuple]:
-    """Rows ``(slice_id, page_number, pos, id, modified_ms, record)`` of one slice's cursor chain."""
+def count_matches(transport: Transport, endpoint: str, part: Range, sleep: Callable[[float], None] = time.sleep,
+                  before_post: Callable[[], None] | None = None) -> int:
+    """How many contacts the service holds in a range."""
+    page = fetch_with_retry(transport, endpoint, search_body(part.filters(), None, 1, [MODIFIED_PROPERTY]), sleep,
+                            before_post=before_post)
+    return int(page["total"])
+
+
+def walk_ranges(transport: Transport, endpoint: str, slice_id: int, ranges: list[Range], page_size: int,
+                properties: list[str], sleep: Callable[[float], None] = time.sleep,
+                before_post: Callable[[], None] | None = None, depth: int | None = None) -> Iterator[tuple]:
+    """Rows ``(slice_id, page_number, pos, id, modified_ms, record)`` of the contacts in a slice's ranges.
+
+    ``depth`` is how many matches of one search the service gives.
+    """
     props = list(dict.fromkeys([*properties, MODIFIED_PROPERTY]))
-    seen: set[str] = set()
-    after = None
+    reach = depth and depth // page_size * page_size
     page_number = 0
-    while True:
-        page_number += 1
-        page = fetch_with_retry(transport, endpoint, search_body(lo_ms, after, page_size, props), sleep,
-                                before_post=before_post)
-        results = page.get("results")
-        if not isinstance(results, list) or not results:
-            return
-        for pos, record in enumerate(results):
-            modified = _modified_ms(record)
-            if hi_ms is not None and modified is not None and modified >= hi_ms:
-                return
-            rid = record.get("id") if isinstance(record, dict) else None
-            yield (slice_id, page_number, pos, None if rid is None else str(rid), modified,
-                   json.dumps(record, ensure_ascii=False))
-        nxt = ((page.get("paging") or {}).get("next") or {}).get("after")
-        if nxt is None or nxt == "":
-            return
-        if nxt in seen:
-            raise RepeatedCursor(f"cursor {nxt!r} repeated in slice {slice_id}")
-        seen.add(nxt)
-        after = nxt
+    todo: list[tuple[Range, frozenset]] = [(part, frozenset()) for part in reversed(ranges)]
+
+    def divide(part: Range, known: frozenset) -> None:
+        halves = part.halves()
+        if halves is None:
+            raise PagingLimit(f"over {reach} contacts of {part} can't be told apart")
+        todo.extend((half, known) for half in reversed(halves))
+
+    while todo:
+        part, known = todo.pop()  # ``known`` are ids already read at the range's first instant
+        # Contacts without a modified time match no filter; only an open range without filters brings them.
+        filters = [] if part.lo_ms is None else part.filters()
+        cursors: set[str] = set()
+        after, read, last, at_last = None, 0, part.lo_ms, set(known)
+        while True:
+            page_number += 1
+            page = fetch_with_retry(transport, endpoint, search_body(filters, after, page_size, props), sleep,
+                                    before_post=before_post)
+            results = page.get("results")
+            if not isinstance(results, list) or not results:
+                break
+            if reach and after is None and part.one_instant and (page.get("total") or 0) > reach:
+                divide(part, known)
+                break
+            ended = False
+            for pos, record in enumerate(results):
+                modified = _modified_ms(record)
+                if part.hi_ms is not None and modified is not None and modified >= part.hi_ms:
+                    ended = True
+                    break
+                rid = record.get("id") if isinstance(record, dict) else None
+                rid = None if rid is None else str(rid)
+                if modified is not None and modified != last:
+                    last, at_last = modified, set()
+                at_last.add(rid)
+                if modified != part.lo_ms or rid not in known:
+                    yield slice_id, page_number, pos, rid, modified, json.dumps(record, ensure_ascii=False)
+            cursor = ((page.get("paging") or {}).get("next") or {}).get("after")
+            if ended or cursor is None or cursor == "":
+                break
+            if cursor in cursors:
+                raise RepeatedCursor(f"cursor {cursor!r} repeated in slice {slice_id}")
+            cursors.add(cursor)
+            after = cursor
+            read += len(results)
+            if reach and read >= reach:
+                if last is None:
+                    raise PagingLimit(f"over {reach} contacts have no modified time")
+                if part.one_instant:
+                    divide(part, frozenset(at_last))
+                elif last != part.lo_ms:
+                    todo.append((replace(part, lo_ms=last), frozenset(at_last)))
+                else:
+                    if part.hi_ms is None or last + 1 < part.hi_ms:
+                        todo.append((replace(part, lo_ms=last + 1), frozenset()))
+                    todo.append((replace(part, hi_ms=last + 1), frozenset(at_last)))
+                break
 
 
 def http_transport(options: dict) -> Transport:
@@ -237,55 +297,63 @@ def load_sleep(options: dict) -> Callable[[float], None]:
     return _named(spec) if spec else time.sleep
 
 
-def slice_bounds(since_ms: int | None, until_ms: int | None, slices: int, cuts: list[int] | None = None,
-                 first_ms: int | None = None) -> list[tuple[int | None, int | None]]:
-    """Half-open slices ``[lo, hi)`` covering ``[since, until)``; an end that is None is open.
-
-    The interval is cut into equal widths, or at ``cuts`` (for example
-    quantiles of modified time).  Without ``since_ms``, ``first_ms`` says where
-    the contacts begin.
-    """
-    lo = first_ms if since_ms is None else since_ms
-    if cuts is None:
-        known = lo is not None and until_ms is not None
-        cuts = [lo + (until_ms - lo) * k // slices for k in range(1, slices)] if known else []
-    inner = sorted({c for c in cuts if (lo is None or c > lo) and (until_ms is None or c < until_ms)})
+def cut_at(since_ms: int | None, until_ms: int | None, cuts: list[int]) -> list[list[Range]]:
+    """Half-open slices ``[since, until)`` between given times; an end that is None is open."""
+    inner = sorted({c for c in cuts if (since_ms is None or c > since_ms) and (until_ms is None or c < until_ms)})
     edges = [since_ms, *inner, until_ms]
-    return list(zip(edges, edges[1:]))
+    return [[Range(lo, hi)] for lo, hi in zip(edges, edges[1:])]
 
 
 @dataclass
 class SliceTask(InputPartition):
     slice_id: int
-    lo_ms: int | None
-    hi_ms: int | None
+    ranges: list[Range]
     slices: int
 
 
-class SearchReader(DataSourceReader):
+class Searcher:
+    """Plans and reads slices of one service; its options are those of the source."""
+
     def __init__(self, options: dict):
         self.options = dict(options)
 
-    def partitions(self):
+    def _number(self, name: str) -> int | None:
+        return int(self.options[name]) if self.options.get(name) else None
+
+    def plan(self, since: int | None, until: int | None) -> list[SliceTask]:
         o = self.options
-        since = int(o["since_ms"]) if o.get("since_ms") else None
-        until = int(o["until_ms"]) if o.get("until_ms") else None
-        cuts = [int(c) for c in o["cuts"].split(",")] if o.get("cuts") else None
-        slices = int(o.get("slices", 8))
-        first = self._first_modified() if since is None and until is not None and cuts is None and slices > 1 else None
-        bounds = slice_bounds(since, until, slices, cuts, first)
-        if o.get("rate_limit_per_s") and len(bounds) > int(o["rate_limit_per_s"]):
-            raise ValueError(f"{len(bounds)} slices can't share a limit of {o['rate_limit_per_s']} requests per second")
-        return [SliceTask(i, lo, hi, len(bounds)) for i, (lo, hi) in enumerate(bounds)]
-
-    def _first_modified(self) -> int | None:
-        """Modified time of the first contact that has one, from the first page of the service."""
+        slices = cut_at(since, until, [int(c) for c in o["cuts"].split(",")]) if o.get("cuts") else self._equal(since, until)
+        if o.get("rate_limit_per_s") and len(slices) > int(o["rate_limit_per_s"]):
+            raise ValueError(f"{len(slices)} slices can't share a limit of {o['rate_limit_per_s']} requests per second")
+        return [SliceTask(i, ranges, len(slices)) for i, ranges in enumerate(slices)]
+
+    def _equal(self, since: int | None, until: int | None) -> list[list[Range]]:
+        o, slices = self.options, self._number("slices") or 8
+        low = self._outermost("ASCENDING") if since is None else since
+        high = until
+        if until is None:
+            last = self._outermost("DESCENDING")
+            high = None if last is None else last + 1
+        if slices == 1 or low is None or high is None or low >= high:
+            return [[Range(since, until)]]
+        transport, sleep = load_transport(o), load_sleep(o)
+        found = equal_slices(lambda part: count_matches(transport, o.get("endpoint", ""), part, sleep), Range(low, high),
+                             slices, self._number("page_size") or PAGE_SIZE)
+        # What lies outside the times known so far belongs to the first and last slice.
+        if since is None:
+            found[0] = join_ranges([Range(None, low), *found[0]])
+        if until is None:
+            found[-1] = join_ranges([*found[-1], Range(high, None)])
+        return found
+
+    def _outermost(self, direction: str) -> int | None:
+        """Modified time of the first contact that has one, in the order of ``direction``."""
         o = self.options
-        body = search_body(None, None, int(o.get("page_size", PAGE_SIZE)), [MODIFIED_PROPERTY])
+        body = search_body([], None, self._number("page_size") or PAGE_SIZE, [MODIFIED_PROPERTY], direction)
         page = fetch_with_retry(load_transport(o), o.get("endpoint", ""), body, load_sleep(o))
         return next((m for m in map(_modified_ms, page.get("results") or []) if m is not None), None)
 
-    def read(self, partition: SliceTask):
+    def read_slice(self, partition: SliceTask):
         """One Arrow batch per page."""
         import pyarrow as pa
 
@@ -296,14 +364,39 @@ class SearchReader(DataSourceReader):
             from feedline.sources.fetch import Pacer
 
             pacer = Pacer(int(o["rate_limit_per_s"]) // partition.slices, sleep=sleep)
-        rows = walk_slice(load_transport(o), o.get("endpoint", ""), partition.slice_id, partition.lo_ms, partition.hi_ms,
-                          int(o.get("page_size", PAGE_SIZE)), props, sleep, pacer)
+        rows = walk_ranges(load_transport(o), o.get("endpoint", ""), partition.slice_id, partition.ranges,
+                           self._number("page_size") or PAGE_SIZE, props, sleep, pacer, self._number("max_matches"))
         types = [pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.string()]
         names = ["slice_id", "page_number", "pos", "id", "modified_ms", "record"]
         for _, page in groupby(rows, key=lambda row: row[1]):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*page), types)], names)
 
 
+class SearchReader(Searcher, DataSourceReader):
+    def partitions(self):
+        return self.plan(self._number("since_ms"), self._number("until_ms"))
+
+    def read(self, partition: SliceTask):
+        return self.read_slice(partition)
+
+
+class SearchStreamReader(Searcher, DataSourceStreamReader):
+    """One poll per trigger; the offset is the time up to which contacts were read."""
+
+    def initialOffset(self) -> dict:
+        return {"until_ms": self._number("since_ms")}
+
+    def latestOffset(self) -> dict:
+        return {"until_ms": self._number("now_ms") or time.time_ns() // 1_000_000}
+
+    def partitions(self, start: dict, end: dict):
+        since = start["until_ms"]
+        return self.plan(None if since is None else since - (self._number("lookback_ms") or 0), end["until_ms"])
+
+    def read(self, partition: SliceTask):
+        return self.read_slice(partition)
+
+
 class SearchSource(DataSource):
     """``spark.read.format("crm_search")``: contacts modified since a watermark, read in parallel slices."""
 
@@ -317,6 +410,9 @@ class SearchSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return SearchReader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return SearchStreamReader(self.options)
+
 
 def register(spark) -> None:
     spark.dataSource.register(SearchSource)

@@ -66,6 +66,31 @@ def batch_committed(spark: SparkSession, store: R.FeedStore, stream: str, batch_
     return hit.limit(1).count() > 0
 
 
+def land_micro_batch(spark: SparkSession, store: R.FeedStore, checkpoint: str, batch: DataFrame, batch_id: int, now: datetime,
+                     seen: datetime | None = None, after_land: Callable[[int], None] | None = None) -> None:
+    """Land a micro-batch in a run folder of its own and commit its ledger row, unless that was done before.
+
+    The feed's watermark moves to ``seen``, by default the latest visible time
+    in the batch: later changes are still to come.  It never moves back, so an
+    old file that arrives late doesn't make the next run repeat what is landed.
+    """
+    stream = stream_name(spark, checkpoint)
+    if batch_committed(spark, store, stream, batch_id):
+        return
+    run_id = f"{run_id_for(now)}_{stream}_b{batch_id}"
+    records, _ = R.land_run(spark, store, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), run_id, now)
+    if after_land:
+        after_land(batch_id)
+    if records:
+        if seen is None:
+            latest = batch.agg(F.unix_millis(F.max("visible_at"))).first()[0]
+            seen = now if latest is None else datetime.fromtimestamp(latest / 1000, timezone.utc)
+        _, before = R.feed_watermark(spark, store)
+        if before is not None:
+            seen = max(seen, datetime.fromtimestamp(before / 1000, timezone.utc))
+        R.commit_success(spark, store, SOURCE_LABEL, OBJECT_NAME, run_id, seen, records, batch_id=batch_id)
+
+
 def land_change_feed(spark: SparkSession, feed_path: str, store: R.FeedStore, checkpoint: str,
                      clock: Callable[[], datetime] | None = None,
                      after_land: Callable[[int], None] | None = None) -> None:
@@ -75,19 +100,8 @@ def land_change_feed(spark: SparkSession, feed_path: str, store: R.FeedStore, ch
     ``after_land`` is called between landing a batch and committing it.
     """
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        stream = stream_name(spark, checkpoint)
-        if batch_committed(spark, store, stream, batch_id):
-            return
         now = clock() if clock else datetime.now(timezone.utc)
-        run_id = f"{run_id_for(now)}_{stream}_b{batch_id}"
-        records, _ = R.land_run(spark, store, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), run_id, now)
-        if after_land:
-            after_land(batch_id)
-        if records:
-            # The watermark is what the batch has seen, not the time of landing: later changes are still to come.
-            seen = batch.agg(F.unix_millis(F.max("visible_at"))).first()[0]
-            mark = datetime.fromtimestamp(seen / 1000, timezone.utc) if seen is not None else now
-            R.commit_success(spark, store, SOURCE_LABEL, OBJECT_NAME, run_id, mark, records, batch_id=batch_id)
+        land_micro_batch(spark, store, checkpoint, batch, batch_id, now, after_land=after_land)
 
     _run(read_change_feed(spark, feed_path).writeStream.foreachBatch(land_batch), checkpoint)
 

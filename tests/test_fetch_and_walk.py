@@ -6,6 +6,7 @@ import pytest
 
 from feedline.operators import transport as X
 from feedline.sources import search
+from feedline.sources.ranges import Range
 
 PAGE = '{"results": [], "total": 0}'
 
@@ -69,6 +70,13 @@ def test_replay_flags_two_different_rows_for_one_post(spark):
     assert r["outcome"] == "conflict" and r["posts"] == 1
 
 
+def test_replay_adds_up_huge_waits(spark):
+    log = spark.createDataFrame([("r", 1, 429, "9" * 30, "{}"), ("r", 2, 500, None, "{}"), ("r", 3, 429, "5", "{}")],
+                                "request_id STRING, post_number INT, status INT, retry_after STRING, body STRING")
+    r = X.replay_fetch(log, spark.createDataFrame([], "request_id STRING")).first()
+    assert (r["outcome"], r["posts"], r["wait_s"]) == ("incomplete", 3, (1 << 63) - 1)
+
+
 def test_replay_of_a_request_with_a_huge_log_uses_its_first_posts_only(spark):
     # A made-up retry storm: one request logs thousands of posts with gaps in
     # their numbers, in scrambled order; only its first six posts count.
@@ -102,6 +110,7 @@ def test_chain_walk_end_reasons(spark):
         ("d", 0): [("d1", 1, None, _page(1, "missing"))],
         ("e", 0): [("e1", 1, None, None)],
         ("f", 0): [("f1", 1, None, _page(1, "0")), ("f2", 2, "0", _page(1))],
+        ("g", 0): [("g1", 1, None, _page(0))],
     }
     reqs, log = [], []
     for (run, sl), steps in chains.items():
@@ -119,6 +128,7 @@ def test_chain_walk_end_reasons(spark):
     assert got[("d", 0)] == (1, 1, "missing_request")
     assert got[("e", 0)] == (1, 0, "no_response")
     assert got[("f", 0)] == (2, 2, "no_cursor")
+    assert got[("g", 0)] == (1, 0, "empty")
 
 
 def test_slice_walk_fails_on_a_repeated_cursor():
@@ -128,14 +138,13 @@ def test_slice_walk_fails_on_a_repeated_cursor():
         return 200, {}, pages.pop(0)
 
     with pytest.raises(search.RepeatedCursor):
-        list(search.walk_slice(transport, "", 0, None, None, 100, ["email"], lambda s: None))
+        list(search.walk_ranges(transport, "", 0, [Range(None, None)], 100, ["email"], lambda s: None))
 
 
-def test_slice_bounds_cover_the_interval_half_open():
-    assert search.slice_bounds(0, 100, 4) == [(0, 25), (25, 50), (50, 75), (75, 100)]
-    assert search.slice_bounds(None, 100, 4, first_ms=60) == [(None, 70), (70, 80), (80, 90), (90, 100)]
-    assert search.slice_bounds(None, 100, 4) == [(None, 100)]
-    assert search.slice_bounds(0, None, 4, cuts=[50, 10, 0]) == [(0, 10), (10, 50), (50, None)]
+def test_slices_at_given_times_cover_the_interval_half_open():
+    assert search.cut_at(0, None, [50, 10, 0]) == [[Range(0, 10)], [Range(10, 50)], [Range(50, None)]]
+    assert search.cut_at(None, 100, [100, 70]) == [[Range(None, 70)], [Range(70, 100)]]
+    assert search.cut_at(None, None, []) == [[Range(None, None)]]
 
 
 def test_headers_are_read_in_any_case_and_odd_digits_are_no_number():
@@ -181,12 +190,12 @@ def _walk_by_hand(folder):
             paging = page.get("paging") if isinstance(page, dict) else None
             nxt = paging.get("next") if isinstance(paging, dict) else None
             cursor = nxt.get("after") if isinstance(nxt, dict) else None
-            if isinstance(cursor, (dict, list)) or cursor is None or cursor == "":
-                reason = "no_cursor"
-                break
             if n == 0:
                 reason = "empty"
                 break
+            if isinstance(cursor, (dict, list)) or cursor is None or cursor == "":
+                reason = "no_cursor"
+                break
             target = by_after.get(str(cursor) if not isinstance(cursor, bool) else json.dumps(cursor))
             if target is None:
                 reason = "missing_request"

@@ -40,5 +40,8 @@ def test_late_files_and_new_streams_lose_nothing(spark, scratch):
     arrive((3, 6), (4, 1))
     S.land_change_feed(spark, f"{scratch}/feed", store, f"{scratch}/first")
     assert landed() == [1, 2, 3, 4]
+    arrive((5, 2))  # an old version alone in its batch must not move the watermark back
+    S.land_change_feed(spark, f"{scratch}/feed", store, f"{scratch}/first")
+    assert R.feed_watermark(spark, store) == ("incremental", 1704088800000)
     S.land_change_feed(spark, f"{scratch}/feed", store, f"{scratch}/second")
-    assert landed() == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert landed() == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
