@@ -110,9 +110,10 @@ def quote(s) -> Column:
 def embed(text) -> Column:
     """Text as one value inside other JSON, such that reading it back as text gives the same text.
 
-    Objects, arrays and other plain values go in unchanged; anything that is
-    not valid JSON, and JSON strings, go in as string literals.
+    Objects, arrays and other plain values go in unchanged.  Anything that is
+    not valid JSON, JSON strings and ``null``, which would read back as no text
+    at all, go in as string literals.
     """
     t = _col(text)
-    plain = is_valid(t) & (first_char(t) != '"')
+    plain = is_valid(t) & ~first_char(t).isin('"', "n")
     return F.coalesce(F.when(plain, one_line(t)).otherwise(quote(t)), F.lit("null"))

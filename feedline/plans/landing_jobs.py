@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
-from feedline.functions.timefmt import iso_to_epoch_ms
+from feedline.functions.timefmt import format_iso_utc, iso_to_epoch_ms
 from feedline.layout import CONTACT_PROPERTIES
 from feedline.operators.records import incremental_filter, project_properties, window_filter
 from feedline.session import fresh_dir
 from feedline.sinks import envelopes as E
 from feedline.sinks.landing import epoch_ms, iso_utc_text, land_partitioned, read_landed, run_id_for, utc
+from feedline.sinks.objects import land_objects, read_objects, read_objects_manifest
 from feedline.sources.tables import load
 
 PROPERTY_DDL = ", ".join(f"{p} STRING" for p in CONTACT_PROPERTIES)
@@ -99,23 +100,17 @@ def backfill_range(spark: SparkSession, tables: str) -> DataFrame:
                       "2024-04-02T00:00:00Z", fresh_dir(spark, "backfill_range"))
 
 
-def land_envelopes(spark: SparkSession, batch: DataFrame, root: str, clock_text: str, dialect: str = "local",
-                   chunk_records: int = E.CHUNK_RECORDS) -> str:
-    """Land a batch as envelopes of at most ``chunk_records`` records under the clock's date folders.
+def land_envelopes(batch: DataFrame, root: str, manifest: str, clock_text: str, prefix: str = "", **options) -> str:
+    """Land a batch as envelope objects in the clock's date folder; returns the run id.
 
-    Records are chunked within the partitions they are read in (no global
-    order is needed), one envelope per line, under
-    ``year=/month=/day=/run_id=`` of the upload date; missing folders are
-    created and a rerun replaces only its own run folder.
+    Records keep the order they are read in.  Missing folders are created.
     """
     clock = utc(clock_text)
     run_id = run_id_for(clock)
-    rows = batch.select(F.lit(run_id).alias("run_id"), F.monotonically_increasing_id().alias("seq"),
-                        F.lit(iso_utc_text(clock)).alias("extracted_at"), "record")
-    envelopes = E.pack(rows, dialect, chunk_records).select(
-        "value", F.lit(f"{clock.year:04d}").alias("year"), F.lit(f"{clock.month:02d}").alias("month"),
-        F.lit(f"{clock.day:02d}").alias("day"), "run_id")
-    E.write_envelopes(envelopes, root, partition_cols=("year", "month", "day", "run_id"))
+    land_objects(batch.select(
+        F.lit(f"{prefix}year={clock:%Y}/month={clock:%m}/day={clock:%d}").alias("folder"), F.lit(run_id).alias("run_id"),
+        F.lit(iso_utc_text(clock)).alias("extracted_at"), F.monotonically_increasing_id().alias("seq"), "record"),
+        root, manifest, **options)
     return run_id
 
 
@@ -124,9 +119,10 @@ def land_local(spark: SparkSession, tables: str) -> DataFrame:
     versions = load(spark, tables, "contact_versions")
     batch = window_filter(versions, epoch_ms(utc("2024-02-01T00:00:00Z")), epoch_ms(utc("2024-02-08T00:00:00Z")))
     batch = batch.where(F.col("modified_ms").isNotNull())
-    root = f"{fresh_dir(spark, 'land_local')}/z_test_data"
-    land_envelopes(spark, batch, root, "2024-02-08T00:00:00Z", "local")
-    back = E.explode_records(E.parse_envelopes(E.read_envelope_lines(spark, root)), keep=())
+    folder = fresh_dir(spark, "land_local")
+    root, manifest = f"{folder}/z_test_data", f"{folder}/manifest"
+    land_envelopes(batch, root, manifest, "2024-02-08T00:00:00Z", dialect="local")
+    back = E.explode_records(read_objects(spark, root, manifest), keep=())
     meta = F.col("metadata")
     return back.select(
         F.try_element_at(meta, F.lit("run_id")).alias("run_id"),
@@ -134,3 +130,33 @@ def land_local(spark: SparkSession, tables: str) -> DataFrame:
         F.try_element_at(meta, F.lit("extracted_at")).alias("extracted_at"),
         jsonx.scalar_text(jsonx.parse(F.col("record")), "$.id").alias("id"),
         "record")
+
+
+FIRST_WEEK_MS, WEEK_MS = 1704067200000, 7 * 86_400_000  # 2024-01-01T00:00:00Z
+
+
+def tagged_envelope_landing(spark: SparkSession, tables: str) -> DataFrame:
+    """Land 13 weekly runs as tagged objects, and compare the manifest and the objects with what was to be landed."""
+    week = F.floor((F.col("modified_ms") - FIRST_WEEK_MS) / WEEK_MS)
+    clock = F.timestamp_millis((week + 1) * WEEK_MS + FIRST_WEEK_MS)
+    batch = load(spark, tables, "contact_versions").where(week.between(0, 12)).select(
+        F.date_format(clock, "'raw/crmhub/year='yyyy'/month='MM'/day='dd").alias("folder"),
+        F.date_format(clock, "yyyyMMdd_HHmmss").alias("run_id"), format_iso_utc(clock).alias("extracted_at"),
+        F.monotonically_increasing_id().alias("seq"), "record")
+    root = fresh_dir(spark, "tagged_envelope_landing")
+    land_objects(batch, f"{root}/store", f"{root}/manifest")
+
+    def summed(rows: DataFrame, run_id: str, name: str) -> DataFrame:
+        """Number and content of a bag of JSON values, per run."""
+        text = F.coalesce("record", F.lit("null"))
+        value = F.coalesce(jsonx.canonical(F.when(jsonx.is_valid(text), text)), text)
+        return rows.groupBy(F.col(run_id).alias("run_id")).agg(
+            F.count(F.lit(1)).alias(f"{name}_count"), F.sum(F.xxhash64(value).cast("decimal(38,0)")).alias(f"{name}_values"))
+
+    listed = read_objects_manifest(spark, f"{root}/manifest").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("objects"), F.sum("record_count").alias("tagged_count"))
+    back = E.explode_records(read_objects(spark, f"{root}/store", f"{root}/manifest"), keep=("run_id",))
+    want = summed(batch, "run_id", "batch").join(batch.select("run_id", "folder").distinct(), "run_id")
+    return want.join(listed, "run_id", "left").join(summed(back, "run_id", "read"), "run_id", "left").select(
+        "run_id", "folder", "objects", "tagged_count", "read_count",
+        ((F.col("read_count") == F.col("batch_count")) & (F.col("read_values") == F.col("batch_values"))).alias("intact"))

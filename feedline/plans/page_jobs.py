@@ -10,6 +10,7 @@ from feedline.functions.timefmt import format_iso_utc, iso_to_epoch_ms
 from feedline.layout import MODIFIED_PROPERTY
 from feedline.operators import pages as P
 from feedline.session import fresh_dir
+from feedline.sinks.objects import land_objects, read_objects
 from feedline.sinks import envelopes as E
 from feedline.sources.tables import load
 
@@ -49,21 +50,23 @@ def page_flatten(spark: SparkSession, tables: str) -> DataFrame:
     return records
 
 
-def envelope_pack(spark: SparkSession, tables: str, chunk_records: int = E.CHUNK_RECORDS) -> DataFrame:
-    """Pack each run's records into remote-dialect envelopes, land them and read them back."""
+def envelope_pack(spark: SparkSession, tables: str, **options) -> DataFrame:
+    """Pack each run's records into remote-dialect envelopes, land them and read them back.
+
+    The manifest tells which position in its run each object starts at.
+    """
     pages = _pages(spark, tables)
     recs = P.ordered_records(pages)
     at = P.run_extracted_at(pages).select("run_id", format_iso_utc("extracted_ts").alias("extracted_at"))
-    envelopes = E.pack(recs.join(at, "run_id"), "remote", chunk_records)
     root = fresh_dir(spark, "envelope_pack")
-    E.write_envelopes(envelopes, root)
-    back = E.parse_envelopes(E.read_envelope_lines(spark, root))
-    rows = E.explode_records(back, keep=())
+    folder = F.concat(F.lit("run_id="), F.col("run_id"))
+    land_objects(recs.join(at, "run_id").withColumn("folder", folder), f"{root}/objects", f"{root}/manifest", **options)
+    rows = E.explode_records(read_objects(spark, f"{root}/objects", f"{root}/manifest"), keep=("first_seq",))
     return rows.select(
         F.col("metadata")["run_id"].alias("run_id"),
-        (F.col("metadata")["first_seq"].cast("long") + F.col("pos")).alias("seq"),
+        (F.col("first_seq") + F.col("pos")).alias("seq"),
         F.col("metadata")["extracted_at"].alias("extracted_at"),
-        F.col("record"),
+        F.coalesce("record", F.lit("null")).alias("record"),
     )
 
 

@@ -1,5 +1,6 @@
 """Records that are not valid JSON survive landing, next to their neighbours.  The records are made up for the tests."""
 
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
 from feedline.operators.pages import flatten_pages
-from feedline.sinks import envelopes
+from feedline.sinks import envelopes, objects
 from feedline.sinks.landing import land_partitioned, read_landed
 from feedline.sources.tables import read_if_present
 
@@ -20,7 +21,7 @@ def test_valid_text_is_exactly_one_value(spark):
     assert {r["t"]: r["ok"] for r in rows.collect()} == {**dict.fromkeys(VALID, True), **dict.fromkeys(INVALID, False)}
 
 
-RECORDS = ['{"id":"1"}', '{"id":"2","properties":{"email":', '{"a":1}{"b":2}', '{"id":"4"}']
+RECORDS = ['{"id":"1"}', "null", '"text"', '{"id":"2","properties":{"email":', '{"a":1}{"b":2}', '{"id":"4"}']
 
 
 def test_landed_records_read_back(spark, scratch):
@@ -30,11 +31,28 @@ def test_landed_records_read_back(spark, scratch):
     assert [r["record"] for r in back.orderBy("id").collect()] == RECORDS
 
 
-def test_enveloped_records_read_back(spark):
-    rows = spark.createDataFrame([("r", i, "2024-01-01", t) for i, t in enumerate(RECORDS)],
-                                 "run_id string, seq long, extracted_at string, record string")
-    read = envelopes.explode_records(envelopes.parse_envelopes(envelopes.pack(rows), "value"), keep=())
-    assert [r["record"] for r in read.orderBy("pos").collect()] == RECORDS
+def test_objects_and_their_manifest(spark, scratch):
+    """Objects are cut at their limits; metadata has five keys; a second landing of a run replaces its objects."""
+    root, manifest = f"{scratch}/store", f"{scratch}/manifest"
+
+    def land(records, **options):
+        rows = spark.createDataFrame([("raw/day=1", r, "2024-01-01", i, t) for r in ("a", "b") for i, t in enumerate(records)],
+                                     "folder string, run_id string, extracted_at string, seq long, record string")
+        objects.land_objects(rows, root, manifest, **options)
+        listed = objects.read_objects_manifest(spark, manifest).collect()
+        back = envelopes.explode_records(objects.read_objects(spark, root, manifest), keep=("run_id", "first_seq"))
+        for run in ("a", "b"):
+            found = back.where(F.col("run_id") == run).orderBy(F.col("first_seq") + F.col("pos")).collect()
+            assert [r["record"] or "null" for r in found] == records
+            assert sum(r["record_count"] for r in listed if r["run_id"] == run) == len(records)
+            assert "raw/day=1/contacts_" + run + ".json" in {r["file_path"] for r in listed}
+            assert set(found[0]["metadata"]) == {"source", "objects", "run_id", "extracted_at", "record_count"}
+        for r in listed:
+            assert os.path.getsize(f"{root}/{r['file_path']}") == r["size_bytes"]
+        return len(listed)
+
+    assert land(RECORDS, max_records=2) >= 6
+    assert land(RECORDS[:3]) < 6
 
 
 def test_page_fetched_twice_with_one_body_is_kept(spark):

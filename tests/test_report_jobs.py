@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedline.plans import page_jobs, version_jobs
+from feedline.plans import landing_jobs, page_jobs, version_jobs
 from tests.oracle import assert_same, duck, reference_sql
 
 CASES = [
@@ -38,7 +38,7 @@ FROM e JOIN run_at USING (run_id)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_envelope_pack_keeps_every_record_once_in_run_order(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
-    packed = page_jobs.envelope_pack(spark, tables, chunk_records=37)
+    packed = page_jobs.envelope_pack(spark, tables, max_records=37)
     assert_same(packed.select("run_id", "extracted_at", "record"), ENVELOPE_RECORDS, tables, ("record",))
     per_run = packed.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("lo"),
                                            F.max("seq").alias("hi"), F.count_distinct("seq").alias("k"))
@@ -122,3 +122,12 @@ def test_slice_balance_counts_both_plans_like_a_brute_force_count(spark, data_ro
                 assert r["load"] == pytest.approx(r["rows"] * 16 / total)
             else:
                 assert r["load"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tagged_landing_matches_its_runs(spark, data_root, folder):
+    """How many objects a run needs depends on the cluster; everything else is fixed."""
+    tables = os.path.join(data_root, folder)
+    found = landing_jobs.tagged_envelope_landing(spark, tables)
+    assert found.where("objects < 1").isEmpty()
+    assert_same(found.drop("objects"), reference_sql("tagged_envelope_landing"), tables)
