@@ -67,7 +67,7 @@ class Profiler:
         for start in range(0, len(text), _CHUNK):  # long texts by overlapping stretches
             part = _NOT_LETTERS.sub(" ", f" {text[start:start + _CHUNK + 2].lower()} ")
             codes = np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-            if len(codes) > 2:
+            if any(map(str.isalpha, part)):  # superscript digits and the like count as word characters, but are no letters
                 grams, counts = np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
                 total += counts.astype(np.float32) @ self.vectors[rows] if len(
                     rows := self._sequences(grams)) else 0
@@ -128,7 +128,8 @@ def identify_languages(docs: DataFrame, train: Column, id_column: str = "doc_id"
     Prototypes are learned from all documents for which ``train`` holds and
     whose label is not null; predictions look at the text alone.  A text that
     is null or has no letter gets ``und`` with score 0, and so does every text
-    when there is nothing to learn from.
+    when there is nothing to learn from.  Repeated rows are learned from and
+    predicted each.
 
     Profiles are stored once, ``dimensions`` bytes per document.  One vector
     per language reaches the driver.

@@ -189,10 +189,10 @@ def test_language_of_held_out_texts(spark):
     made_up = {"en": ["the", "thing", "ing", "and", "with"], "de": ["der", "schein", "ung", "keit", "und"],
                "fr": ["que", "eaux", "ment", "les", "oui"]}
     rows = [(i, " ".join(r.choices(made_up[lang], k=20)), lang) for i, lang in enumerate(r.choices(sorted(made_up), k=200))]
-    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !", "de")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !", "de"), (902, "² ½ ³", "de")], "doc_id long, text string, lang string")
     found = {r["doc_id"]: r for r in language_id.identify_languages(docs, F.col("doc_id") % 2 == 0).collect()}
     assert all(found[i]["lang_pred"] == lang and 0 < found[i]["score"] <= 1 for i, _, lang in rows)
-    assert [found[i]["lang_pred"] for i in (900, 901)] == ["und", "und"]
+    assert [found[i]["lang_pred"] for i in (900, 901, 902)] == ["und"] * 3
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, F.lit(False)).collect()} == {"und"}
 
 
