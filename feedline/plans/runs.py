@@ -20,7 +20,7 @@ interval.  Only watermarks and run results reach the driver.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,8 @@ from feedline.operators.ledger import read_watermarks
 from feedline.operators.records import window_filter
 from feedline.sinks import claims
 from feedline.sinks import ledger as ledger_store
-from feedline.sinks.landing import epoch_ms, iso_utc_text, land_partitioned, read_landed, run_id_for
+from feedline.sinks.landing import (epoch_ms, files_with_counts, iso_utc_text, land_partitioned, read_landed,
+                                    run_id_for)
 
 RESULT_SCHEMA = (
     "source STRING, object STRING, run_id STRING, status STRING, records_extracted BIGINT, "
@@ -53,7 +54,7 @@ class FeedStore:
     landing: str
     manifest: str
     ledger: str
-    claims: str = ""
+    claims: str
 
     @classmethod
     def under(cls, root: str) -> "FeedStore":
@@ -119,16 +120,16 @@ def land_run(spark: SparkSession, store: FeedStore, batch: DataFrame, run_id: st
              source: str = SOURCE_LABEL, obj: str = OBJECT_NAME) -> tuple[int, str]:
     """Land a batch in its run folder and write its manifest; returns (records, run folder).
 
-    The run folder is the landed object: its manifest row carries the record
-    count observed while writing, so the landed data is never read back.
-    Nothing is written to the manifest for an empty batch.
+    The manifest has a row per landed file, with the record count observed
+    while writing, so the landed data is never read back.  Nothing is written
+    to it for an empty batch.
     """
     root = store.landing_for(source, obj)
     cols = [F.lit(source).alias("source")] + [F.col(c) for c in LANDED_COLUMNS[1:] if c in batch.columns]
     landed = land_partitioned(batch.select(*cols), root, run_id, clock)
     if landed.records:
-        row = [(landed.path, source, run_id, landed.records)]
-        ledger_store.append_manifest(spark.createDataFrame(row, ledger_store.MANIFEST_SCHEMA), store.manifest)
+        files = files_with_counts(spark, landed).withColumn("source", F.lit(source)).withColumn("run_id", F.lit(run_id))
+        ledger_store.append_manifest(files, store.manifest)
     return landed.records, landed.path
 
 
@@ -148,21 +149,10 @@ def run_window(spark: SparkSession, store: FeedStore, batch: Batch, clock: datet
 
     A run id that already succeeded is refused before anything is written, so
     a committed landing is never overwritten; one that failed may run again.
+    While another run of the feed is busy, none starts.
     """
-    run_id = run_id or run_id_for(clock)
-    until_ms = epoch_ms(clock)
-    try:
-        if ledger_store.is_committed(spark, store.ledger, source, obj, run_id):
-            return RunResult(source, obj, run_id, "Failed", 0, since_ms, until_ms, None,
-                             f"run id {run_id} is already committed")
-        frame = batch(since_ms, until_ms) if callable(batch) else batch
-        records, path = land_run(spark, store, frame, run_id, clock, source, obj)
-        if records == 0:
-            return RunResult(source, obj, run_id, "Success", 0, since_ms, until_ms, None, None)
-        commit_success(spark, store, source, obj, run_id, clock, records, refuse_collisions=False)
-        return RunResult(source, obj, run_id, "Success", records, since_ms, until_ms, path, None)
-    except Exception as exc:  # a run reports its error instead of raising
-        return _failed(spark, store, source, obj, run_id, since_ms, until_ms, f"{type(exc).__name__}: {exc}")
+    plan = RunPlan(source, obj, run_id or run_id_for(clock), clock, "chosen", since_ms, epoch_ms(clock), None)
+    return _in_turn(spark, store, plan, batch)
 
 
 def versions_between(versions: DataFrame, lookback_ms: int = 0) -> Callable[[int | None, int], DataFrame]:
@@ -183,12 +173,10 @@ def incremental_run(spark: SparkSession, store: FeedStore, batch: Batch, clock:
     """
     run_id = run_id or run_id_for(clock)
     try:
-        state, since_ms = feed_watermark(spark, store, source, obj)
+        plan = plan_run(spark, store, clock, source, obj, run_id)
     except Exception as exc:  # only a missing ledger is a first run; one that can't be read is an error
         return _failed(spark, store, source, obj, run_id, None, epoch_ms(clock), f"{type(exc).__name__}: {exc}")
-    if state == "unreadable":
-        return _failed(spark, store, source, obj, run_id, None, epoch_ms(clock), NO_WATERMARK)
-    return run_window(spark, store, batch, clock, since_ms, source, obj, run_id)
+    return execute_run(spark, store, plan, batch)
 
 
 def multi_feed_run(spark: SparkSession, store: FeedStore, batches: dict[str, Batch], clock: datetime
@@ -229,7 +217,7 @@ def read_trusted(spark: SparkSession, store: FeedStore, source: str = SOURCE_LAB
 
 @dataclass
 class RunPlan:
-    """A run that has read its watermark and claimed its interval, but not landed anything yet."""
+    """A run that has its turn and has read its watermark, but not landed anything yet."""
 
     source: str
     object: str
@@ -238,49 +226,64 @@ class RunPlan:
     state: str
     since_ms: int | None
     until_ms: int
-    claim_id: str
+    turn: claims.Turn | None
 
 
 def plan_run(spark: SparkSession, store: FeedStore, clock: datetime, source: str = SOURCE_LABEL,
              obj: str = OBJECT_NAME, run_id: str | None = None) -> RunPlan:
-    """Read the feed's watermark and claim the interval ``[watermark, clock)``."""
-    run_id = run_id or run_id_for(clock)
-    state, since_ms = feed_watermark(spark, store, source, obj)
-    claim_id = claims.claim(spark, store.claims, source, obj, since_ms, epoch_ms(clock), run_id)
-    return RunPlan(source, obj, run_id, clock, state, since_ms, epoch_ms(clock), claim_id)
+    """Take the feed's next turn, if no other run has one, and read its watermark."""
+    turn = claims.take(spark, store.claims, source, obj)
+    try:
+        state, since_ms = feed_watermark(spark, store, source, obj)
+    except Exception:
+        if turn:
+            claims.finish(spark, turn)
+        raise
+    return RunPlan(source, obj, run_id or run_id_for(clock), clock, state, since_ms, epoch_ms(clock), turn)
 
 
 def execute_run(spark: SparkSession, store: FeedStore, plan: RunPlan, batch: Batch) -> RunResult:
-    """Land and commit a planned run, unless a concurrent run owns its interval.
+    """Land and commit a planned run, unless a concurrent run has the feed's turn.
 
-    A run that lost its claim, or whose feed watermark moved since it was
-    planned (a concurrent run committed first), stops before landing and
-    writes nothing.  A run whose watermark moves while it is landing does not
-    commit: its folder stays an untrusted orphan and the next run repeats
-    the interval.
+    A run without a turn stops before landing and writes nothing.  One whose
+    turn expired and was taken over while it was landing does not commit: its
+    folder stays an untrusted orphan, and the other run repeats the interval.
     """
-    def refused(error: str) -> RunResult:
-        return RunResult(plan.source, plan.object, plan.run_id, "Failed", 0, plan.since_ms, plan.until_ms,
-                         None, error)
-
+    if plan.turn is None:
+        return _refused(plan, "the feed is claimed by a concurrent run")
     try:
-        owner = claims.winner(spark, store.claims, plan.claim_id)
-        if owner != plan.claim_id:
-            return refused(f"interval claimed by a concurrent run ({owner})")
         if plan.state == "unreadable":
             return _failed(spark, store, plan.source, plan.object, plan.run_id, None, plan.until_ms, NO_WATERMARK)
-        if feed_watermark(spark, store, plan.source, plan.object)[1] != plan.since_ms:
-            return refused("the feed watermark moved since this run read it")
-        frame = batch(plan.since_ms, plan.until_ms) if callable(batch) else batch
-        records, path = land_run(spark, store, frame, plan.run_id, plan.clock, plan.source, plan.object)
-        if records == 0:
-            return RunResult(plan.source, plan.object, plan.run_id, "Success", 0, plan.since_ms, plan.until_ms,
-                             None, None)
-        _, since_now = feed_watermark(spark, store, plan.source, plan.object)
-        if since_now != plan.since_ms:
-            return refused("the feed watermark moved while this run was landing")
-        commit_success(spark, store, plan.source, plan.object, plan.run_id, plan.clock, records)
-        return RunResult(plan.source, plan.object, plan.run_id, "Success", records, plan.since_ms, plan.until_ms,
-                         path, None)
+        return _land_and_commit(spark, store, plan, batch)
     finally:
-        claims.release(spark, store.claims, plan.claim_id)
+        claims.finish(spark, plan.turn)
+
+
+def _in_turn(spark: SparkSession, store: FeedStore, plan: RunPlan, batch: Batch) -> RunResult:
+    try:
+        turn = claims.take(spark, store.claims, plan.source, plan.object)
+    except Exception as exc:
+        return _failed(spark, store, plan.source, plan.object, plan.run_id, plan.since_ms, plan.until_ms,
+                       f"{type(exc).__name__}: {exc}")
+    return execute_run(spark, store, replace(plan, turn=turn), batch)
+
+
+def _refused(plan: RunPlan, error: str) -> RunResult:
+    return RunResult(plan.source, plan.object, plan.run_id, "Failed", 0, plan.since_ms, plan.until_ms, None, error)
+
+
+def _land_and_commit(spark: SparkSession, store: FeedStore, plan: RunPlan, batch: Batch) -> RunResult:
+    source, obj, run_id, since_ms, until_ms = plan.source, plan.object, plan.run_id, plan.since_ms, plan.until_ms
+    try:
+        if ledger_store.is_committed(spark, store.ledger, source, obj, run_id):
+            return _refused(plan, f"run id {run_id} is already committed")
+        frame = batch(since_ms, until_ms) if callable(batch) else batch
+        records, path = land_run(spark, store, frame, run_id, plan.clock, source, obj)
+        if records == 0:
+            return RunResult(source, obj, run_id, "Success", 0, since_ms, until_ms, None, None)
+        if not claims.holds(spark, plan.turn):
+            return _refused(plan, "a concurrent run took over while this one was landing")
+        commit_success(spark, store, source, obj, run_id, plan.clock, records, refuse_collisions=False)
+        return RunResult(source, obj, run_id, "Success", records, since_ms, until_ms, path, None)
+    except Exception as exc:  # a run reports its error instead of raising
+        return _failed(spark, store, source, obj, run_id, since_ms, until_ms, f"{type(exc).__name__}: {exc}")

@@ -1,60 +1,87 @@
-"""Interval claims that keep two concurrent runs of one feed from landing the same interval.
-
-Before landing, a run appends a claim ``(feed, since, until, run_id,
-claim_id, claimed_at)`` and then reads the feed's open claims.  Among the
-claims whose intervals overlap, the earliest ``(claimed_at, claim_id)`` wins;
-every other run stops before landing.  Two runs that claim at the same time
-both see both claims and agree on the winner; a run that claims after the
-winner sees the earlier claim and stops.  A finished run releases its claim.
-The commit adds a second guard: the feed's watermark must still be the one
-the run started from.
+"""Turns that keep two concurrent runs of one feed from landing the same interval.
+
+A feed's turns are numbered marker files in a folder of its own.  A run takes
+the next number, which the store creates only if it is absent, so of two runs
+that try at once one gets it.  While a turn is open no later one is given,
+until it is marked as done or has expired: a dead run blocks its feed for that
+long only.  A run whose turn expired while it was busy finds a later turn
+before it commits, and stops.
+
+Ages are differences between times that the store itself has given to files,
+so the clocks of the machines don't matter.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from datetime import datetime, timezone
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import SparkSession
+
+#: A turn that is neither done nor renewed for this long may be taken over.
+EXPIRY = timedelta(hours=6)
+_TURN = re.compile(r"turn-(\d+)(\.done)?$")
+
+
+class _Folder:
+    """A folder of marker files, through Spark's filesystem layer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = spark._jvm.org.apache.hadoop.fs.Path
+        self.root = path
+        self.store = self.path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.store.mkdirs(self.path(path))
+
+    def create(self, name: str) -> bool:
+        """Create an empty file; False if it is there already."""
+        from py4j.protocol import Py4JJavaError
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+        try:
+            return self.store.createNewFile(self.path(self.root, name))
+        except Py4JJavaError as error:  # another run created it in between
+            if "AlreadyExists" in str(error.java_exception):
+                return False
+            raise
 
-from feedline.sources.tables import read_if_present
+    def now(self) -> int:
+        """The store's own time, in epoch ms."""
+        probe = self.path(self.root, f"time-{uuid.uuid4().hex}")
+        self.store.createNewFile(probe)
+        at = self.store.getFileStatus(probe).getModificationTime()
+        self.store.delete(probe, False)
+        return at
 
-CLAIM_SCHEMA = (
-    "source STRING, object STRING, since_ms BIGINT, until_ms BIGINT, run_id STRING, claim_id STRING, "
-    "claimed_at TIMESTAMP, kind STRING"
-)
+    def turns(self) -> dict[int, tuple[int, bool]]:
+        """When each turn was taken, and whether it is done."""
+        files = {s.getPath().getName(): s.getModificationTime() for s in self.store.listStatus(self.path(self.root))}
+        return {int(m[1]): (at, f"{name}.done" in files) for name, at in files.items() if (m := _TURN.match(name)) and not m[2]}
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    df = read_if_present(lambda: spark.read.schema(CLAIM_SCHEMA).parquet(path))
-    return spark.createDataFrame([], CLAIM_SCHEMA) if df is None else df
+@dataclass(frozen=True)
+class Turn:
+    folder: str
+    number: int
 
 
-def claim(spark: SparkSession, path: str, source: str, obj: str, since_ms: int | None, until_ms: int,
-          run_id: str, now: datetime | None = None) -> str:
-    """Append an open claim and return its id."""
-    claim_id = uuid.uuid4().hex
-    row = (source, obj, since_ms, until_ms, run_id, claim_id, now or datetime.now(timezone.utc), "claim")
-    spark.createDataFrame([row], CLAIM_SCHEMA).write.mode("append").parquet(path)
-    return claim_id
+def take(spark: SparkSession, path: str, source: str, obj: str, expiry: timedelta = EXPIRY) -> Turn | None:
+    """The feed's next turn, or None while another run has one."""
+    root = f"{path}/{source}/{obj}"
+    folder = _Folder(spark, root)
+    turns = folder.turns()
+    last = max(turns, default=0)
+    if last:
+        taken, done = turns[last]
+        if not done and folder.now() - taken < expiry.total_seconds() * 1000:
+            return None
+    return Turn(root, last + 1) if folder.create(f"turn-{last + 1}") else None
 
 
-def release(spark: SparkSession, path: str, claim_id: str) -> None:
-    row = (None, None, None, None, None, claim_id, datetime.now(timezone.utc), "release")
-    spark.createDataFrame([row], CLAIM_SCHEMA).write.mode("append").parquet(path)
+def holds(spark: SparkSession, turn: Turn) -> bool:
+    """Whether nobody has taken over."""
+    return max(_Folder(spark, turn.folder).turns(), default=0) == turn.number
 
 
-def winner(spark: SparkSession, path: str, claim_id: str) -> str | None:
-    """The claim id that may land the interval of ``claim_id`` (None when the claim is unknown)."""
-    rows = _read(spark, path)
-    released = rows.where(F.col("kind") == "release").select("claim_id")
-    open_claims = rows.where(F.col("kind") == "claim").join(released, "claim_id", "left_anti")
-    mine = open_claims.where(F.col("claim_id") == claim_id).select(
-        F.col("source").alias("_s"), F.col("object").alias("_o"),
-        F.coalesce(F.col("since_ms"), F.lit(-(2 ** 62))).alias("_lo"), F.col("until_ms").alias("_hi"))
-    lo = F.coalesce(F.col("since_ms"), F.lit(-(2 ** 62)))
-    rivals = open_claims.join(mine, (F.col("source") == F.col("_s")) & (F.col("object") == F.col("_o"))
-                              & (lo < F.col("_hi")) & (F.col("until_ms") > F.col("_lo")))
-    first = rivals.orderBy("claimed_at", "claim_id").select("claim_id").first()
-    return None if first is None else first["claim_id"]
+def finish(spark: SparkSession, turn: Turn) -> None:
+    _Folder(spark, turn.folder).create(f"turn-{turn.number}.done")

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from feedline.functions import jsonx
 from feedline.sources.tables import read_if_present
 
+#: Up to this many tasks the records of each are counted while writing.
+COUNTED_TASKS = 10_000
 PARTITION_COLUMNS = ["year", "month", "day", "run_id"]
 PARTITION_DDL = "year STRING, month STRING, day STRING, run_id STRING"
 
@@ -72,14 +74,16 @@ def json_line(df: DataFrame, raw_cols=("record",)) -> Column:
 class LandResult:
     path: str
     records: int
+    by_task: dict[int, int]  # records per writing task
 
 
 def land_partitioned(df: DataFrame, root: str, run_id: str, clock: datetime,
                      raw_cols=("record",)) -> LandResult:
     """Write a batch under the upload date of ``clock`` in its own run folder.
 
-    Counts the rows during the write (no second pass) and returns the run
-    folder and that count.  An empty batch writes no data file.
+    Counts the rows during the write (no second pass), in all and per task,
+    and returns the run folder and the counts.  An empty batch writes no data
+    file.
     """
     c = clock.astimezone(timezone.utc)
     obs = Observation("landed")
@@ -89,10 +93,13 @@ def land_partitioned(df: DataFrame, root: str, run_id: str, clock: datetime,
         F.lit(f"{c.month:02d}").alias("month"),
         F.lit(f"{c.day:02d}").alias("day"),
         F.lit(run_id).alias("run_id"),
-    ).observe(obs, F.count(F.lit(1)).alias("rows"))
+        F.spark_partition_id().alias("task"),
+    ).observe(obs, F.count(F.lit(1)).alias("rows"), F.histogram_numeric("task", F.lit(COUNTED_TASKS)).alias("tasks")).drop("task")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("compression", "none").partitionBy(*PARTITION_COLUMNS).text(root))
-    return LandResult(run_folder(root, clock, run_id), int(obs.get.get("rows", 0)))
+    found = obs.get
+    by_task = {int(b["x"]): int(b["y"]) for b in found.get("tasks") or []}
+    return LandResult(run_folder(root, clock, run_id), int(found.get("rows", 0)), by_task)
 
 
 def read_landed(spark: SparkSession, root: str, ddl: str) -> DataFrame:
@@ -106,6 +113,21 @@ def read_landed(spark: SparkSession, root: str, ddl: str) -> DataFrame:
     return spark.createDataFrame([], schema) if landed is None else landed
 
 
+def files_with_counts(spark: SparkSession, landed: LandResult) -> DataFrame:
+    """(file_path, record_count) of every file of a landing.
+
+    A task writes one file, named after its number, so its count is known.
+    Beyond ``COUNTED_TASKS`` tasks the observed counts are no longer exact, and
+    the files are counted by reading them.
+    """
+    if len(landed.by_task) >= COUNTED_TASKS:
+        return landed_files(spark, landed.path).withColumnRenamed("records", "record_count")
+    counts = spark.createDataFrame(list(landed.by_task.items()), "task INT, record_count BIGINT")
+    files = spark.read.format("binaryFile").load(landed.path).select(F.col("path").alias("file_path"))  # lists, opens none
+    return files.withColumn("task", F.regexp_extract("file_path", r"/part-(\d+)-[^/]*$", 1).cast("int")).join(
+        F.broadcast(counts), "task").select("file_path", "record_count")
+
+
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file_path, records) of every data file under a landing folder."""
     lines = read_if_present(lambda: spark.read.text(folder))

@@ -142,37 +142,53 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("kind") == "c", F.col("n"))), F.lit(0)).cast("long").alias("contacts"))
 
 
-def late_version_report(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> None:
+def late_version_report(spark: SparkSession, feed_path: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
     """Flag versions arriving below the running mark of modification time.
 
     The mark at a version's arrival is the largest modified time among
-    versions visible strictly earlier: the mark carried from earlier batches
-    (a one-row state per batch) combined with a distributed prefix max inside
-    the batch.  Flagged rows and the carried mark are written under the batch
-    id, so a replayed batch rewrites only its own output.
+    versions visible strictly earlier: the marks carried from earlier batches
+    combined with a distributed prefix max inside the batch.  Carried are the
+    last instant seen, the mark before it and the mark after it, since the next
+    batch may bring more rows of that instant.  Versions seen in earlier
+    batches are left out by their ids, which are kept per batch.  Everything is
+    written under the batch id, so a replayed batch rewrites only its own
+    output.
     """
-    flagged_path, marks_path = f"{out}/flagged", f"{out}/marks"
+    flagged_path, marks_path, seen_path = f"{out}/flagged", f"{out}/marks", f"{out}/seen"
+
+    def earlier(path: str, batch_id: int) -> DataFrame | None:
+        found = read_if_present(lambda: spark.read.parquet(path))
+        return None if found is None else found.where(F.col("batch_id") < batch_id)
+
+    def write(rows: DataFrame, batch_id: int, path: str) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        v = batch.where(F.col("modified_ms").isNotNull()).dropDuplicates(["version_id"]).select(
-            "version_id", "id", "modified_ms", "visible_at")
-        marks = read_if_present(lambda: spark.read.parquet(marks_path))
-        carried = None
-        if marks is not None:
-            carried = marks.where(F.col("batch_id") < batch_id).agg(F.max("mark")).first()[0]
+        v = batch.where(F.col("modified_ms").isNotNull()).select(
+            "version_id", "id", "modified_ms", "visible_at").dropDuplicates(["version_id"])
+        seen = earlier(seen_path, batch_id)
+        if seen is not None:
+            v = v.join(seen, "version_id", "left_anti")
+        marks = earlier(marks_path, batch_id)
+        last = None if marks is None else marks.orderBy(F.desc("batch_id")).first()
+        last_at, before_last, after_last = (last["at_us"], last["before"], last["after"]) if last else (None, None, None)
+        at = F.unix_micros("visible_at")
+        carried = F.when(at > F.lit(last_at), F.lit(after_last).cast("long")).otherwise(F.lit(before_last).cast("long"))
         before = prefix_max_before(v, "visible_at", "modified_ms", "_pm")
-        mark = F.greatest(F.col("_pm"), F.lit(carried).cast("long"))
-        flagged = v.join(before, "visible_at").select("version_id", "id", "modified_ms", "visible_at",
-                                                     (mark - F.col("modified_ms")).alias("behind_ms"))
-        (flagged.where(F.col("behind_ms") > 0).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(flagged_path))
-        batch_max = v.agg(F.max("modified_ms")).first()[0]
-        new_mark = max([m for m in (carried, batch_max) if m is not None], default=None)
-        (spark.createDataFrame([(new_mark, batch_id)], "mark BIGINT, batch_id BIGINT").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(marks_path))
-
-    _run(read_change_feed(spark, feed_path).writeStream.foreachBatch(report), checkpoint)
+        flagged = v.join(before, "visible_at").select("version_id", "id", "modified_ms", "visible_at", (
+            F.greatest(F.col("_pm"), carried) - F.col("modified_ms")).alias("behind_ms"))
+        write(flagged.where(F.col("behind_ms") > 0), batch_id, flagged_path)
+        write(v.select("version_id"), batch_id, seen_path)
+        newest = v.agg(F.max(at)).first()[0]
+        if newest is None or (last_at is not None and newest < last_at):
+            newest = last_at
+        low, high = v.agg(F.max(F.when(at < F.lit(newest), F.col("modified_ms"))), F.max("modified_ms")).first()
+        largest = lambda *known: max((m for m in known if m is not None), default=None)
+        state = (newest, largest(low, before_last if newest == last_at else after_last), largest(high, after_last))
+        write(spark.createDataFrame([state], "at_us BIGINT, before BIGINT, after BIGINT"), batch_id, marks_path)
+
+    _run(read_change_feed(spark, feed_path, max_files).writeStream.foreachBatch(report), checkpoint)
 
 
 def read_late_versions(spark: SparkSession, out: str) -> DataFrame:

@@ -22,6 +22,18 @@ def test_matches_reference_sql(spark, data_root, folder, name, job):
     assert_same(job(spark, tables), reference_sql(name), tables)
 
 
+def test_late_versions_do_not_depend_on_batches(spark, scratch):
+    """Made-up versions in several files: rows of one instant in two of them, and a version delivered again."""
+    files = [[(1, 500, 1), (2, 900, 2)], [(3, 100, 2), (4, 600, 3), (1, 500, 1)], [(5, 950, 3), (6, 940, 4), (2, 900, 2)]]
+    for n, rows in enumerate(files):
+        spark.createDataFrame(rows, "version_id long, modified_ms long, second int").select(
+            "version_id", F.lit("c").alias("id"), "modified_ms", F.timestamp_seconds("second").alias("visible_at"),
+            F.lit("{}").alias("record")).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        S.late_version_report(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/checkpoint")
+    found = S.read_late_versions(spark, f"{scratch}/out").select("version_id", "behind_ms").collect()
+    assert sorted(map(tuple, found)) == [(3, 400), (4, 300), (6, 10)]
+
+
 def test_late_files_and_new_streams_lose_nothing(spark, scratch):
     # Made-up versions: the second file holds one as old as the last one seen, and an older one.
     def arrive(*versions):
