@@ -31,7 +31,7 @@ def stream_hourly_change_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct versions and contacts per hour of modification, counted as the feed streams."""
     root = fresh_dir(spark, "stream_hourly_change_counts")
     S.hourly_change_counts(spark, _feed_path(tables), f"{root}/counts", f"{root}/checkpoint")
-    return S.read_hourly_counts(spark, f"{root}/counts")
+    return S.read_hourly_counts(spark, f"{root}/counts", f"{root}/checkpoint")
 
 
 def stream_late_version_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.text import normalize_source
@@ -27,6 +27,7 @@ from feedline.sinks.landing import run_id_for
 from feedline.sources.tables import read_if_present
 
 HOUR_MS = 3_600_000
+MARKS_SCHEMA = "at_us BIGINT, before BIGINT, after BIGINT"
 FEED_SCHEMA = "version_id BIGINT, id STRING, modified_ms BIGINT, visible_at TIMESTAMP, record STRING"
 
 
@@ -106,17 +107,17 @@ def land_change_feed(spark: SparkSession, feed_path: str, store: R.FeedStore, ch
     _run(read_change_feed(spark, feed_path).writeStream.foreachBatch(land_batch), checkpoint)
 
 
-def hourly_change_counts(spark: SparkSession, feed_path: str, out: str, checkpoint: str,
-                         lateness_hours: int = 6) -> None:
+def hourly_change_counts(spark: SparkSession, feed_path: str, out: str, checkpoint: str, lateness_hours: int = 6,
+                         max_files: int | None = None) -> None:
     """Distinct versions and contacts per hour of modification, as the feed streams.
 
     Each row becomes two keys, ``('v', version_id)`` and ``('c', id)``, under
     its hour; one watermarked de-duplication and one count per (hour, kind)
-    follow, so state is spread over the keys and dropped once even an hour's
-    last row would be older than the lateness limit.  Each micro-batch's updated counts are
-    written under its batch id, so a replayed batch replaces its own output.
+    follow, so state is spread over the keys.  An hour is written once, when
+    even its last row would be older than the lateness limit, and its state is
+    dropped.  Hours that are still open are in the stream's state only.
     """
-    feed = read_change_feed(spark, feed_path).where(F.col("modified_ms").isNotNull())
+    feed = read_change_feed(spark, feed_path, max_files).where(F.col("modified_ms").isNotNull())
     hour = F.timestamp_millis(F.floor(F.col("modified_ms") / HOUR_MS) * HOUR_MS)
     keys = feed.select(hour.alias("hour_start"), F.explode(F.array(
         F.struct(F.lit("v").alias("kind"), F.col("version_id").cast("string").alias("key")),
@@ -124,22 +125,35 @@ def hourly_change_counts(spark: SparkSession, feed_path: str, out: str, checkpoi
     counts = (keys.withWatermark("hour_start", f"{lateness_hours + 1} hours").dropDuplicates(["hour_start", "kind", "key"])
               .groupBy("hour_start", "kind").count())
 
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
+    def write_closed(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write_updates), checkpoint)
+    _run(counts.writeStream.outputMode("append").foreachBatch(write_closed), checkpoint)
 
 
-def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every (hour, kind), pivoted to ``hour_start, versions, contacts``."""
-    updates = read_if_present(lambda: spark.read.parquet(out))
-    if updates is None:
-        return spark.createDataFrame([], "hour_start TIMESTAMP, versions BIGINT, contacts BIGINT")
-    latest = updates.groupBy("hour_start", "kind").agg(F.max_by("count", "batch_id").alias("n"))
-    return latest.groupBy("hour_start").agg(
-        F.coalesce(F.max(F.when(F.col("kind") == "v", F.col("n"))), F.lit(0)).cast("long").alias("versions"),
-        F.coalesce(F.max(F.when(F.col("kind") == "c", F.col("n"))), F.lit(0)).cast("long").alias("contacts"))
+def closed_hours(spark: SparkSession, out: str) -> DataFrame:
+    """Final counts ``hour_start, kind, count`` of the hours that late rows can no longer change."""
+    schema = "hour_start TIMESTAMP, kind STRING, count BIGINT"
+    found = read_if_present(lambda: spark.read.schema(schema).parquet(out))
+    return spark.createDataFrame([], schema) if found is None else found.drop("batch_id")
+
+
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts so far of the hours still open, from the state of the stream."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where("operatorName = 'stateStoreSave'")
+    state = spark.read.format("statestore").option("operatorId", operators.first()["operatorId"]).load(checkpoint)
+    return state.select("key.hour_start", "key.kind", "value.count")
+
+
+def read_hourly_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """``hour_start, versions, contacts`` of all hours, closed or still open."""
+    counts = closed_hours(spark, out).unionByName(open_hours(spark, checkpoint))
+
+    def of(kind: str) -> Column:
+        return F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("count"))), F.lit(0))
+
+    return counts.groupBy("hour_start").agg(of("v").alias("versions"), of("c").alias("contacts"))
 
 
 def late_version_report(spark: SparkSession, feed_path: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
@@ -156,8 +170,8 @@ def late_version_report(spark: SparkSession, feed_path: str, out: str, checkpoin
     """
     flagged_path, marks_path, seen_path = f"{out}/flagged", f"{out}/marks", f"{out}/seen"
 
-    def earlier(path: str, batch_id: int) -> DataFrame | None:
-        found = read_if_present(lambda: spark.read.parquet(path))
+    def earlier(path: str, columns: str, batch_id: int) -> DataFrame | None:
+        found = read_if_present(lambda: spark.read.schema(f"{columns}, batch_id BIGINT").parquet(path))
         return None if found is None else found.where(F.col("batch_id") < batch_id)
 
     def write(rows: DataFrame, batch_id: int, path: str) -> None:
@@ -167,10 +181,10 @@ def late_version_report(spark: SparkSession, feed_path: str, out: str, checkpoin
     def report(batch: DataFrame, batch_id: int) -> None:
         v = batch.where(F.col("modified_ms").isNotNull()).select(
             "version_id", "id", "modified_ms", "visible_at").dropDuplicates(["version_id"])
-        seen = earlier(seen_path, batch_id)
+        seen = earlier(seen_path, "version_id BIGINT", batch_id)
         if seen is not None:
             v = v.join(seen, "version_id", "left_anti")
-        marks = earlier(marks_path, batch_id)
+        marks = earlier(marks_path, MARKS_SCHEMA, batch_id)
         last = None if marks is None else marks.orderBy(F.desc("batch_id")).first()
         last_at, before_last, after_last = (last["at_us"], last["before"], last["after"]) if last else (None, None, None)
         at = F.unix_micros("visible_at")
@@ -186,14 +200,12 @@ def late_version_report(spark: SparkSession, feed_path: str, out: str, checkpoin
         low, high = v.agg(F.max(F.when(at < F.lit(newest), F.col("modified_ms"))), F.max("modified_ms")).first()
         largest = lambda *known: max((m for m in known if m is not None), default=None)
         state = (newest, largest(low, before_last if newest == last_at else after_last), largest(high, after_last))
-        write(spark.createDataFrame([state], "at_us BIGINT, before BIGINT, after BIGINT"), batch_id, marks_path)
+        write(spark.createDataFrame([state], MARKS_SCHEMA), batch_id, marks_path)
 
     _run(read_change_feed(spark, feed_path, max_files).writeStream.foreachBatch(report), checkpoint)
 
 
 def read_late_versions(spark: SparkSession, out: str) -> DataFrame:
-    flagged = read_if_present(lambda: spark.read.parquet(f"{out}/flagged"))
-    if flagged is None:
-        return spark.createDataFrame(
-            [], "version_id BIGINT, id STRING, modified_ms BIGINT, visible_at TIMESTAMP, behind_ms BIGINT")
-    return flagged.select("version_id", "id", "modified_ms", "visible_at", "behind_ms")
+    schema = "version_id BIGINT, id STRING, modified_ms BIGINT, visible_at TIMESTAMP, behind_ms BIGINT"
+    flagged = read_if_present(lambda: spark.read.schema(schema).parquet(f"{out}/flagged"))
+    return spark.createDataFrame([], schema) if flagged is None else flagged.drop("batch_id")

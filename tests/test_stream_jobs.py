@@ -22,6 +22,24 @@ def test_matches_reference_sql(spark, data_root, folder, name, job):
     assert_same(job(spark, tables), reference_sql(name), tables)
 
 
+def test_an_hour_is_written_once_when_it_is_final(spark, scratch):
+    """Made-up versions, one file per batch: hour 0 gets a late row in time, and closes once hour 9 has been seen."""
+    hour, first = 3_600_000, 473_400
+    closed = []
+    for rows in ([(1, 0), (2, 0), (3, 2)], [(1, 0), (4, 0), (5, 4)], [(6, 9)], [(7, 12)]):
+        spark.createDataFrame([(v, str(v % 2), (first + h) * hour) for v, h in rows], "version_id long, id string, modified_ms long").select(
+            "*", F.timestamp_millis("modified_ms").alias("visible_at"), F.lit("{}").alias("record")).coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/feed")
+        S.hourly_change_counts(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/checkpoint")
+        closed.append(sorted((int(r["hour_start"].timestamp()) // 3600 - first, r["kind"], r["count"])
+                             for r in S.closed_hours(spark, f"{scratch}/out").collect()))
+    assert closed[:2] == [[], []] and closed[2] == [(0, "c", 2), (0, "v", 3), (2, "c", 1), (2, "v", 1)]
+    assert closed[3] == sorted([*closed[2], (4, "c", 1), (4, "v", 1)])
+    counts = S.read_hourly_counts(spark, f"{scratch}/out", f"{scratch}/checkpoint").collect()
+    assert sorted((int(r["hour_start"].timestamp()) // 3600 - first, r["versions"], r["contacts"]) for r in counts) == [
+        (0, 3, 2), (2, 1, 1), (4, 1, 1), (9, 1, 1), (12, 1, 1)]
+
+
 def test_late_versions_do_not_depend_on_batches(spark, scratch):
     """Made-up versions in several files: rows of one instant in two of them, and a version delivered again."""
     files = [[(1, 500, 1), (2, 900, 2)], [(3, 100, 2), (4, 600, 3), (1, 500, 1)], [(5, 950, 3), (6, 940, 4), (2, 900, 2)]]
