@@ -103,10 +103,6 @@ def format_iso_utc(ts) -> Column:
     return F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit("T"), hh, F.lit(":"), mi, F.lit(":"), ss, fraction, F.lit("+00:00"))
 
 
-def ms_to_timestamp(ms) -> Column:
-    return F.timestamp_millis(_col(ms))
-
-
 def run_id_instant(run_id) -> Column:
     """The UTC instant a run id names, or null when it is not a valid compact id."""
     r = _col(run_id)
@@ -142,12 +138,6 @@ def utc_date_of_ts(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(US_PER_DAY)).cast("int"))
 
 
-def date_parts(ts):
-    """Zero-padded text (year, month, day) of an instant's UTC date, for landing folders."""
-    d = utc_date_of_ts(ts)
-    return F.date_format(d, "yyyy"), F.date_format(d, "MM"), F.date_format(d, "dd")
-
-
 def landing_key(run_id, prefix: str = "raw/crmhub", obj: str = "contacts") -> Column:
     """'<prefix>/year=YYYY/month=MM/day=DD/<obj>_<run_id>.json' from the run id's own date."""
     r = _col(run_id)
@@ -160,7 +150,3 @@ def landing_key(run_id, prefix: str = "raw/crmhub", obj: str = "contacts") -> Co
             F.lit(f"/{obj}_"), r, F.lit(".json"),
         ),
     )
-
-
-def landing_uri(key, bucket: str) -> Column:
-    return F.concat(F.lit(f"s3://{bucket}/"), _col(key))

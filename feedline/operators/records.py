@@ -1,4 +1,4 @@
-"""Operators over raw contact records: projection, watermark filters, typed views.
+"""Operators over raw contact records: projection and watermark filters.
 
 Records stay raw JSON text (``record``); typed columns are derived on read,
 so unknown members and nulls survive every step.
@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.functions import jsonx
-from feedline.functions.timefmt import iso_to_epoch_ms
-from feedline.layout import CONTACT_PROPERTIES, MODIFIED_PROPERTY
+from feedline.layout import CONTACT_PROPERTIES
 
 PROPERTIES_STRUCT = T.StructType([T.StructField(p, T.StringType()) for p in CONTACT_PROPERTIES])
 
@@ -70,25 +68,5 @@ def backlog(versions: DataFrame, since_ms: int | None, until_ms: int, page_size:
                           "newest_pending_ms")
 
 
-def full_load_filter(df: DataFrame, watermark: Column, col: str = "modified_ms") -> DataFrame:
-    """Watermark filter where a null watermark removes the filter (full load)."""
-    return df.where(watermark.isNull() | (F.col(col) >= watermark))
-
-
 def _as_col(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
-
-
-def record_modified_ms(record: Column) -> Column:
-    """properties.lastmodifieddate of a raw record as epoch ms (null when missing or unparseable)."""
-    return iso_to_epoch_ms(jsonx.get(jsonx.parse(record), f"$.properties.{MODIFIED_PROPERTY}"))
-
-
-def typed_view(df: DataFrame, record_col: str = "record") -> DataFrame:
-    """id, properties as a text map, and every other member kept as a VARIANT."""
-    v = jsonx.parse(F.col(record_col))
-    return df.withColumn("_v", v).select(
-        "*",
-        jsonx.get("_v", "$.id").alias("rec_id"),
-        F.try_variant_get(F.col("_v"), "$.properties", "map<string,string>").alias("properties"),
-    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedline.plans import runs as R
 from feedline.plans.landing_jobs import with_record_intact

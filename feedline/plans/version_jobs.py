@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedline.functions import jsonx
 from feedline.functions.text import strip_blanks
 from feedline.functions.timefmt import format_iso_utc, iso_to_epoch_ms, utc_date_of_ms
-from feedline.layout import CONTACT_PROPERTIES, PAGE_SIZE
+from feedline.layout import PAGE_SIZE
 from feedline.operators import versions as V
 from feedline.operators.ordering import count_at_or_above, rank_within, with_position
 from feedline.operators.records import incremental_filter, project_properties

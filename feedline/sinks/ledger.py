@@ -67,11 +67,6 @@ def append_manifest(manifest: DataFrame, path: str) -> None:
         "append").parquet(path)
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    df = read_if_present(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(path))
-    return spark.createDataFrame([], MANIFEST_SCHEMA) if df is None else df
-
-
 RUN_RESULT_SCHEMA = (
     "source STRING, object STRING, run_id STRING, status STRING, records_extracted BIGINT, clock TIMESTAMP, "
     "batch_id BIGINT, error STRING"
