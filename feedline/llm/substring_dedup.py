@@ -30,24 +30,20 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.shared import Memo
-
 BATCH_BYTES = 8 << 20
 BUCKET_BYTES = 8 << 20
-CACHED_WORDS = 250_000
+LONG_WORD = 64
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _NO_ID = np.iinfo(np.int64).max
 _HIT_BITS = 30
 
 
-_HASHES = Memo(xxhash.xxh3_64_intdigest, CACHED_WORDS)
-
-
 def _rolling(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` consecutive entries, built from runs of half the length."""
     if size == 1:
@@ -63,21 +59,48 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return (h ^ h >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
 
 
+def _word_hashes(words: pa.StringArray) -> np.ndarray:
+    """Hashes of all words at once, taking in eight bytes of each per step."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    _, offsets, data = words.buffers()
+    at = np.frombuffer(offsets, np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    at, left = at[:-1], np.diff(at)
+    padded = data.to_pybytes() + bytes(8)
+    eights = np.ndarray(len(padded) - 7, np.dtype("<u8"), padded, strides=(1,))
+    used = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    hashes = left.astype(np.uint64) * np.uint64(_BASE)
+    long = np.flatnonzero(left > LONG_WORD)
+    hashes[long] = [xxhash.xxh3_64_intdigest(words[i].as_py()) for i in long.tolist()]
+    todo = np.flatnonzero(left <= LONG_WORD)
+    while len(todo):
+        hashes[todo] = _mix(hashes[todo] ^ eights[at[todo]] & used[np.minimum(left[todo], 8)])
+        at[todo] += 8
+        left[todo] -= 8
+        todo = todo[left[todo] > 0]
+    return hashes
+
+
 class _Batch:
     """The documents of a batch in order, as one run of words."""
 
     def __init__(self, table: pa.Table):
-        texts = table.column("text").cast(pa.binary()).to_pylist()
+        texts = table.column("text").combine_chunks().cast(pa.string())
         ids = table.column("doc_id").fill_null(_NO_ID).to_numpy()
-        self.order = sorted(range(len(texts)), key=lambda i: (ids[i], texts[i] or b""))
-        self.words = [(texts[i] or b"").split() for i in self.order]
-        self.ids = ids[self.order]
-        sizes = np.fromiter(map(len, self.words), np.int64, len(self.words))
+        order = np.argsort(ids, kind="stable")
+        if (ids[order][1:] == ids[order][:-1]).any():
+            known = texts.cast(pa.binary()).to_pylist()
+            order = np.array(sorted(order.tolist(), key=lambda i: (ids[i], known[i] or b"")))
+        self.ids = ids[order]
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.take(pa.array(order)), ""))
+        words, doc = split.flatten(), np.repeat(np.arange(len(ids)), pc.list_value_length(split).to_numpy())
+        # White space at either end of a text leaves an empty word.
+        real = pc.not_equal(pc.binary_length(words), 0)
+        self.words, self.doc = words.filter(real), doc[real.to_numpy(zero_copy_only=False)]
+        sizes = np.bincount(self.doc, minlength=len(ids))
         self.ends = np.cumsum(sizes)
         self.starts = self.ends - sizes
-        n = int(sizes.sum())
-        self.hashes = np.fromiter((h for own in self.words for h in map(_HASHES.__getitem__, own)), np.uint64, n)
-        self.doc = np.repeat(np.arange(len(sizes)), sizes)
+        self.hashes = _word_hashes(self.words)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions of all windows that lie within one document, and their hashes."""
@@ -225,19 +248,16 @@ def _remove(window: int) -> Callable:
         np.add.at(change, at[repeated], 1)
         np.add.at(change, at[repeated] + window, -1)
         gone = np.cumsum(change)[:-1] > 0
-        spans, texts = [], []
-        for words, start, end in zip(batch.words, batch.starts, batch.ends, strict=True):
+        spans = []
+        for start, end in zip(batch.starts, batch.ends, strict=True):
             edges = np.flatnonzero(np.diff(gone[start:end].astype(np.int8), prepend=0, append=0)).tolist()
             spans.append([{"start": a, "length": b - a} for a, b in zip(edges[::2], edges[1::2], strict=True)])
-            kept, at_word = [], 0
-            for a, b in zip(edges[::2], edges[1::2], strict=True):
-                kept += words[at_word:a]
-                at_word = b
-            texts.append(b" ".join(kept + words[at_word:]))
+        kept = np.cumsum(np.bincount(batch.doc[~gone], minlength=len(batch.ids)))
+        texts = pa.ListArray.from_arrays(pa.array(np.r_[0, kept], pa.int32()), batch.words.filter(pa.array(~gone)))
         return pa.table({
             "doc_id": pa.array(batch.ids, mask=batch.ids == _NO_ID), "n_words": batch.ends - batch.starts,
             "removed": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
-            "kept_text": pa.array(texts, pa.binary()).cast(pa.string())})
+            "kept_text": pc.binary_join(texts, " ")})
 
     return remove
 

@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +87,12 @@ def test_repeated_passages(docs, rows, size):
     assert {r["doc_id"]: (r["n_words"], sum(s["length"] for s in r["removed"]), r["kept_text"]) for r in found} == want
 
 
+def test_word_hashes_tell_words_apart():
+    own = ["a", "a\0", "\0", "b", "é", *("x" * n for n in range(1, 140)), *("x" * n + "y" for n in range(1, 140))]
+    hashes = substring_dedup._word_hashes(pa.array(["skipped", *own, *own])[1:])
+    assert len(set(hashes.tolist())) == len(own) and (hashes[:len(own)] == hashes[len(own):]).all()
+
+
 def test_components(spark):
     r = random.Random(3)
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 560)] + [
