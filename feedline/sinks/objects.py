@@ -129,9 +129,10 @@ def land_objects(rows: DataFrame, root: str, manifest: str, **options) -> None:
     spark = rows.sparkSession
     spark.dataSource.register(EnvelopeSink)
     record = F.when(F.trim("record") == "null", F.lit("null")).otherwise(jsonx.embed("record"))
-    ordered = rows.select("folder", "run_id", "extracted_at", F.col("seq").cast("long").alias("seq"), record.alias("record"))
-    (ordered.repartitionByRange("run_id", "seq").sortWithinPartitions("run_id", "seq").write.format("crm_envelopes")
-     .mode("append").options(path=root, manifest=manifest, **options).save())
+    rows = rows.select("folder", "run_id", "extracted_at", F.col("seq").cast("long").alias("seq"), "record")
+    # Rows are read twice to find the ranges, so records are looked into only after that.
+    ordered = rows.repartitionByRange("run_id", "seq").sortWithinPartitions("run_id", "seq").withColumn("record", record)
+    ordered.write.format("crm_envelopes").mode("append").options(path=root, manifest=manifest, **options).save()
 
 
 def read_objects_manifest(spark: SparkSession, manifest: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedline.functions import jsonx
 from feedline.operators.pages import flatten_pages
+from feedline.plans import landing_jobs
 from feedline.sinks import envelopes, objects
 from feedline.sinks.landing import land_partitioned, read_landed
 from feedline.sources.tables import read_if_present
@@ -68,3 +69,15 @@ def test_unreadable_is_not_missing(spark, scratch):
     assert read_if_present(lambda: spark.read.parquet(f"{scratch}/none")) is None
     with pytest.raises(Exception, match="(?i)schema"):
         read_if_present(lambda: spark.read.parquet(scratch))
+
+
+def test_runs_are_compared_by_value_where_their_texts_differ(spark):
+    landed = {"same": ['{"a": 1}', "no json", None], "broken": ['{"a":\n1}', "x\ny"], "spaced": ['{"a": 1, "b": 2}', "[1]"],
+              "other": ['{"a": 1}'], "fewer": ["1", "1"], "line": ["x\ny"], "gone": ["1"]}
+    read = {"same": ["no json", '{"a": 1}', "null"], "broken": ["x\ny", '{"a": 1}'], "spaced": ["[1]", '{"b":2,"a":1}'],
+            "other": ['{"a": 2}'], "fewer": ["1"], "line": ["x y"]}
+    batch, back = (spark.createDataFrame([(run, r) for run, rs in rows.items() for r in rs], "run_id string, record string")
+                   for rows in (landed, read))
+    assert {r["run_id"]: (r["read_count"], r["intact"]) for r in landing_jobs.compare_runs(batch, back).collect()} == {
+        "same": (3, True), "broken": (2, True), "spaced": (2, True), "other": (1, False), "fewer": (1, False),
+        "line": (1, False), "gone": (None, None)}
