Phrase mining: split, hash and count words in whole columns

Symptom: op12_phrase_mining spent most of its CPU time in Python loops over single words and phrases.
Evidence: over 0.51 GB it took 632 Python, 234 JVM and 3 GC seconds per GB; profiles showed word-by-word cache lookups, joins and conversions of Arrow values.
Fix: a window's texts are split at once and each different word is hashed once; suffixes are joined and tree nodes added up by Arrow, in between too, so that repeats don't pile up.
Effect: at 0.6 GB of input CPU 1296 -> 935 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13504 -> 8956 s, shuffle 15.50 -> 15.50 GB, spill 8.70 -> 8.70 GB, read 18.64 -> 18.64 GB, longest task 118 -> 81 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 483 -> 408 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -20,11 +20,11 @@ need be: phrases are counted by their words.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +34,9 @@ from feedline.llm.shared import Memo, settle, windows
 WINDOW_BYTES = 2 << 20
 MERGED_WINDOWS = 6
 GROUP_BYTES = 4 << 20
-CACHED_WORDS = 50_000
+#: A group's suffixes are added up whenever so many have come in, or as many as it has.
+MERGED_ROWS = 500_000
+CACHED_LANGUAGES = 1000
 #: Bits by which words and pairs are told apart while their frequency is estimated.
 PREFIX_BITS = 40
 #: Size of the table of frequent words and pairs, as a power of two.
@@ -42,8 +44,15 @@ TABLE_BITS = 26
 #: A pair is too frequent for its group from this many occurrences on, or from this share of all text.
 HOT_PAIR, HOT_SHARE = 100_000, 1e-6
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_HASHES = Memo(xxhash.xxh3_64_intdigest, CACHED_WORDS)
-_BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+_LANGUAGE_SEEDS = Memo(lambda lang: xxhash.xxh3_64_intdigest(lang, 1), CACHED_LANGUAGES)
+#: Whatever divides a text becomes a dot, which no word contains.
+_BREAKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """The different rows of ``tables``, with their numbers ``n`` added up."""
+    keys = [c for c in tables[0].column_names if c != "n"]
+    return pa.concat_tables(tables).group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
 
 
 def _packed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +60,7 @@ def _packed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
 
     def out() -> pa.RecordBatch:
-        keys = [c for c in held[0].column_names if c != "n"]
-        table = pa.concat_tables(held).group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).sort_by(
-            [("group", "ascending"), ("suffix", "ascending")]).combine_chunks()  # neighbours compress well
+        table = _added(held).sort_by([("group", "ascending"), ("suffix", "ascending")]).combine_chunks()  # neighbours compress well
         held.clear()
         group = table.column("group").to_numpy()
         starts, packed = np.flatnonzero(np.diff(group, prepend=-1)).tolist(), []
@@ -76,25 +83,31 @@ class _Words:
     """The words of a window of texts, and which of them follow one another."""
 
     def __init__(self, table: pa.Table):
-        self.words: list[bytes] = []
-        ends, langs = [], []
         self.names = table.column("lang").to_pylist()
-        for i, text in enumerate(table.column("text").cast(pa.binary())):
-            for piece in (text.as_py() or b"").lower().translate(_BREAKS).split(b"\n"):
-                if own := piece.split():
-                    self.words += own
-                    ends.append(len(self.words))
-                    langs.append(i)
-        self.lang = np.repeat(np.array(langs, np.int64), np.diff(ends, prepend=0))
-        self.hashes = np.fromiter(map(_HASHES.__getitem__, self.words), np.uint64, len(self.words))
-        seeds = np.array([xxhash.xxh3_64_intdigest(name, 1) for name in self.names], np.uint64)
+        texts = [(text or b"").lower().translate(_BREAKS) + b"." for text in table.column("text").cast(pa.binary()).to_pylist()]
+        joined = pa.array([b"".join(texts).replace(b".", b" . ").strip()]).cast(pa.string(), safe=False)
+        tokens = pc.ascii_split_whitespace(joined).flatten().cast(pa.binary()).dictionary_encode()
+        codes, self.vocabulary = tokens.indices.to_numpy(), tokens.dictionary
+        is_word = codes != self.vocabulary.index(b".").as_py()
+        piece = np.cumsum(~is_word)[is_word]
+        self.codes = codes[is_word]
+        self.lang = np.repeat(np.arange(len(texts)), [text.count(b".") for text in texts])[piece]
+        self.joined = piece[1:] == piece[:-1]  # whether a word and its successor share a piece
+        different = self.vocabulary.to_numpy(zero_copy_only=False)
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, different), np.uint64, len(different))[self.codes]
+        seeds = np.array([_LANGUAGE_SEEDS[name] for name in self.names], np.uint64)
         pairs = (self.hashes[:-1] * _BASE + self.hashes[1:]) ^ seeds[self.lang[:-1]]
         short = np.uint64(64 - PREFIX_BITS)
         self.pairs = (pairs ^ pairs >> np.uint64(29)) * _BASE >> short
         self.starts = (self.hashes ^ seeds[self.lang]) * _BASE
         self.singles = self.starts >> short
-        self.joined = np.ones(max(0, len(self.words) - 1), bool)  # whether a word and its successor share a piece
-        self.joined[np.array(ends[:-1], np.int64) - 1] = False  # the last word of a piece
+
+    def phrases(self, at: np.ndarray, length: np.ndarray) -> pa.Array:
+        """The ``length`` words from each position ``at`` on, joined by spaces."""
+        ends = np.cumsum(length)
+        places = np.arange(length.sum()) + np.repeat(at - ends + length, length)
+        words = self.vocabulary.take(pa.array(self.codes[places]))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), words), b" ").cast(pa.string())
 
 
 def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +125,7 @@ def _marked(table: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
 def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray, groups: int) -> Callable:
     def cut(window: pa.Table, bits: np.ndarray) -> pa.Table:
         w = _Words(window)
-        m = len(w.words)
+        m = len(w.codes)
         goes_on = np.r_[w.joined & _marked(bits, w.pairs), np.zeros(depth, bool)]
         length, open_, key = np.ones(m, np.int64), np.ones(m, bool), w.starts.copy()
         follow = np.r_[w.hashes, np.zeros(depth, np.uint64)]
@@ -130,9 +143,7 @@ def _cut_suffixes(depth: int, frequent: bytes, hot: np.ndarray, groups: int) ->
         suffixes = pa.table({
             "group": (np.where(divided, key, pair) % np.uint64(groups)).astype(np.int64), "divided": divided,
             "lang": pa.array(w.names, pa.string()).take(pa.array(w.lang[at])),
-            "suffix": pa.array([b" ".join(w.words[i:i + k]) for i, k in zip(at.tolist(), length.tolist(), strict=True)],
-                               pa.binary()).cast(pa.string()),
-            "length": length.astype(np.int32), "n": n})
+            "suffix": w.phrases(at, length), "length": length.astype(np.int32), "n": n})
         totals = np.bincount(w.lang, minlength=len(w.names))
         return pa.concat_tables([suffixes, pa.table({
             "group": np.zeros(len(totals), np.int64), "divided": np.ones(len(totals), bool), "lang": pa.array(w.names, pa.string()),
@@ -152,28 +163,26 @@ def _count_nodes(depth: int, least: int) -> Callable:
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees: dict[tuple, list[dict]] = defaultdict(lambda: [defaultdict(int) for _ in range(depth + 1)])
-        for batch in batches:
-            for packed in batch.column("suffixes"):
-                table = pa.ipc.open_stream(packed.as_buffer()).read_all()
-                for lang, suffix, length, divided, n in zip(*(table.column(c).to_pylist() for c in (
-                        "lang", "suffix", "length", "divided", "n")), strict=True):
-                    trees[lang, divided][length][suffix] += n
-        for (lang, divided), levels in trees.items():
-            for length in range(depth, -1, -1):
-                nodes = levels[length]
-                if length > 1:
-                    above = levels[length - 1]
-                    for phrase, n in nodes.items():
-                        above[phrase[:phrase.rindex(" ")]] += n
-                found = [p for p in nodes.items() if divided or length < 2 or p[1] >= least]
-                if found:
-                    phrases, counts = zip(*found, strict=True)
-                    yield from pa.table({
-                        "lang": pa.array([lang] * len(found), pa.string()), "phrase": pa.array(phrases, pa.string()),
-                        "length": pa.array([length] * len(found), pa.int32()), "n": pa.array(counts, pa.int64()),
-                    }).to_batches(max_chunksize=100_000)
-                levels[length] = {}
+        held, new, known = [], 0, 0
+        for packed in (p for batch in batches for p in batch.column("suffixes")):
+            held.append(pa.ipc.open_stream(packed.as_buffer()).read_all().drop("group"))
+            new += len(held[-1])
+            if new > max(MERGED_ROWS, known):
+                held = [_added(held)]
+                new, known = 0, len(held[0])
+        if not held:
+            return
+        leaves, longer = pa.concat_tables(held), []
+        for length in range(depth, -1, -1):
+            nodes = _added([leaves.filter(pc.field("length") == length).drop("length"), *longer])
+            found, longer = nodes, []
+            if length > 1:
+                parents = pc.list_element(pc.split_pattern(nodes.column("suffix"), " ", max_splits=1, reverse=True), 0)
+                longer = [nodes.set_column(nodes.column_names.index("suffix"), "suffix", parents)]
+                found = nodes.filter(pc.field("divided") | (pc.field("n") >= least))
+            yield from pa.table({
+                "lang": found.column("lang"), "phrase": found.column("suffix"),
+                "length": np.full(len(found), length, np.int32), "n": found.column("n")}).to_batches(max_chunksize=100_000)
 
     return apply
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,28 @@ def test_collocations(spark, monkeypatch, least, covered, top, hot):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrase_counts_of_odd_texts(spark):
+    """Made-up texts without words, with breaks and white space at their ends, and a row that comes twice."""
+    rows = [(None, "en"), ("", None), (" .\n!", "en"), (".a b\tc.", "en"), ("\tA  b\r", "en"), ("c\x1cd a", "en"), ("a b", None), ("a b", None)]
+    found, totals = phrases.count_phrases(spark.createDataFrame(rows, "text string, lang string").coalesce(1), min_count=2)
+    assert sorted(map(tuple, found.collect())) == [
+        ("en", "a", 1, 3), ("en", "a b", 2, 2), ("en", "b", 1, 2), ("und", "a", 1, 2), ("und", "a b", 2, 2), ("und", "b", 1, 2)]
+    assert sorted(map(tuple, totals.collect())) == [("en", 7), ("und", 4)]
+
+
+def test_suffixes_may_be_added_up_at_any_time(monkeypatch):
+    texts = pa.record_batch({"lang": ["en", "de", "en"] * 5, "text": ["a b a b c", "a b. a", "b a b a b c"] * 5})
+    frequent = pa.compress(b"\xff" * ((1 << phrases.TABLE_BITS) // 8), codec="zstd", asbytes=True)
+    packed = [b for _ in range(4) for b in phrases._cut_suffixes(3, frequent, np.zeros(0, np.uint64), 1)(iter([texts]))]
+
+    def counted():
+        return sorted(tuple(row.values()) for batch in phrases._count_nodes(3, 1)(iter(packed)) for row in batch.to_pylist())
+
+    at_once = counted()
+    monkeypatch.setattr(phrases, "MERGED_ROWS", 1)
+    assert counted() == at_once and ("de", "a b", 2, 20) in at_once and ("en", "a b c", 3, 40) in at_once
+
+
 def negatives(rows, is_anchor, positives, k, percent, scale):
     usable = [(i, label, np.floor(np.array(v, np.float64) * scale).astype(np.int64)) for i, v, label, *_ in rows
               if None not in (i, v, label) and None not in v and np.isfinite(v).all()]
