Change feed stream: read the feed and what landed once each

Symptom: incremental_stream read its input and the landed records several times to land 626,000 versions and check them.
Evidence: 4,384,440 rows read, 288 MB shuffled and 465 CPU seconds per GB; the plan scanned the landed records three times and the feed four times.
Fix: the latest visible time is observed while landing, and the check keeps its comparison by text. Both sides are read again only for rows whose texts differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 608 s, shuffle 2.91 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 5.74 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 2584 -> 2292 s, shuffle 17.47 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 95.49 -> 34.50 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 626 -> 599 s, shuffle 2.91 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 5.73 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 487 -> 487 MB.

@@ -63,11 +63,12 @@ def with_record_intact(landed: DataFrame, source: DataFrame,
     """Flag each landed row whose record equals its source version's record as a parsed JSON value.
 
     Records are landed as their raw text, so the texts almost always match
-    exactly: equal text hashes settle those rows without parsing.  Only rows
-    whose text differs are parsed into canonical JSON on both sides, and the
-    source is narrowed to those versions first.  Copies of one version are
-    identical, so the source side is reduced to one hash per version before
-    each join; adaptive execution splits a hot version on the landed side.
+    exactly: equal text hashes settle those rows without parsing.  Only where
+    texts differ are both sides read again, narrowed to those rows, and parsed
+    into canonical JSON.  Copies of one version are identical, so the source
+    side is reduced to one hash per version before each join; adaptive
+    execution splits a hot version on the landed side.  ``keep`` includes
+    ``version_id``.
     """
     def per_version(df: DataFrame, h) -> DataFrame:
         hashed = df.select("version_id", h.alias("h"))
@@ -76,11 +77,15 @@ def with_record_intact(landed: DataFrame, source: DataFrame,
     def same(col: str):
         return F.coalesce((F.col(col) == F.col("h1")) & (F.col("h1") == F.col("h2")), F.lit(False))
 
-    raw = landed.withColumn("_raw", F.xxhash64("record")).join(
-        per_version(source, F.xxhash64("record")), "version_id", "left")
-    settled = raw.where(same("_raw")).select(*keep, F.lit(True).alias("record_intact"))
-    differ = raw.where(~same("_raw")).drop("h1", "h2")
-    suspects = source.join(differ.select("version_id").distinct(), "version_id", "left_semi")
+    raw = landed.withColumn("_raw", F.xxhash64("record"))
+    by_text = raw.join(per_version(source, F.xxhash64("record")), "version_id", "left").select(
+        *keep, "_raw", same("_raw").alias("record_intact")).checkpoint()
+    settled = by_text.where("record_intact").drop("_raw")
+    unsure = by_text.where(~F.col("record_intact")).select(F.col("version_id").alias("_version"), F.col("_raw").alias("_text")).distinct()
+    if unsure.isEmpty():
+        return settled
+    differ = raw.join(unsure, F.col("version_id").eqNullSafe(F.col("_version")) & (F.col("_raw") == F.col("_text")), "left_semi")
+    suspects = source.join(unsure, F.col("version_id") == F.col("_version"), "left_semi")
     parsed = differ.withColumn("_canon", F.xxhash64(jsonx.canonical("record"))).join(
         per_version(suspects, F.xxhash64(jsonx.canonical("record"))), "version_id", "left")
     return settled.unionByName(parsed.select(*keep, same("_canon").alias("record_intact")))

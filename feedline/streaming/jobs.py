@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions.text import normalize_source
@@ -79,12 +79,15 @@ def land_micro_batch(spark: SparkSession, store: R.FeedStore, checkpoint: str, b
     if batch_committed(spark, store, stream, batch_id):
         return
     run_id = f"{run_id_for(now)}_{stream}_b{batch_id}"
+    visible = Observation("visible")
+    if seen is None:
+        batch = batch.observe(visible, F.unix_millis(F.max("visible_at")).alias("latest"))
     records, _ = R.land_run(spark, store, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), run_id, now)
     if after_land:
         after_land(batch_id)
     if records:
         if seen is None:
-            latest = batch.agg(F.unix_millis(F.max("visible_at"))).first()[0]
+            latest = visible.get["latest"]
             seen = now if latest is None else datetime.fromtimestamp(latest / 1000, timezone.utc)
         _, before = R.feed_watermark(spark, store)
         if before is not None:

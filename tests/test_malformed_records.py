@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedline.functions import jsonx
 from feedline.operators.pages import flatten_pages
 from feedline.plans import landing_jobs
+from feedline.session import work_dir
 from feedline.sinks import envelopes, objects
 from feedline.sinks.landing import land_partitioned, read_landed
 from feedline.sources.tables import read_if_present
@@ -81,3 +82,21 @@ def test_runs_are_compared_by_value_where_their_texts_differ(spark):
     assert {r["run_id"]: (r["read_count"], r["intact"]) for r in landing_jobs.compare_runs(batch, back).collect()} == {
         "same": (3, True), "broken": (2, True), "spaced": (2, True), "other": (1, False), "fewer": (1, False),
         "line": (1, False), "gone": (None, None)}
+
+
+def test_landed_rows_are_compared_by_value_where_their_texts_differ(spark):
+    source = [(1, '{"a":1}'), (1, '{"a":1}'), (2, '{"a":1,"b":2}'), (3, '{"a":1}'), (4, "no json"), (5, "1"), (5, "2"), (None, "1"), (7, None)]
+    landed = [(1, '{"a":1}'), (1, '{ "a": 1 }'), (1, '{"a":2}'), (2, '{"b":2, "a":1}'), (2, '{"b":2, "a":1}'), (3, None), (4, "no json"),
+              (5, "1"), (6, "1"), (None, "1"), (7, None)]
+    left, right = (spark.createDataFrame(rows, "version_id long, record string") for rows in (landed, source))
+    work_dir(spark)
+    found = landing_jobs.with_record_intact(left, right, keep=("version_id",)).collect()
+    assert sorted((r["version_id"] or 0, r["record_intact"]) for r in found) == [
+        (0, False), (1, False), (1, True), (1, True), (2, True), (2, True), (3, False), (4, True), (5, False), (6, False), (7, True)]
+
+
+def test_landed_rows_of_equal_text_are_read_once(spark):
+    rows = spark.createDataFrame([(1, '{"a":1}'), (1, '{"a":1}')], "version_id long, record string")
+    work_dir(spark)
+    found = landing_jobs.with_record_intact(rows, rows, keep=("version_id",))
+    assert "Join" not in found._jdf.queryExecution().toString() and [r["record_intact"] for r in found.collect()] == [True, True]
