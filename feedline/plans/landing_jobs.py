@@ -154,15 +154,16 @@ def tagged_envelope_landing(spark: SparkSession, tables: str) -> DataFrame:
     listed = read_objects_manifest(spark, f"{root}/manifest").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("objects"), F.sum("record_count").alias("tagged_count"))
     back = E.explode_records(read_objects(spark, f"{root}/store", f"{root}/manifest"), keep=("run_id",))
-    return compare_runs(batch, back).join(batch.select("run_id", "folder").distinct(), "run_id").join(
-        listed, "run_id", "left").select("run_id", "folder", "objects", "tagged_count", "read_count", "intact")
+    return compare_runs(batch, back, keep=("folder",)).join(listed, "run_id", "left").select(
+        "run_id", "folder", "objects", "tagged_count", "read_count", "intact")
 
 
-def compare_runs(batch: DataFrame, back: DataFrame) -> DataFrame:
+def compare_runs(batch: DataFrame, back: DataFrame, keep=()) -> DataFrame:
     """Per run of ``batch``, the number of records in ``back`` and whether both hold the same bag of JSON values.
 
     Records mostly come back as the same text, which settles a run without
-    parsing them.  Only runs whose texts differ are compared by value.
+    parsing them.  Only runs whose texts differ are compared by value.  ``keep``
+    names columns of ``batch`` that have one value per run.
     """
     text = F.coalesce("record", F.lit("null"))
     broken = text.contains("\n") | text.contains("\r")
@@ -170,17 +171,18 @@ def compare_runs(batch: DataFrame, back: DataFrame) -> DataFrame:
     value = F.coalesce(jsonx.canonical(F.when(jsonx.is_valid(text), text)), text)
 
     def compared(left: DataFrame, right: DataFrame, content: Column) -> DataFrame:
-        def summed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("run_id").agg(F.count(F.lit(1)).alias(f"{name}_count"),
-                                              F.sum(F.xxhash64(content).cast("decimal(38,0)")).alias(f"{name}_sum"))
+        def summed(rows: DataFrame, name: str, columns=()) -> DataFrame:
+            return rows.groupBy("run_id", *columns).agg(
+                F.count(F.lit(1)).alias(f"{name}_count"),
+                F.sum(F.xxhash64(content).cast("decimal(38,0)")).alias(f"{name}_sum"))
 
         same = (F.col("read_count") == F.col("batch_count")) & (F.col("read_sum") == F.col("batch_sum"))
-        return summed(left, "batch").join(summed(right, "read"), "run_id", "left").select(
-            "run_id", "batch_count", "read_count", same.alias("intact"))
+        return summed(left, "batch", keep).join(summed(right, "read"), "run_id", "left").select(
+            "run_id", *keep, "batch_count", "read_count", same.alias("intact"))
 
     by_text = compared(batch, back, same_line).checkpoint()
     # Runs that differ in number, or came back empty, can't be equal by value.
     unsure = F.broadcast(by_text.where(~F.col("intact") & (F.col("read_count") == F.col("batch_count"))).select("run_id"))
     by_value = compared(batch.join(unsure, "run_id", "left_semi"), back.join(unsure, "run_id", "left_semi"), value)
     return by_text.join(by_value.select("run_id", F.col("intact").alias("same_values")), "run_id", "left").select(
-        "run_id", "read_count", F.coalesce("same_values", "intact").alias("intact"))
+        "run_id", *keep, "read_count", F.coalesce("same_values", "intact").alias("intact"))

@@ -129,5 +129,7 @@ def test_tagged_landing_matches_its_runs(spark, data_root, folder):
     """How many objects a run needs depends on the cluster; everything else is fixed."""
     tables = os.path.join(data_root, folder)
     found = landing_jobs.tagged_envelope_landing(spark, tables)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [modified_ms") == 1  # only for runs that must be compared by value
     assert found.where("objects < 1").isEmpty()
     assert_same(found.drop("objects"), reference_sql("tagged_envelope_landing"), tables)
